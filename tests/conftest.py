@@ -2,6 +2,8 @@ import os
 
 import pytest
 
+from tracklake.models.release import load_release
+from tracklake.plans.inputs import trained_models
 from tracklake.session import build_session
 
 
@@ -36,3 +38,14 @@ def data_dir(data_root):
 @pytest.fixture(scope="session")
 def tiny_dir(data_root):
     return f"{data_root}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def model_folder(spark, data_dir):
+    """A complete release, for tests that only read it."""
+    return trained_models(spark, data_dir)
+
+
+@pytest.fixture(scope="session")
+def release(spark, model_folder):
+    return load_release(spark, model_folder)

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -129,8 +130,14 @@ def _scaled(filled: DataFrame, scale: FeatureScale, divisors: list[float]) -> Da
 
 def _fit(vectors: DataFrame, divisors: list[float], k: int) -> Clusterer:
     points = vectors.select(array_to_vector(F.col("scaled")).alias("features"))
-    model = KMeans(k=k, maxIter=ITERATIONS, seed=SEED).fit(points)
-    centres = [centre.tolist() for centre in model.clusterCenters()]
+    try:
+        model = KMeans(k=k, maxIter=ITERATIONS, seed=SEED).fit(points)
+        centres = [centre.tolist() for centre in model.clusterCenters()]
+    except Py4JJavaError:
+        # KMeans fails on fewer than k distinct points, where each is best its own centre.
+        centres = [row.scaled for row in vectors.distinct().take(k)]
+        if len(centres) == k:
+            raise
     centres.sort(key=lambda centre: -centre[FEATURES.index("energy")])
     return Clusterer(dict(enumerate(centres)), divisors)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.numbers import nan_to_null
 from tracklake.operators.features import profile_features
-from tracklake.operators.frames import stack
+from tracklake.operators.frames import small_table, stack
 from tracklake.operators.interactions import with_keys
 from tracklake.schema import FEATURES, imputed_name
 from tracklake.sources.workspace import materialize
@@ -80,12 +80,14 @@ def estimate_cardinalities(rows: DataFrame) -> DataFrame:
     sketches = [sketch(column).alias(name) for name, column in counted.items()]
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
     scope = F.when(F.grouping("genre") == 1, "all").otherwise("genre")
+    per_genre = with_keys(rows).groupBy("genre").agg(F.count("*").alias("row_count"), *sketches)
+    # A rollup of nothing has no total, so it is given a row that counts for nothing.
+    nothing = small_table(rows.sparkSession, [[0]], "row_count bigint")
     return (
-        with_keys(rows)
-        .groupBy("genre")
-        .agg(F.count("*").alias("row_count"), *sketches)
+        stack([per_genre, nothing])
         .rollup("genre")
         .agg(scope.alias("scope"), F.sum("row_count").alias("row_count"), *estimates)
+        .where("scope = 'all' OR row_count > 0")
         .select("scope", "genre", "row_count", *counted)
     )
 
