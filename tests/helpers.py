@@ -19,9 +19,9 @@ HEADER = ",".join(TRACK_COLUMNS)
 
 def track(number, **changes):
     """A track row as a dict."""
-    row = dict.fromkeys(TRACK_COLUMNS, 1) | dict.fromkeys(FEATURES, 0.5)
+    row = dict.fromkeys(TRACK_COLUMNS, 1) | dict.fromkeys(FEATURES, 0.5) | {"id": number}
     texts = {"artist_name": "Artist", "track_name": f"Song {number}", "track_id": f"t{number}"}
-    return row | texts | {"id": number, "popularity": "50", "year": "2020", "genre": "pop"} | changes
+    return row | texts | {"popularity": "50", "year": "2020", "genre": "pop"} | changes
 
 
 def tracks_table(spark, rows):
@@ -96,6 +96,14 @@ def assert_same_rows(actual, expected):
         assert _is_same(left, right), f"{left} != {right}"
 
 
+def assert_matches_sql(result, statement, data_dir):
+    """The same columns and rows as DuckDB gives for ``statement``."""
+    with duckdb_over(data_dir) as database:
+        expected = database.sql(statement)
+        assert result.columns == expected.columns
+        assert_same_rows(result.collect(), expected.fetchall())
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float | list)]
     return exact, _rounded(row)

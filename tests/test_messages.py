@@ -1,10 +1,11 @@
 """Topic messages and the producer. The broken payloads are made up for the tests."""
 
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import (
     NAN,
@@ -12,10 +13,12 @@ from tests.helpers import (
     assert_same_rows,
     messages_table,
     payload,
+    settings,
     track,
     tracks_table,
 )
 from tracklake.errors import MissingInputError
+from tracklake.functions.times import epoch_micros, start_of_hour
 from tracklake.jobs.publish import publish_exports
 from tracklake.operators import audits, messages
 from tracklake.operators.frames import small_table
@@ -94,6 +97,14 @@ def test_throughput_orders_by_sending_time(spark):
     )
 
 
+def test_times_do_not_depend_on_the_zone_of_the_session(spark):
+    skipped_in_california = datetime(2025, 3, 9, 2, 30, 1, 7)
+    times, time = small_table(spark, [[skipped_in_california]], "time timestamp_ntz"), F.col("time")
+    with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+        found = times.select(epoch_micros(time), start_of_hour(time)).first()
+    assert found == (1_741_487_401_000_007, datetime(2025, 3, 9, 2))
+
+
 def test_publishing_tidies_records_and_appends_to_the_topic(spark, tmp_path):
     export = tmp_path / "export.csv"
     export.write_bytes(b'header\r\n "a","b"\t\r\n\r\n"1","x\r\ny",12" mix\r\nlast')

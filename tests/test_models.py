@@ -11,7 +11,7 @@ from tracklake.errors import MissingInputError, UnusableInputError
 from tracklake.jobs.train import measure_release, train
 from tracklake.models import recommender
 from tracklake.models.classifier import GenreClassifier, fit_classifier
-from tracklake.models.clusterer import Clusterer, describe_cluster, refine_centres
+from tracklake.models.clusterer import Clusterer, describe_cluster, fit_clusterer, refine_centres
 from tracklake.models.release import ALL_PARTS, CATALOGUE, RECOMMENDER, load_release, save_model
 from tracklake.operators.catalogue import prepare_tracks
 from tracklake.operators.cleaning import training_rows
@@ -22,12 +22,14 @@ from tracklake.operators.track_reports import grade_genre_predictions
 from tracklake.plans import training
 from tracklake.plans.shared_sql import BATCH_TRACKS, FILLED, item_key, number
 from tracklake.schema import FEATURES
+from tracklake.sources.workspace import materialize
 
 
 @pytest.fixture(scope="module")
 def filled(data_dir):
+    statement = f"WITH {FILLED} SELECT *, {item_key('track_id')} AS item FROM filled"
     with duckdb_over(data_dir) as database:
-        return database.sql(f"WITH {FILLED} SELECT *, {item_key('track_id')} AS item FROM filled").df()
+        return database.sql(statement).df()
 
 
 @pytest.fixture(scope="module")
@@ -84,8 +86,8 @@ def test_summing_up_ratings_keeps_the_weight_of_repeats(spark, monkeypatch):
     rows = [track(1, track_id=often, popularity="10")] * 30
     kept = training_rows(tracks_table(spark, [*rows, track(2, track_id=seldom, popularity="90")]))
 
-    model = recommender.fit_on_popularity(kept)
-    items = model.predict(recommender.ratings_per_item(kept)).toPandas()
+    ratings = materialize(recommender.ratings_per_item(kept))
+    items = recommender.fit_on_popularity(ratings).predict(ratings).toPandas()
     user, vectors = np.array(items.user_features[0]), np.stack(items.item_features)
     errors, counts = (items.prediction - items.rating).to_numpy(), items.rating_count.to_numpy()
     assert np.allclose((counts * errors) @ vectors + 0.1 * counts.sum() * user, 0, atol=1e-3)
@@ -95,8 +97,8 @@ def test_summing_up_ratings_keeps_the_weight_of_repeats(spark, monkeypatch):
 def test_recommender_beats_the_mean_on_held_out_ratings(spark, data_dir):
     statement = """
         WITH pairs AS (
-            SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY rated_at DESC, rating_id DESC)
-                AS age
+            SELECT *, row_number()
+                OVER (PARTITION BY user_id ORDER BY rated_at DESC, rating_id DESC) AS age
             FROM (
                 SELECT DISTINCT ON (user_id, track_id) * FROM listener_ratings
                 WHERE isfinite(rating) ORDER BY rated_at DESC, rating_id DESC
@@ -114,6 +116,31 @@ def test_recommender_beats_the_mean_on_held_out_ratings(spark, data_dir):
     assert rms([row.prediction - row.rating for row in predicted]) <= 0.9 * baseline
 
 
+def test_hot_listeners_and_tracks_are_dealt_out_without_hurting_the_fit(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    tastes, sounds = rng.uniform(0.3, 1.5, (2, 900, 2))
+    pairs = {(0, track) for track in range(900)} | {(user, 0) for user in range(900)}
+    pairs |= set(map(tuple, rng.integers(0, 900, (6000, 2)).tolist()))
+    rows = [(user, f"t{track}", tastes[user] @ sounds[track]) for user, track in pairs]
+    ratings = small_table(spark, rows, "user_id bigint, track_id string, rating double")
+    factorize, given = recommender._factorize, []
+
+    def record(numbered, count):
+        given.append(numbered.toDF("user", "item", "rating").toPandas())
+        return factorize(numbered, count)
+
+    def hot_error(ratings_per_id):
+        model = recommender.fit_on_ratings(ratings, ratings_per_id=ratings_per_id)
+        hot = model.predict(ratings.where("user_id = 0 OR track_id = 't0'")).toPandas()
+        assert len(hot) == 1799
+        return rms(hot.prediction - hot.rating)
+
+    monkeypatch.setattr(recommender, "_factorize", record)
+    assert hot_error(200) < 1.1 * hot_error(10**6)
+    assert len(given[0]) == len(rows)
+    assert max(given[0][side].value_counts().max() for side in ("user", "item")) < 230
+
+
 def test_classifier_doubles_the_commonest_share(spark, data_dir, filled):
     predictions = training.train_genre_classifier(spark, data_dir).toPandas()
     assert sorted(predictions.id) == sorted(set(filled.id))
@@ -171,7 +198,7 @@ def test_importances_rank_all_features(spark, tiny_dir):
     assert ranked.importance.sum() == pytest.approx(1)
 
 
-def test_two_clusters_are_nearly_the_best_and_the_first_is_livelier(spark, data_dir, filled, scaled):
+def test_two_clusters_are_nearly_the_best_and_lively_first(spark, data_dir, filled, scaled):
     assigned = training.train_song_clusters(spark, data_dir).toPandas()
     rows = filled.merge(assigned, on="id", how="left", validate="many_to_one")
     lively, calm = rows.groupby("cluster_id").energy_imputed.mean()
@@ -179,6 +206,16 @@ def test_two_clusters_are_nearly_the_best_and_the_first_is_livelier(spark, data_
     assert rows.squared_distance.sum(skipna=False) == pytest.approx(best_cost(scaled, 2), rel=0.01)
 
 
+@pytest.mark.parametrize("copied", [3, 4, 5])
+def test_clusters_are_nearly_the_best_if_a_third_of_the_rows_are_copies(spark, filled, copied):
+    vectors = [*filled.vector, *[filled.vector[copied]] * (len(filled) // 2)]
+    rows = [track(0, **dict(zip(FEATURES, vector, strict=True))) for vector in vectors]
+    examples, scale = prepare_tracks(tracks_table(spark, rows))
+    points = np.stack(vectors) / scale.deviations
+    centres = list(fit_clusterer(examples, scale).centres.values())
+    assert squared_distances(points, centres).min(axis=1).sum() <= 1.001 * best_cost(points, 2)
+
+
 def test_sweep_reports_true_sizes_and_good_costs(spark, data_dir, scaled):
     sweep = training.cluster_count_sweep(spark, data_dir).toPandas().sort_values("cluster_id")
     assert set(sweep.k) == set(range(2, 9)) and set(sweep.total_rows) == {len(scaled)}

@@ -5,18 +5,18 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import settings
+from tests.helpers import INF, settings
 from tracklake.functions.arrays import count_below
 from tracklake.operators.frames import small_table
 from tracklake.operators.positions import number_rows, split_evenly
 
 
-@pytest.mark.parametrize("cuts", [[], [3], [1, 3, 3, 3, 7], list(range(8)), [2, 2**40]])
+@pytest.mark.parametrize(
+    "cuts", [[], [3], [1, 3, 3, 3, 7], list(range(8)), [2, 2**40], [-INF, 0.5, 3.0, INF]]
+)
 def test_binary_search_counts(spark, cuts):
-    value = F.col("id")
-    counts = spark.range(9).select(count_below(cuts, value), count_below(cuts, value, or_equal=True))
-    expected = [(sum(c < n for c in cuts), sum(c <= n for c in cuts)) for n in range(9)]
-    assert list(map(tuple, counts.collect())) == expected
+    counts = spark.range(9).select(count_below(cuts, F.col("id"))).collect()
+    assert counts == [(sum(cut < value for cut in cuts),) for value in range(9)]
 
 
 def test_positions_follow_keys_that_doubles_cannot_tell_apart(spark):
@@ -42,7 +42,7 @@ def test_a_key_with_most_rows_is_spread_over_tasks(spark):
 
 
 def test_uncounted_rows_take_no_room_below_the_limit(spark):
-    numbered = number_rows(spark.range(1000), F.col("id"), counted=F.col("id") % 2 == 1, limit=3)
+    numbered = number_rows(spark.range(1000), F.col("id"), width=F.col("id") % 2, limit=3)
     assert numbered.total == 3
     assert sorted(numbered.rows.collect()) == [(0, 0), (1, 0), (2, 1), (3, 1), (4, 2), (5, 2)]
 

@@ -9,11 +9,16 @@ from pyspark.errors import StreamingQueryException
 
 from tests.helpers import append, assert_same_rows, duckdb_over, requests_table, settings
 from tracklake.errors import MissingInputError
-from tracklake.jobs.answers import answer_listeners, answer_recommendations, answer_requests
+from tracklake.jobs.answers import (
+    answer_listeners,
+    answer_recommendations,
+    answer_requests,
+    with_all_track_lists,
+)
 from tracklake.models.recommender import Recommender
 from tracklake.models.release import Release
 from tracklake.operators import requests as api
-from tracklake.operators.catalogue import with_details
+from tracklake.operators.catalogue import find_listings
 from tracklake.operators.frames import small_table
 from tracklake.plans import intake, serving
 from tracklake.plans.inputs import requests_to
@@ -48,7 +53,11 @@ def ask(data_dir, statement):
 @pytest.fixture
 def handmade(spark):
     """One user, who prefers item 2. That key has two tracks, and item 1 a track without an id."""
-    listings = [(2, "b", "B", None, "pop"), (2, "a", 'A "1"', "X", "pop"), (1, None, "C", "Y", None)]
+    listings = [
+        (2, "b", "B", None, "pop"),
+        (2, "a", 'A "1"', "X", "pop"),
+        (1, None, "C", "Y", None),
+    ]
     details = "track_id string, track_name string, artist_name string, genre string"
     recommender = Recommender(
         small_table(spark, [(ABC_USER, [1.0])], "user_id int, features array<float>"),
@@ -84,8 +93,8 @@ def test_every_shape_of_recommendation_response(spark, handmade):
 def test_a_listener_without_listed_tracks_gets_an_empty_response(spark, handmade):
     listeners = small_table(spark, [[ABC_USER], [5]], "user_id int")
     ranked = handmade.recommender.recommend(listeners)
-    detailed = with_details(ranked, handmade.catalogue, "item_id_int")
-    responses = dict(answer_listeners(listeners, detailed).collect())
+    listings = find_listings(ranked, handmade.catalogue, "item_id_int")
+    responses = dict(answer_listeners(listeners, ranked, listings).collect())
     listed = json.loads(responses[ABC_USER])["recommendations"]
     assert [entry["track_id"] for entry in listed] == ["a", "b", None]
     assert json.loads(responses[5]) == {"recommendations": []}
@@ -134,6 +143,13 @@ def test_recommendations_are_the_best_items_of_the_trained_model(spark, data_dir
         assert row.track_ids == sorted(set(listed.track_id[listed.item_id_int.isin(row.item_ids)]))
 
 
+def test_prepared_track_lists_give_the_same_answers_without_the_models(spark, data_dir, release):
+    requests = requests_to(spark, data_dir, api.RECOMMEND)
+    prepared = Release(release.version, track_lists=with_all_track_lists(release).track_lists)
+    expected = answer_recommendations(requests, release).collect()
+    assert_same_rows(answer_recommendations(requests, prepared).collect(), expected)
+
+
 def test_genre_answers_mostly_know_the_training_tracks(spark, data_dir):
     answers = serving.serve_genre_predictions(spark, data_dir).collect()
     statuses = [row[::2] for row in ask(data_dir, STATUSES) if row[1] == api.PREDICT_GENRE]
@@ -206,13 +222,6 @@ def test_a_running_service_switches_only_to_complete_releases(spark, model_folde
     assert sorted(answered) == [(1, 1), (2, 1), (3, 3)]
 
 
-def test_retraining_while_serving_drops_no_request(spark, tiny_dir):
-    responses = serving.retrain_and_swap_while_serving(spark, tiny_dir).sort("request_id").collect()
-    assert_same_rows((row[:3] for row in responses), ask(tiny_dir, STATUSES))
-    versions = [row.model_version for row in responses]
-    assert versions == sorted(versions) and set(versions) == {1, 2}
-
-
 def test_the_whole_chain_serves_what_the_exports_hold(spark, data_dir):
     answers = serving.run_exports_to_responses(spark, data_dir).collect()
     assert_same_rows((row[:3] for row in answers), ask(data_dir, STATUSES))
@@ -221,7 +230,8 @@ def test_the_whole_chain_serves_what_the_exports_hold(spark, data_dir):
             SELECT {item_key("nullif(fields[4], '')")} % 100000 FROM records
             WHERE record_no > 1 AND len(fields) = 20 AND isfinite({number("fields[5]")})
         )
-        SELECT request_id, 10 * (user_id IN (FROM rated))::INT FROM liked_requests WHERE status = 200
+        SELECT request_id, 10 * (user_id IN (FROM rated))::INT
+        FROM liked_requests WHERE status = 200
     """
     counted = {row.request_id: row.item_count for row in answers if row.item_count is not None}
     assert counted == dict(ask(data_dir, item_counts))

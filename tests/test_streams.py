@@ -2,11 +2,13 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from tests.helpers import (
+    HEADER,
+    NAN,
     append,
     assert_same_rows,
+    csv_line,
     duckdb_over,
     messages_table,
     payload,
@@ -17,11 +19,13 @@ from tracklake.jobs.score import label_tracks
 from tracklake.operators.cleaning import training_rows
 from tracklake.operators.features import fill_features
 from tracklake.operators.messages import accepted_messages, decode_tracks
+from tracklake.operators.track_reports import count_per_file
 from tracklake.plans import streams, streams_sql
 from tracklake.schema import FEATURES, MESSAGE_SCHEMA
 from tracklake.sources import storage
 from tracklake.sources.tables import SCHEMAS, read_table, stream_files
 from tracklake.streaming import monitors
+from tracklake.streaming.batch_files import load_new_batches
 from tracklake.streaming.copies import store_first_sendings
 from tracklake.streaming.scoring import score_new_tracks
 from tracklake.streaming.upsert import CurrentTracks
@@ -78,6 +82,21 @@ def test_copies_are_recognised_across_restarts(spark, in_three_runs, tiny_dir):
     assert_same_rows(stored.collect(), accepted.select(*stored.columns).distinct().collect())
 
 
+def test_each_batch_file_is_loaded_once_whenever_it_lands(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+
+    def land(name, *rows):
+        lines = [HEADER, *(csv_line(row.values()) for row in rows), ""]
+        (landing / name).write_bytes("\r\n".join(lines).encode())
+        return count_per_file(load_new_batches(spark, str(landing), str(tmp_path / "job")))
+
+    land("batch_2.csv", track(1), track(1), track(2, popularity="n/a"), track(3, tempo=NAN))
+    land("batch_2.csv.tmp", track(4))
+    counts = land("batch_1.csv", track(5, track_id=None, track_name="two\nlines", energy=None))
+    assert sorted(counts.collect()) == [("batch_1.csv", 1, 0, 1), ("batch_2.csv", 3, 2, 1)]
+
+
 def test_streamed_scores_equal_batch_scores(spark, in_three_runs, tiny_dir, model_folder, release):
     def job(stream, folder):
         return score_new_tracks(stream, model_folder, folder)

@@ -1 +1 @@
-"""Column expressions: CSV and JSON text, numbers, keys and vectors."""
+"""Column expressions: CSV and JSON text, numbers, times, keys and vectors."""

@@ -1,5 +1,6 @@
 """Arithmetic and search on array columns."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -17,15 +18,30 @@ def norm(vector: Column) -> Column:
     return F.sqrt(dot(vector, vector))
 
 
-def count_below(ascending: Sequence[float], value: Column, *, or_equal: bool = False) -> Column:
+def constant_array(values: Sequence[float] | Sequence[str], kind: str) -> Column:
+    """``values`` as an array of the SQL type ``kind``.
+
+    They reach Spark as one text. ``lit`` makes a call and a plan node for each, which takes
+    minutes for a list as long as the partitions of a large cluster.
+    """
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
+
+
+def count_below(ascending: Sequence[float], value: Column) -> Column:
     """How many of the ``ascending`` numbers are smaller than ``value``, by binary search."""
     if not ascending:
         return F.lit(0)
-    numbers = F.lit(list(ascending))
+    numbers = number_array(ascending)
     steps = [2**power for power in reversed(range(len(ascending).bit_length()))]
 
     def advance(count: Column, step: Column) -> Column:
-        probe = F.try_element_at(numbers, count + step)
-        return F.when(probe <= value if or_equal else probe < value, count + step).otherwise(count)
+        is_smaller = F.try_element_at(numbers, count + step) < value
+        return F.when(is_smaller, count + step).otherwise(count)
+
+    return F.aggregate(constant_array(steps, "int"), F.lit(0), advance)
+
 
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+def number_array(numbers: Sequence[float]) -> Column:
+    """``numbers`` as an array that keeps every digit: of integers if all are, else of doubles."""
+    are_integers = all(isinstance(number, int) for number in numbers)
+    return constant_array(numbers, "bigint" if are_integers else "double")

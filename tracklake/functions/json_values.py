@@ -1,24 +1,27 @@
 """Reading loosely typed JSON values (as variants) and writing JSON objects."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tracklake.functions.numbers import parse_double
-
 # How a variant prints the values that a client can send to mean "nothing".
 _EMPTY_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
+_WITH_NULLS = {"ignoreNullFields": "false"}
+
 
 def member(document: Column, name: str) -> Column:
     """The top-level member of exactly that name. SQL null means absent; JSON null is a value."""
     return F.try_variant_get(document, f"$['{name}']", "variant")
 
 
-def as_number(value: Column) -> Column:
-    """A number, numeric string or boolean as a double; null for any other value."""
-    text = value.try_cast("string")
-    may_be_boolean = text.isin("true", "false")
-    return F.when(may_be_boolean, value.try_cast("double")).otherwise(parse_double(text))
+def members(document: Column, names: Sequence[str], kind: str) -> Column:
+    """A struct of the named top-level members as the SQL type ``kind``, from one scan of them.
+
+    A member that is absent or does not convert is null.
+    """
+    return document.try_cast(f"struct<{', '.join(f'{name}: {kind}' for name in names)}>")
 
 
 def as_string(value: Column) -> Column:
@@ -31,7 +34,12 @@ def is_empty(value: Column) -> Column:
     return value.isNull() | F.to_json(value).isin(*_EMPTY_VALUES)
 
 
-def json_text(**members: Column) -> Column:
+def json_text(**values: Column) -> Column:
     """A JSON object with the given members, null ones included."""
-    fields = [value.alias(name) for name, value in members.items()]
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    fields = [value.alias(name) for name, value in values.items()]
+    return F.to_json(F.struct(*fields), _WITH_NULLS)
+
+
+def json_elements(values: Column) -> Column:
+    """An array as JSON without the brackets, ready to be joined with further elements."""
+    return F.regexp_replace(F.to_json(values, _WITH_NULLS), r"\A\[|\]\z", "")

@@ -12,6 +12,11 @@ def is_number(text: Column) -> Column:
     return text.rlike(_NUMBER)
 
 
+def has_java_notation(text: Column) -> Column:
+    """Whether ``text`` holds the likes of "1d" or "0x1p3", which only a cast takes for numbers."""
+    return text.rlike(r"[\d.][dDfFxX]")
+
+
 def parse_double(text: Column) -> Column:
     """``text`` as a double, or null if it is no number."""
     return F.when(is_number(text), text.try_cast("double"))

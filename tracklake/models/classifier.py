@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.errors import UnusableInputError
@@ -21,6 +21,8 @@ DEPTH = 5
 # Every tree node keeps a count per class, so the model grows with their number.
 MOST_CLASSES = 10_000
 
+_VECTOR, _CHANCES = "_vector", "_chances"
+
 
 @dataclass(frozen=True)
 class GenreClassifier:
@@ -29,13 +31,17 @@ class GenreClassifier:
     forest: RandomForestClassificationModel
     genres: list[str]
 
+    def __post_init__(self) -> None:
+        self.forest.setFeaturesCol(_VECTOR).setProbabilityCol(_CHANCES)
+        self.forest.setPredictionCol("").setRawPredictionCol("")
+
     def predict(self, rows: DataFrame, columns: Sequence[str] = IMPUTED_FEATURES) -> DataFrame:
         """Add ``predicted_genre`` and its ``probability`` to a table or stream without gaps."""
-        scored = self.forest.transform(rows.withColumn("_vector", array_to_vector(F.array(*columns))))
-        chances = F.col("_chances")
+        scored = self.forest.transform(rows.select("*", _as_vector(columns)))
+        chances = F.col(_CHANCES)
         best = F.array_max(chances)
         winner = (F.array_position(chances, best) - 1).cast("int")
-        return scored.withColumn("_chances", vector_to_array(chances)).select(
+        return scored.withColumn(_CHANCES, vector_to_array(chances)).select(
             *rows.columns,
             label_at(self.genres, winner).alias("predicted_genre"),
             best.alias("probability"),
@@ -68,8 +74,11 @@ def fit_classifier(filled: DataFrame, label: str = "genre") -> GenreClassifier:
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(genres) + 1, 2)}}
     examples = lay_out(filled.select(*IMPUTED_FEATURES, label), sum(counts.values())).select(
         index_in(genres, F.col(label)).cast("double").alias("label", metadata=classes),
-        array_to_vector(F.array(*IMPUTED_FEATURES)).alias("_vector"),
+        _as_vector(IMPUTED_FEATURES),
     )
-    forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED)
-    forest.setParams(featuresCol="_vector", probabilityCol="_chances")
-    return GenreClassifier(forest.fit(examples).setPredictionCol("").setRawPredictionCol(""), genres)
+    forest = RandomForestClassifier(featuresCol=_VECTOR, numTrees=TREES, maxDepth=DEPTH, seed=SEED)
+    return GenreClassifier(forest.fit(examples), genres)
+
+
+def _as_vector(columns: Sequence[str]) -> Column:
+    return array_to_vector(F.array(*columns)).alias(_VECTOR)

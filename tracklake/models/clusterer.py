@@ -1,18 +1,20 @@
 """The song clusterer: k-means centres on audio features scaled to unit standard deviation."""
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
-from py4j.protocol import Py4JJavaError
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.errors import UnusableInputError
-from tracklake.models.training import SEED, lay_out
-from tracklake.operators.features import FeatureScale, scaled_vector
+from tracklake.functions.arrays import number_array
+from tracklake.models.seeding import sample_points, starting_centres
+from tracklake.models.training import lay_out
+from tracklake.operators.features import FeatureScale, scaled_values
 from tracklake.operators.frames import small_table
 from tracklake.schema import FEATURES, IMPUTED_FEATURES
 from tracklake.session import run_together
@@ -21,6 +23,7 @@ from tracklake.sources.workspace import materialize
 
 CLUSTERS = 2
 ITERATIONS = 20
+TOLERANCE = 1e-4
 
 # Centres travel inside query plans, so a stored table of them is refused beyond this size.
 MOST_CENTRES = 1_000
@@ -32,6 +35,10 @@ DESCRIPTIONS = {
 }
 UNKNOWN_CLUSTER = "Unknown_Cluster_ID"
 
+_ENERGY = FEATURES.index("energy")
+_SCALED = tuple(f"_scaled_{name}" for name in FEATURES)
+_SUMMARY_SCHEMA = "cluster_id bigint, centre array<double>, track_count bigint, cost double"
+
 
 @dataclass(frozen=True)
 class Clusterer:
@@ -40,30 +47,32 @@ class Clusterer:
     centres: dict[int, list[float]]
     divisors: list[float]
 
-    def nearest(self, scaled: str) -> Column:
-        """``squared_distance`` and ``cluster_id`` of the centre nearest to an array column.
+    def assign(self, rows: DataFrame, columns: Sequence[str] = IMPUTED_FEATURES) -> DataFrame:
+        """Add ``cluster_id`` and ``squared_distance`` to a table or stream without gaps.
 
-        Ties go to the smaller id. The sums are spelled out, so that they compile to plain code.
+        Ties go to the smaller id. The sums are spelled out over columns that cannot be null,
+        which keeps the generated code short enough for the JVM to compile it.
         """
-
-        def distance(centre: list[float]) -> str:
-            gaps = (f"(`{scaled}`[{at}] - {value!r}D)" for at, value in enumerate(centre))
-            return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-        options = ", ".join(
-            f"named_struct('squared_distance', {distance(centre)}, 'cluster_id', {cluster_id}L)"
-            for cluster_id, centre in self.centres.items()
-        )
-        return F.expr(f"least({options})" if len(self.centres) > 1 else options)
-
-    def assign(self, rows: DataFrame, columns: Sequence[str] = IMPUTED_FEATURES) -> DataFrame:
-        """Add ``cluster_id`` and ``squared_distance`` to a table or stream without gaps."""
+        scaled = dict(zip(_SCALED, scaled_values(columns, self.divisors), strict=True))
+        ids = sorted(self.centres)
+        distances = F.array(*(_squared_distance(self.centres[number]) for number in ids))
+        shortest = F.array_min("_distances")
+        place = F.array_position("_distances", shortest).cast("int")
         return (
-            rows.withColumn("_scaled", scaled_vector(columns, self.divisors))
-            .withColumn("_nearest", self.nearest("_scaled"))
-            .select(*rows.columns, "_nearest.cluster_id", "_nearest.squared_distance")
+            rows.withColumns(scaled)
+            .withColumn("_distances", distances)
+            .select(
+                *rows.columns,
+                F.element_at(number_array(ids), place).alias("cluster_id"),
+                shortest.alias("squared_distance"),
+            )
         )
 
+    def by_falling_energy(self) -> "Clusterer":
+        """The same centres, numbered from the most energetic one as the descriptions expect."""
+        centres = sorted(self.centres.values(), key=lambda centre: -centre[_ENERGY])
+        return Clusterer(dict(enumerate(centres)), self.divisors)
+
     def write(self, spark: SparkSession, path: str) -> None:
         """Store scaling and centres together in the new folder ``path``."""
         model = {"centres": list(self.centres.items()), "divisors": self.divisors}
@@ -91,70 +100,79 @@ def describe_cluster(cluster_id: Column) -> Column:
 
 
 def fit_clusterer(filled: DataFrame, scale: FeatureScale, k: int = CLUSTERS) -> Clusterer:
-    """Fit ``k`` centres. Ids run by falling energy, which makes the descriptions hold."""
-    return _fit(_scaled(filled, scale, scale.deviations), scale.deviations, k)
+    """Fit ``k`` centres to all ``filled`` rows. Ids run by falling energy."""
+    return _fit(filled, scale, _sample(filled, scale), k)
 
 
-def sweep_cluster_counts(filled: DataFrame, scale: FeatureScale, counts: Iterable[int]) -> DataFrame:
+def sweep_cluster_counts(
+    filled: DataFrame, scale: FeatureScale, counts: Sequence[int]
+) -> DataFrame:
     """Fit each number of clusters ``k``; per cluster, its ``centre``, size and ``cost``."""
-    vectors = materialize(_scaled(filled, scale, scale.deviations))
-    fits = {k: partial(_fit, vectors, scale.deviations, k) for k in counts}
-    models = run_together(filled.sparkSession, fits.values())
-    return _summarize(vectors, dict(zip(fits, models, strict=True)))
+    features = _stored_features(filled, scale)
+    sample = _sample(features, scale)
+
+    def try_count(k: int) -> list[tuple]:
+        return [(k, *cluster) for cluster in _summarize(features, _fit(features, scale, sample, k))]
+
+    found = run_together(filled.sparkSession, (partial(try_count, k) for k in counts))
+    return small_table(filled.sparkSession, list(chain(*found)), f"k int, {_SUMMARY_SCHEMA}")
 
 
 def refine_centres(
-    filled: DataFrame, scale: FeatureScale, start: Clusterer, iterations: int = ITERATIONS
+    filled: DataFrame, scale: FeatureScale, start: Clusterer
 ) -> tuple[Clusterer, DataFrame]:
     """Move the centres of ``start`` to fit new rows; also give each cluster's size and cost.
 
-    Spark's DataFrame k-means cannot begin at given centres, so each iteration is an aggregate
-    that returns one row per cluster. Ids and scaling stay, and so does a centre without rows.
+    Ids and scaling stay, and so does a centre without rows.
+    """
+    features = _stored_features(filled, scale)
+    model = _iterate(features, start, tolerance=0.0)
+    return model, small_table(filled.sparkSession, _summarize(features, model), _SUMMARY_SCHEMA)
+
+
+def _squared_distance(centre: list[float]) -> Column:
+    gaps = (f"({name} - {value!r}D)" for name, value in zip(_SCALED, centre, strict=True))
+    return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+
+
+def _stored_features(filled: DataFrame, scale: FeatureScale) -> DataFrame:
+    return materialize(lay_out(filled.select(*IMPUTED_FEATURES), scale.row_count))
+
+
+def _sample(filled: DataFrame, scale: FeatureScale) -> np.ndarray:
+    scaled = F.array(*scaled_values(IMPUTED_FEATURES, scale.deviations))
+    return sample_points(filled.select(scaled), scale.row_count)
+
+
+def _fit(filled: DataFrame, scale: FeatureScale, sample: np.ndarray, k: int) -> Clusterer:
+    start = Clusterer(dict(enumerate(starting_centres(sample, k))), scale.deviations)
+    return _iterate(filled, start, TOLERANCE).by_falling_energy()
+
+
+def _iterate(filled: DataFrame, model: Clusterer, tolerance: float) -> Clusterer:
+    """Move each centre to the mean of its rows, until that saves at most ``tolerance`` of the cost.
+
+    Spark's DataFrame k-means cannot begin at given centres, so an iteration is a plain aggregate
+    over all rows that returns one row per cluster.
     """
-    vectors = materialize(_scaled(filled, scale, start.divisors))
-    mean = F.array(*(F.avg(F.col("scaled")[at]) for at in range(len(start.divisors))))
-    model = start
-    for _ in range(iterations):
-        moved = vectors.groupBy(model.nearest("scaled")["cluster_id"]).agg(mean).collect()
-        centres = {**model.centres, **dict(moved)}
-        if centres == model.centres:
+    for _ in range(ITERATIONS):
+        clusters, before = _measure(filled, model), model.centres
+        model = Clusterer(before | {row.cluster_id: row.mean for row in clusters}, model.divisors)
+        saved = (row.tracks * math.dist(row.mean, before[row.cluster_id]) ** 2 for row in clusters)
+        if sum(saved) <= tolerance * sum(row.cost for row in clusters):
             break
-        model = Clusterer(centres, start.divisors)
-    return model, _summarize(vectors, {len(model.centres): model}).drop("k")
-
-
-def _scaled(filled: DataFrame, scale: FeatureScale, divisors: list[float]) -> DataFrame:
-    features = lay_out(filled.select(*IMPUTED_FEATURES), scale.row_count)
-    return features.select(scaled_vector(IMPUTED_FEATURES, divisors).alias("scaled"))
-
-
-def _fit(vectors: DataFrame, divisors: list[float], k: int) -> Clusterer:
-    points = vectors.select(array_to_vector(F.col("scaled")).alias("features"))
-    try:
-        model = KMeans(k=k, maxIter=ITERATIONS, seed=SEED).fit(points)
-        centres = [centre.tolist() for centre in model.clusterCenters()]
-    except Py4JJavaError:
-        # KMeans fails on fewer than k distinct points, where each is best its own centre.
-        centres = [row.scaled for row in vectors.distinct().take(k)]
-        if len(centres) == k:
-            raise
-    centres.sort(key=lambda centre: -centre[FEATURES.index("energy")])
-    return Clusterer(dict(enumerate(centres)), divisors)
-
-
-def _summarize(vectors: DataFrame, models: dict[int, Clusterer]) -> DataFrame:
-    """One row per centre of each model, with its rows counted in one pass for all models."""
-    centres = [
-        (k, cluster_id, centre)
-        for k, model in models.items()
-        for cluster_id, centre in model.centres.items()
-    ]
-    choices = [model.nearest("scaled").withField("k", F.lit(k)) for k, model in models.items()]
-    sizes = (
-        vectors.select(F.inline(F.array(*choices)))
-        .groupBy("k", "cluster_id")
-        .agg(F.count("*").alias("track_count"), F.sum("squared_distance").alias("cost"))
-    )
-    schema = "k int, cluster_id bigint, centre array<double>"
-    listed = small_table(vectors.sparkSession, centres, schema)
-    return listed.join(sizes, ["k", "cluster_id"], "left").fillna(0, ["track_count", "cost"])
+    return model
+
+
+def _measure(filled: DataFrame, model: Clusterer) -> list[Row]:
+    """Per cluster that has ``tracks``: their number, their ``cost`` and their scaled ``mean``."""
+    mean = F.array(*map(F.avg, scaled_values(IMPUTED_FEATURES, model.divisors))).alias("mean")
+    sizes = F.count("*").alias("tracks"), F.sum("squared_distance").alias("cost")
+    assigned = model.assign(filled.select(*IMPUTED_FEATURES))
+    return assigned.groupBy("cluster_id").agg(*sizes, mean).collect()
+
+
+def _summarize(filled: DataFrame, model: Clusterer) -> list[tuple]:
+    """A row for every centre, with or without tracks."""
+    sizes = {row.cluster_id: (row.tracks, row.cost) for row in _measure(filled, model)}
+    return [(key, centre, *sizes.get(key, (0, 0.0))) for key, centre in model.centres.items()]

@@ -16,7 +16,7 @@ from tracklake.operators.positions import number_rows
 from tracklake.operators.top_k import RECOMMENDATION_COUNT, top_k
 from tracklake.session import run_together
 from tracklake.sources import storage
-from tracklake.sources.workspace import materialize
+from tracklake.sources.workspace import materialize, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +25,13 @@ RANK = 10
 ITERATIONS = 10
 PENALTY = 0.1
 
+RATINGS_PER_ID = 1_000_000
+
+ITEM_RATINGS_SCHEMA = (
+    "item_id_int int, user_id int, rating_count bigint, base_rating double, rating double, "
+    "rating_variance double, weight double"
+)
+
 
 @dataclass(frozen=True)
 class Recommender:
@@ -65,39 +72,38 @@ class Recommender:
 
 
 def ratings_per_item(kept: DataFrame) -> DataFrame:
-    """The ratings derived from training rows, summed up per item and its one user."""
+    """The ratings derived from training rows, summed up per item and its one user.
+
+    An item's ``weight`` is its rating count over the average count of that user's items.
+    """
     ratings = derive_ratings(kept.select("track_id", "popularity_numeric"))
-    return ratings.groupBy("item_id_int", "user_id").agg(
+    items = ratings.groupBy("item_id_int", "user_id").agg(
         F.count("*").alias("rating_count"),
         F.avg("base_rating").alias("base_rating"),
         F.avg("rating").alias("rating"),
         F.var_pop("rating").alias("rating_variance"),
     )
+    # A user bucket holds at most one in 100,000 of the 2**31 item keys.
+    usual_count = F.avg("rating_count").over(Window.partitionBy("user_id"))
+    return items.withColumn("weight", F.col("rating_count") / usual_count)
 
 
-def fit_on_popularity(kept: DataFrame) -> Recommender | None:
-    """Fit on ratings derived from the popularity of training rows; None if there are none.
+def fit_on_popularity(items: DataFrame) -> Recommender | None:
+    """Fit on a stored table of :func:`ratings_per_item`; None if it is empty.
 
     ALS would hand all ratings of an often-listed track to one task, so it gets one rating per
-    item, with no loss of weight: an item has a single user, and with ``w`` its rating count over
-    the average of that user's items, fitting ``sqrt(w)`` times its mean rating and dividing its
-    vector by ``sqrt(w)`` minimises exactly the loss over all ratings.
+    item, with no loss of weight. An item has a single user, so fitting ``sqrt(weight)`` times its
+    mean rating and dividing its vector by that root minimises exactly the loss over all ratings.
     """
-    # A user bucket holds at most one in 100,000 of the 2**31 item keys.
-    usual_count = F.avg("rating_count").over(Window.partitionBy("user_id"))
-    stretch = F.col("stretch")
-    items = materialize(
-        ratings_per_item(kept)
-        .select("user_id", "item_id_int", "rating", "rating_count")
-        .withColumn("stretch", F.sqrt(F.col("rating_count") / usual_count))
-    )
     item_count, rating_count = items.agg(F.count("*"), F.sum("rating_count")).first()
     if not item_count:
         log.warning("No track has a finite popularity; the recommender is not trained")
         return None
-    report_ratings(derive_ratings(kept), rating_count)
+    report_ratings(items, rating_count)
 
-    model = _factorize(items.select("user_id", "item_id_int", F.col("rating") * stretch), item_count)
+    stretch = F.sqrt("weight")
+    stretched = items.select("user_id", "item_id_int", F.col("rating") * stretch)
+    model = _factorize(stretched, item_count)
     vectors = model.itemFactors.withColumnRenamed("id", "item_id_int").join(items, "item_id_int")
     unstretched = F.transform("features", lambda value: (value / stretch).cast("float"))
     return Recommender(
@@ -106,34 +112,54 @@ def fit_on_popularity(kept: DataFrame) -> Recommender | None:
     )
 
 
-def fit_on_ratings(pairs: DataFrame, user: str = "user_id", item: str = "track_id") -> Recommender:
+def fit_on_ratings(
+    pairs: DataFrame,
+    user: str = "user_id",
+    item: str = "track_id",
+    ratings_per_id: int = RATINGS_PER_ID,
+) -> Recommender:
     """Fit on one ``rating`` per pair of ids of any type. The model is keyed by those ids.
 
-    ALS needs 32-bit ids. They are numbered rather than hashed, so that none are merged.
+    ALS needs 32-bit ids. They are numbered rather than hashed, so that none are merged. It also
+    solves for each id in one task, so a user or item with more than ``ratings_per_id`` ratings
+    deals them out to several stand-ins. The penalty is per rating, so each stand-in estimates
+    the same vector, and their mean is kept.
     """
     pairs = materialize(pairs.select(user, item, "rating"))
-    count, users, items = run_together(
-        pairs.sparkSession,
-        [pairs.count, partial(_number_ids, pairs, user), partial(_number_ids, pairs, item)],
-    )
+    numberings = [partial(_number_ids, pairs, column, ratings_per_id) for column in (user, item)]
+    count, users, items = run_together(pairs.sparkSession, [pairs.count, *numberings])
     if not count:
         raise UnusableInputError("There are no ratings to fit the recommender on")
-    ratings = pairs.join(users, user).join(items, item).select(users["id"], items["id"], "rating")
+
+    stand_in = F.col("first_id") + F.pmod(F.hash(user, item), F.col("stand_ins"))
+    with_users = pairs.join(users, user).select(*pairs.columns, stand_in.alias("_user"))
+    ratings = with_users.join(items, item).select("_user", stand_in, "rating")
     model = _factorize(ratings, count)
     return Recommender(
-        users=model.userFactors.join(users, "id").select(user, "features"),
-        items=model.itemFactors.join(items, "id").select(item, "features"),
+        users=_mean_vectors(model.userFactors, users), items=_mean_vectors(model.itemFactors, items)
     )
 
 
-def _number_ids(pairs: DataFrame, column: str) -> DataFrame:
-    ids = pairs.select(column).distinct()
-    numbered = number_rows(materialize(ids), F.xxhash64(column), then_by=F.col(column)).rows
-    return numbered.select(column, F.col("position").cast("int").alias("id"))
+def _number_ids(pairs: DataFrame, column: str, ratings_per_id: int) -> DataFrame:
+    """Per value of ``column``: how many ``stand_ins`` it has, numbered on from ``first_id``."""
+    stand_ins = F.ceil(F.count("*") / ratings_per_id).cast("int").alias("stand_ins")
+    ids = materialize(pairs.groupBy(column).agg(stand_ins))
+    numbered = number_rows(ids, F.xxhash64(column), then_by=F.col(column), width=F.col("stand_ins"))
+    first_id = F.col("position").cast("int").alias("first_id")
+    return materialize(numbered.rows.select(column, first_id, "stand_ins"))
+
+
+def _mean_vectors(factors: DataFrame, ids: DataFrame) -> DataFrame:
+    key, first = ids.columns[0], F.col("first_id")
+    last = first + F.col("stand_ins") - 1
+    stand_ins = ids.select(key, F.explode(F.sequence(first, last)).alias("id"))
+    mean = F.array(*(F.avg(F.col("features")[at]) for at in range(RANK))).cast("array<float>")
+    return factors.join(stand_ins, "id").groupBy(key).agg(mean.alias("features"))
 
 
 def _factorize(ratings: DataFrame, count: int) -> ALSModel:
     """ALS on user, item and rating. It cuts its lineage in the session's checkpoint folder."""
+    shared_folder(ratings.sparkSession)
     als = ALS(rank=RANK, maxIter=ITERATIONS, regParam=PENALTY, nonnegative=True, seed=SEED)
-    als.setNumBlocks(training_tasks(ratings, count))
+    als.setNumBlocks(training_tasks(ratings.sparkSession, count))
     return als.fit(ratings.toDF("user", "item", "rating"))

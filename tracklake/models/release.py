@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.models.classifier import GenreClassifier
 from tracklake.models.clusterer import Clusterer
-from tracklake.models.recommender import Recommender
+from tracklake.models.recommender import ITEM_RATINGS_SCHEMA, Recommender
 from tracklake.operators.catalogue import CATALOGUE_SCHEMA
 from tracklake.session import run_together
 from tracklake.sources import storage
@@ -22,10 +22,16 @@ RECOMMENDER, CLASSIFIER, CLUSTERER = MODELS = ("recommender", "classifier", "clu
 CATALOGUE, MEANS = "catalogue", "means"
 ALL_PARTS = (*MODELS, CATALOGUE, MEANS)
 
+# Stored along with the recommender: its ratings have random noise and cannot be derived again.
+RATINGS = "ratings"
+
 
 @dataclass(frozen=True)
 class Release:
-    """The parts of a release that were asked for; the others are None."""
+    """The parts of a release that were asked for; the others are None.
+
+    ``track_lists`` is not stored: a service adds it, with the answers for all user buckets.
+    """
 
     version: int
     recommender: Recommender | None = None
@@ -33,6 +39,8 @@ class Release:
     clusterer: Clusterer | None = None
     catalogue: DataFrame | None = None
     means: dict[str, float] | None = None
+    ratings: DataFrame | None = None
+    track_lists: DataFrame | None = None
 
 
 def load_release(spark: SparkSession, folder: str, parts: Collection[str] = ALL_PARTS) -> Release:
@@ -52,11 +60,6 @@ def save_model(
     return current_version(spark, folder, "the saved model")[1]
 
 
-def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
-    """The catalogue stored at ``path``."""
-    return spark.read.schema(CATALOGUE_SCHEMA).parquet(path)
-
-
 def write_means(spark: SparkSession, path: str, means: dict[str, float]) -> None:
     """Store the values that training filled gaps with, for filling later data alike."""
     storage.write_json(spark, f"{path}/means.json", means)
@@ -67,10 +70,15 @@ def read_means(spark: SparkSession, path: str) -> dict[str, float]:
     return storage.read_json(spark, f"{path}/means.json")
 
 
+def _read_table(schema: str, spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(path)
+
+
 _READERS = {
     RECOMMENDER: Recommender.read,
     CLASSIFIER: GenreClassifier.read,
     CLUSTERER: Clusterer.read,
-    CATALOGUE: read_catalogue,
+    CATALOGUE: partial(_read_table, CATALOGUE_SCHEMA),
     MEANS: read_means,
+    RATINGS: partial(_read_table, ITEM_RATINGS_SCHEMA),
 }

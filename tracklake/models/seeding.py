@@ -1,0 +1,50 @@
+"""Where k-means starts.
+
+A single start can end in a poor optimum, all the more if many rows are copies of one. Several
+starts are therefore compared on a sample of fixed size, and the fit on all rows begins at the best.
+"""
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from tracklake.functions.kernels import to_matrix
+from tracklake.models.training import SEED
+
+_SAMPLE_ROWS = 4_000
+_STARTS = 8
+_STEPS = 12
+
+
+def sample_points(vectors: DataFrame, row_count: int) -> np.ndarray:
+    """A uniform sample of bounded size from a table with one array column."""
+    sample = vectors.sample(min(1.0, _SAMPLE_ROWS / row_count), SEED).limit(2 * _SAMPLE_ROWS)
+    return to_matrix(sample.toArrow().column(0))
+
+
+def starting_centres(points: np.ndarray, k: int) -> list[list[float]]:
+    """The best of several k-means++ starts; fewer than ``k`` if the distinct points are."""
+    random = np.random.default_rng(SEED)
+    starts = (_settle(points, _draw(points, k, random)) for _ in range(_STARTS))
+    return min(starts, key=lambda centres: _distances(points, centres).min(axis=0).sum()).tolist()
+
+
+def _draw(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Each next centre is a point, drawn by its squared distance from those before."""
+    centres = random.choice(points, 1)
+    while len(centres) < k and (gaps := _distances(points, centres).min(axis=0)).any():
+        centres = np.vstack([centres, random.choice(points, p=gaps / gaps.sum())])
+    return centres
+
+
+def _settle(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    for _ in range(_STEPS):
+        nearest = _distances(points, centres).argmin(axis=0)
+        for cluster in np.unique(nearest):
+            centres[cluster] = points[nearest == cluster].mean(axis=0)
+    return centres
+
+
+def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances, one row per centre."""
+    gaps = points - centres[:, None]
+    return np.einsum("cpf,cpf->cp", gaps, gaps)

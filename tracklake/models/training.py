@@ -1,8 +1,10 @@
 """What fitting any of the models has in common."""
 
-from pyspark.sql import DataFrame
+import math
 
-from tracklake.session import task_count
+from pyspark.sql import DataFrame, SparkSession
+
+from tracklake.operators.frames import is_short_scan
 
 SEED = 42
 
@@ -10,15 +12,23 @@ _FEWEST_ROWS_PER_TASK = 16_000
 _MOST_ROWS_PER_TASK = 2_000_000
 
 
-def training_tasks(rows: DataFrame, row_count: int) -> int:
-    """How many tasks share a fit. Each adds to what every iteration has to shuffle and merge."""
-    return task_count(rows.sparkSession, row_count, _FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
+def training_tasks(spark: SparkSession, row_count: int) -> int:
+    """How many tasks share a fit: one per core, unless that gives each very few or many rows.
+
+    Every task adds to what each iteration has to shuffle and merge.
+    """
+    worthwhile = min(spark.sparkContext.defaultParallelism, row_count // _FEWEST_ROWS_PER_TASK)
+    return max(1, worthwhile, math.ceil(row_count / _MOST_ROWS_PER_TASK))
 
 
 def lay_out(rows: DataFrame, row_count: int) -> DataFrame:
-    """Spread training rows evenly, copies included, and fix their order in each task.
+    """Share stored training rows between the tasks of a fit, in a fixed order.
 
     Fits sample by position. With the order fixed, a partition that is recomputed after an
-    executor was lost yields the same sample, and a repeated fit the same model.
+    executor was lost yields the same sample, and a repeated fit the same model. A long scan is
+    even and ordered as it is, so only a short one is shuffled and sorted.
     """
-    return rows.repartition(training_tasks(rows, row_count)).sortWithinPartitions(*rows.columns)
+    tasks = training_tasks(rows.sparkSession, row_count)
+    if is_short_scan(rows):
+        return rows.repartition(tasks).sortWithinPartitions(*rows.columns)
+    return rows.coalesce(tasks)

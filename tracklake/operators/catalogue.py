@@ -10,7 +10,6 @@ from tracklake.operators.cleaning import training_rows
 from tracklake.operators.features import FeatureScale, fill_features, fit_scale
 from tracklake.operators.frames import join_hot_keys
 from tracklake.schema import DETAIL_COLUMNS, IMPUTED_FEATURES, as_schema
-from tracklake.sources.workspace import materialize
 
 CATALOGUE_TYPES = {
     "artist_name": "string",
@@ -37,13 +36,10 @@ def build_catalogue(kept: DataFrame, fills: Mapping[str, float]) -> DataFrame:
     return keyed.select(*CATALOGUE_TYPES)
 
 
-def with_details(ranked: DataFrame, catalogue: DataFrame, key: str) -> DataFrame:
-    """One row per recommendation and distinct catalogue entry with its ``key``.
+def find_listings(ranked: DataFrame, catalogue: DataFrame, key: str) -> DataFrame:
+    """The distinct details that the catalogue has for each ``key`` among the recommendations.
 
-    Ranks and scores stay. A track listed in two ways gives two rows, an unlisted one none.
-    The catalogue is cut down to the recommended keys and rid of repeats before the two meet.
+    A track listed in two ways gives two rows, an unlisted one none.
     """
-    ranked = materialize(ranked)
     entries = catalogue.select(*dict.fromkeys((key, *DETAIL_COLUMNS)))
-    wanted = join_hot_keys(entries, ranked.select(key).distinct(), key, "left_semi")
-    return ranked.join(wanted.distinct(), key)
+    return join_hot_keys(entries, ranked.select(key).distinct(), key, "left_semi").distinct()

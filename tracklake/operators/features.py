@@ -1,5 +1,6 @@
 """Statistics of audio features, and filling and scaling by them. Null and NaN count as missing."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -86,14 +87,14 @@ def fill_features(rows: DataFrame, fills: Mapping[str, float]) -> DataFrame:
     return rows.withColumns({**filled, "filled_count": sum(gaps[1:], gaps[0])})
 
 
-def scaled_vector(columns: Sequence[str], divisors: Sequence[float]) -> Column:
-    """An array of each column over its divisor, not centred. A zero divisor gives 0."""
+def scaled_values(columns: Sequence[str], divisors: Sequence[float]) -> list[Column]:
+    """Each column without gaps over its divisor, not centred. A zero divisor gives 0."""
     pairs = zip(columns, divisors, strict=True)
-    return F.array(*(F.col(name) / divisor if divisor else F.lit(0.0) for name, divisor in pairs))
+    return [F.expr(f"coalesce(try_divide(`{name}`, {divisor!r}D), 0D)") for name, divisor in pairs]
 
 
 def _all_usable(fills: dict[str, float | None]) -> dict[str, float]:
-    unusable = [name for name, value in fills.items() if value is None]
+    unusable = [name for name, value in fills.items() if value is None or not math.isfinite(value)]
     if unusable:
         raise UnusableInputError(f"No usable value to fill from in: {', '.join(unusable)}")
     return fills

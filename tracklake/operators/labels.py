@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracklake.functions.arrays import constant_array
 from tracklake.operators.positions import number_rows
 from tracklake.sources.workspace import materialize
 
@@ -36,14 +37,10 @@ def decode_labels(rows: DataFrame, dictionary: DataFrame, column: str = "genre")
 
 def index_in(labels: Sequence[str], value: Column) -> Column:
     """The index of ``value`` in a model's own list of labels, or the one after the last."""
-    place = F.nullifzero(F.array_position(_as_array(labels), value))
+    place = F.nullifzero(F.array_position(constant_array(labels, "string"), value))
     return F.coalesce(place - 1, F.lit(len(labels)))
 
 
 def label_at(labels: Sequence[str], index: Column) -> Column:
     """The entry of a model's own list of labels at ``index``, or the unknown label."""
-    return F.coalesce(F.get(_as_array(labels), index), F.lit(UNKNOWN_GENRE))
-
-
-def _as_array(labels: Sequence[str]) -> Column:
-    return F.lit(list(labels)).cast("array<string>")
+    return F.coalesce(F.get(constant_array(labels, "string"), index), F.lit(UNKNOWN_GENRE))

@@ -1,13 +1,14 @@
 """Numbering the rows of a table in order, without bringing them into one task."""
 
 from bisect import bisect_left
+from collections import Counter
 from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklake.functions.arrays import count_below
+from tracklake.functions.arrays import count_below, number_array
 
 _SLICES_PER_PARTITION = 4
 
@@ -26,10 +27,10 @@ def number_rows(
     *,
     then_by: Column | None = None,
     spread_ties_by: Column | None = None,
-    counted: Column | None = None,
+    width: Column | None = None,
     limit: int | None = None,
 ) -> Numbered:
-    """Give each row its ``position``: the number of counted rows before it in ``key`` order.
+    """Give each row its ``position``: the number of rows before it in ``key`` order.
 
     Quantiles cut the key range into slices of similar size. One pass counts the slices; each is
     then sorted on its own and starts at the total of those before it. A row's slice depends on
@@ -41,19 +42,17 @@ def number_rows(
         then_by: orders rows with equal keys.
         spread_ties_by: for ties whose order is free, a value that differs between them. A key
             that many rows share is then spread over as many slices as it fills.
-        counted: which rows take up a position; by default all. The others get the position of
-            the next counted row.
+        width: how many positions a row takes up, if not one. A row that takes up none gets
+            the position of the next one that does.
         limit: keep only positions below it. Slices beyond it are not shuffled.
     """
     cuts = _quantiles(rows, key)
-    slice_no = count_below(cuts, key)
-    if spread_ties_by is not None:
-        slices_with_key = count_below(cuts, key, or_equal=True) - slice_no + 1
-        slice_no += F.pmod(F.hash(spread_ties_by), slices_with_key)
-    weight = F.lit(1) if counted is None else counted.cast("int")
-    sliced = rows.withColumns({"_slice": slice_no, "_weight": weight})
-
-    sizes = dict(sliced.groupBy("_slice").sum("_weight").collect())
+    width = F.lit(1) if width is None else width
+    sliced = rows.withColumns({"_slice": count_below(cuts, key), "_width": width})
+    if spread_ties_by is not None and len(set(cuts)) < len(cuts):
+        sliced = sliced.withColumn("_slice", _spread_slice(cuts, key, spread_ties_by))
+
+    sizes = dict(sliced.groupBy("_slice").sum("_width").collect())
     starts = list(accumulate((sizes.get(index, 0) for index in range(len(cuts) + 1)), initial=0))
     if limit is not None:
         sliced = sliced.where(F.col("_slice") < bisect_left(starts, limit))
@@ -64,8 +63,9 @@ def number_rows(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    position = F.lit(starts)[F.col("_slice")] + F.sum("_weight").over(up_to_here) - F.col("_weight")
-    numbered = sliced.withColumn("position", position).drop("_slice", "_weight")
+    before_in_slice = F.sum("_width").over(up_to_here) - F.col("_width")
+    position = number_array(starts)[F.col("_slice")] + before_in_slice
+    numbered = sliced.withColumn("position", position).drop("_slice", "_width")
     if limit is None:
         return Numbered(numbered, starts[-1])
     return Numbered(numbered.where(F.col("position") < limit), min(starts[-1], limit))
@@ -98,3 +98,11 @@ def _quantiles(rows: DataFrame, key: Column) -> list[float]:
     slices = partitions * _SLICES_PER_PARTITION
     fractions = [index / slices for index in range(1, slices)]
     return rows.agg(F.percentile_approx(key, fractions, 10 * slices)).first()[0] or []
+
+
+def _spread_slice(cuts: list[float], key: Column, spread_by: Column) -> Column:
+    """For a key that is itself one or more of the cuts, any of the slices that they border."""
+    repeats, first = Counter(cuts), F.col("_slice")
+    choices = F.get(number_array([repeats[cut] + 1 for cut in cuts]), first)
+    chosen = first + F.pmod(F.hash(spread_by), choices).cast("int")
+    return F.when(F.get(number_array(cuts), first) == key, chosen).otherwise(first)

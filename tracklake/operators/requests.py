@@ -1,15 +1,13 @@
 """Validating the service's requests, as tables or streams of ``endpoint`` and JSON ``body``."""
 
 from collections.abc import Mapping
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.functions import json_values
 from tracklake.functions.keys import item_key, user_bucket
-from tracklake.functions.numbers import is_finite
+from tracklake.functions.numbers import has_java_notation, is_finite
 from tracklake.operators.frames import with_costly_column
 from tracklake.schema import FEATURES
 
@@ -102,18 +100,20 @@ def _with_document(requests: DataFrame) -> DataFrame:
 
 def _with_feature_values(documents: DataFrame) -> DataFrame:
     """Add the feature columns: null if absent, NaN if given as something that is no number."""
-    given = {name: json_values.member(F.col("_document"), name) for name in FEATURES}
-    unusable = F.lit(float("nan"))
-    numbers = {
-        name: F.when(value.isNotNull(), F.coalesce(json_values.as_number(value), unusable))
-        for name, value in zip(FEATURES, map(F.col, FEATURES), strict=True)
+    readings = {
+        column: json_values.members(F.col("_document"), FEATURES, kind)
+        for column, kind in (("_given", "variant"), ("_numbers", "double"), ("_texts", "string"))
     }
-    return documents.withColumns(given).withColumns(numbers)
+    value = "CASE WHEN _given.{0} IS NOT NULL THEN coalesce(_numbers.{0}, double('NaN')) END"
+    values = {name: F.expr(value.format(name)) for name in FEATURES}
+    return documents.withColumns(readings).withColumns(values)
 
 
 def _feature_status() -> Column:
-    usable = (F.col(name).isNull() | is_finite(F.col(name)) for name in FEATURES)
-    return F.when(reduce(and_, usable, F.col("_document").isNotNull()), OK).otherwise(FAILED)
+    values = [F.lit(0.0), *map(F.col, FEATURES)]
+    all_finite = is_finite(F.least(*values)) & is_finite(F.greatest(*values))
+    all_decimal = ~has_java_notation(F.concat_ws(" ", "_texts.*"))
+    return F.when(F.col("_document").isNotNull() & all_finite & all_decimal, OK).otherwise(FAILED)
 
 
 def _liked_songs() -> Column:

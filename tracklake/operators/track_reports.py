@@ -1,5 +1,8 @@
 """What the training rows look like: by batch file, by genre and by cluster."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +18,16 @@ _SKETCH_BITS = 14  # Standard error of 0.8%, in at most 16 KiB.
 _CLUSTER_SOUND = ("energy", "danceability", "acousticness", "instrumentalness")
 
 
+def count_per_file(rows: DataFrame) -> DataFrame:
+    """Per ``file_name``: its rows, its distinct tracks, and the rows that lack a feature."""
+    is_incomplete = reduce(or_, (nan_to_null(F.col(name)).isNull() for name in FEATURES))
+    return rows.groupBy("file_name").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("track_id").alias("track_count"),
+        F.count_if(is_incomplete).alias("incomplete_count"),
+    )
+
+
 def measure_drift(rows: DataFrame, by: str = "file_name") -> DataFrame:
     """Per group and feature, how far its mean is from the overall one, in standard deviations.
 

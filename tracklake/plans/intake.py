@@ -6,16 +6,17 @@ from pyspark.sql import functions as F
 from tracklake.jobs.publish import publish_exports
 from tracklake.operators import audits, messages
 from tracklake.operators.cleaning import training_rows
+from tracklake.operators.frames import on_all_cores
 from tracklake.operators.records import records_of_files
 from tracklake.operators.track_reports import measure_drift
-from tracklake.plans.inputs import halves, three_batches, unpacked
+from tracklake.plans.inputs import three_batches, unpacked
 from tracklake.schema import MESSAGE_PLACE, TRACK_COLUMNS
 from tracklake.sources.commits import replace_table
 from tracklake.sources.csv_folders import read_batch_files, tracks_of_records
 from tracklake.sources.tables import read_table, table_path
 from tracklake.sources.topics import FolderTopic, Topic, open_topic
 from tracklake.sources.workspace import scratch_folder
-from tracklake.streaming.intake import ingest, read_journal, summarize_batches
+from tracklake.streaming.intake import ingest, read_journal, read_stored_records, summarize_batches
 
 SMALL_BATCH_SIZE = 1_000
 
@@ -37,16 +38,7 @@ def ingest_topic_to_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the whole topic into CSV batches; each stored record's place and its fields."""
     folder = scratch_folder(spark, "intake")
     ingest(spark, _logged_topic(data_dir), folder, max_batches=None)
-    return _stored_records(spark, folder, *TRACK_COLUMNS)
-
-
-def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume the topic in two runs, the later half arriving in between; each record's place."""
-    topic, folder = FolderTopic(scratch_folder(spark, "topic")), scratch_folder(spark, "intake")
-    for arrived in halves(read_table(spark, data_dir, "track_messages"), F.col("message_id")):
-        arrived.write.mode("append").parquet(topic.path)
-        ingest(spark, topic, folder, SMALL_BATCH_SIZE, max_batches=None)
-    return _stored_records(spark, folder, "track_id")
+    return read_stored_records(spark, folder)
 
 
 def ingest_capped_intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +76,7 @@ def ingest_from_live_broker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_track_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted message as a typed track, with its place in the topic."""
-    decoded = messages.decode_tracks(read_table(spark, data_dir, "track_messages"))
+    decoded = messages.decode_tracks(on_all_cores(read_table(spark, data_dir, "track_messages")))
     return decoded.select(*MESSAGE_PLACE, *TRACK_COLUMNS)
 
 
@@ -98,7 +90,7 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_round_trip_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the typed track table as CSV messages, and decode those again."""
     topic = FolderTopic(scratch_folder(spark, "topic"))
-    topic.send(messages.encode_tracks(read_table(spark, data_dir, "tracks")))
+    topic.send(messages.encode_tracks(on_all_cores(read_table(spark, data_dir, "tracks"))))
     return messages.decode_tracks(topic.read(spark)).select(*TRACK_COLUMNS)
 
 
@@ -122,7 +114,7 @@ def batch_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch file and feature, how far the file's mean is from that of all files."""
     files = read_table(spark, data_dir, "batch_files")
     records = records_of_files(files.where(audits.is_batch_file(F.col("file_name"))))
-    return measure_drift(training_rows(tracks_of_records(records)))
+    return measure_drift(training_rows(tracks_of_records(on_all_cores(records))))
 
 
 def intake_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,10 +139,3 @@ def _live_topic(spark: SparkSession) -> Topic | None:
 
 def _logged_topic(data_dir: str) -> FolderTopic:
     return FolderTopic(table_path(data_dir, "track_messages"))
-
-
-def _stored_records(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
-    accepted = read_journal(spark, folder).where(messages.is_accepted())
-    record = messages.payload_text()
-    stored = messages.with_track_fields(accepted, record, messages.as_text(*fields))
-    return stored.select("message_id", "batch_no", "row_no", *fields)

@@ -31,13 +31,6 @@ SELECT message_id, place // 386588 + 1 AS batch_no, place % 386588 + 1 AS row_no
 FROM accepted
 """
 
-SMALL_BATCH_PLACES = f"""
-WITH {MESSAGES}
-SELECT message_id, place // 1000 + 1 AS batch_no, place % 1000 + 1 AS row_no,
-    nullif(fields[4], '') AS track_id
-FROM accepted
-"""
-
 CAPPED_BATCHES = f"""
 WITH {MESSAGES}, batches AS (
     SELECT place // 1000 + 1 AS batch_no, count(*) AS row_count,

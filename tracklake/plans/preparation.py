@@ -42,10 +42,11 @@ def impute_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training row's filled features as a vector, plain and at unit standard deviation."""
     filled, scale = prepare_tracks(read_table(spark, data_dir, "tracks"))
+    scaled = features.scaled_values(IMPUTED_FEATURES, scale.deviations)
     return filled.select(
         "id",
         F.array(*IMPUTED_FEATURES).alias("features"),
-        features.scaled_vector(IMPUTED_FEATURES, scale.deviations).alias("scaled_features"),
+        F.array(*scaled).alias("scaled_features"),
     )
 
 

@@ -6,7 +6,7 @@ from tracklake.jobs.answers import answer_listeners
 from tracklake.models.recommender import PENALTY, RANK, Recommender
 from tracklake.operators import recommendations
 from tracklake.operators import requests as api
-from tracklake.operators.catalogue import with_details
+from tracklake.operators.catalogue import find_listings
 from tracklake.operators.fold_in import fold_in
 from tracklake.operators.interactions import latest_ratings, unknown_listeners
 from tracklake.operators.top_k import approximate_top_k, top_k
@@ -52,10 +52,10 @@ def recommend_from_liked_vector(spark: SparkSession, data_dir: str) -> DataFrame
 def recommendation_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's top ten with catalogue details, also stored as one JSON response each."""
     users, items = stored_factors(spark, data_dir)
-    ranked = top_k(users, items)
-    detailed = materialize(with_details(ranked, kept_tracks(spark, data_dir), "track_id"))
-    replace_table(answer_listeners(users, detailed), scratch_folder(spark, "responses"))
-    return detailed.select("user_id", "rank", "score", *DETAIL_COLUMNS)
+    ranked = materialize(top_k(users, items))
+    listings = materialize(find_listings(ranked, kept_tracks(spark, data_dir), "track_id"))
+    replace_table(answer_listeners(users, ranked, listings), scratch_folder(spark, "responses"))
+    return ranked.join(listings, "track_id").select("user_id", "rank", "score", *DETAIL_COLUMNS)
 
 
 def cold_start_listeners(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,8 @@ GROUP BY ALL
 LISTENER_EVALUATION = f"""
 WITH {LATEST_RATINGS}, {_TOP}
 SELECT user_id, count(i.features) AS scored_count, count(*) - count(i.features) AS cold_count,
-    sqrt(avg(pow(list_dot_product(u.features::DOUBLE[], i.features::DOUBLE[]) - rating, 2))) AS rmse,
+    sqrt(avg(pow(list_dot_product(u.features::DOUBLE[], i.features::DOUBLE[]) - rating, 2)))
+        AS rmse,
     count(*) FILTER (rating >= 4) AS liked_count, count(rank) FILTER (rating >= 4) AS hit_count
 FROM pairs JOIN user_factors u USING (user_id) LEFT JOIN item_factors i USING (track_id)
     LEFT JOIN top USING (user_id, track_id)

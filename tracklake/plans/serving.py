@@ -1,20 +1,15 @@
 """Answering the request log with trained models, from one endpoint up to the whole chain."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tracklake.jobs import answers
 from tracklake.jobs.chain import run_chain, service_folder
 from tracklake.models.release import CATALOGUE, CLASSIFIER, CLUSTERER, RECOMMENDER
 from tracklake.operators import requests as api
-from tracklake.operators.audits import is_batch_file
-from tracklake.plans.inputs import halves, requests_to, trained_models, trained_release, unpacked
-from tracklake.sources import storage
+from tracklake.plans.inputs import requests_to, trained_models, trained_release, unpacked
 from tracklake.sources.commits import replace_table
-from tracklake.sources.csv_folders import unpack_files
-from tracklake.sources.tables import read_table, stream_requests, stream_table
+from tracklake.sources.tables import stream_table
 from tracklake.sources.workspace import scratch_folder
-from tracklake.streaming.batch_files import retrain_on_new_batches
 from tracklake.streaming.runner import await_end
 from tracklake.streaming.service import read_responses, start_service
 
@@ -54,39 +49,6 @@ def run_exports_to_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_responses(spark, service_folder(folder)).drop("response", "model_version")
 
 
-def retrain_and_swap_while_serving(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve all requests across a change of release; each response with its ``model_version``.
-
-    The service starts on a release trained on the larger batch files. While it works on the
-    earlier half of the requests, the remaining files land and a second release is trained, which
-    the same running service then uses for the later half.
-    """
-    folder = scratch_folder(spark, "swap")
-    batches, models, inbox = (f"{folder}/{name}" for name in ("batches", "models", "inbox"))
-    files = read_table(spark, data_dir, "batch_files").where(is_batch_file(F.col("file_name")))
-    first_files, later_files = halves(files, -F.length("content"))
-    requests = read_table(spark, data_dir, "api_requests")
-    first_requests, later_requests = halves(requests, F.col("request_id"))
-
-    def land(new_files: DataFrame) -> None:
-        retrain_on_new_batches(spark, unpack_files(new_files, batches), models, f"{folder}/trainer")
-
-    land(first_files)
-    arriving = stream_requests(spark, storage.make_folder(spark, inbox))
-    service = start_service(
-        arriving, models, service_folder(folder), keep_running=True, follow_releases=True
-    )
-    try:
-        first_requests.write.mode("append").parquet(inbox)
-        land(later_files)
-        later_requests.write.mode("append").parquet(inbox)
-        service.processAllAvailable()
-    finally:
-        service.stop()
-    responses = read_responses(spark, service_folder(folder))
-    return responses.select("request_id", "endpoint", "status", "model_version", "response")
-
-
 def _store(answered: DataFrame) -> DataFrame:
     """Write the responses; the stored answers in their typed form."""
     stored = replace_table(answered, scratch_folder(answered.sparkSession, "responses"))

@@ -162,8 +162,8 @@ REQUESTS = f"""requests AS (
     SELECT *, CASE WHEN first_liked IS NOT NULL THEN {item_key("first_liked")} % 100000 END
             AS user_id,
         CASE WHEN document IS NULL THEN 500 WHEN first_liked IS NOT NULL THEN 200
-            WHEN liked IS NULL OR liked::VARCHAR IN ('null', 'false', '0', '0.0', '""', '[]', '{{}}')
-            THEN 400 ELSE 500 END AS status
+            WHEN liked::VARCHAR IN ('null', 'false', '0', '0.0', '""', '[]', '{{}}')
+                OR liked IS NULL THEN 400 ELSE 500 END AS status
     FROM (
         SELECT *, document -> '$.liked_songs' AS liked,
             CASE WHEN json_type(document, '$.liked_songs[0]') = 'VARCHAR'

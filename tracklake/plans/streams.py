@@ -1,17 +1,12 @@
-"""The streaming jobs, run on the logged messages, requests and batch files until drained."""
+"""The streaming jobs, run on the logged messages and requests until drained."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tracklake.functions.numbers import nan_to_null
 from tracklake.operators.messages import as_text, payload_text, with_track_fields
-from tracklake.plans.inputs import halves, trained_models
-from tracklake.schema import FEATURES
-from tracklake.sources.csv_folders import unpack_files
+from tracklake.plans.inputs import trained_models
 from tracklake.sources.tables import read_table, stream_table
 from tracklake.sources.workspace import scratch_folder
 from tracklake.streaming import monitors
-from tracklake.streaming.batch_files import load_new_batches
 from tracklake.streaming.copies import store_first_sendings
 from tracklake.streaming.scoring import SCORING_PARTS, score_new_tracks
 from tracklake.streaming.upsert import CurrentTracks
@@ -54,19 +49,5 @@ def upsert_tracks_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def stream_new_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the batch files as they land over two runs; what the training table holds of each."""
-    landing, folder = scratch_folder(spark, "batch_files"), scratch_folder(spark, "training_table")
-    for files in halves(read_table(spark, data_dir, "batch_files"), F.hash("file_name")):
-        stored = load_new_batches(spark, unpack_files(files, landing), folder)
-
-    is_incomplete = F.exists(F.array(*FEATURES), lambda value: nan_to_null(value).isNull())
-    return stored.groupBy("file_name").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("track_id").alias("track_count"),
-        F.count_if(is_incomplete).alias("incomplete_count"),
-    )
-
-
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "track_messages")

@@ -1,6 +1,6 @@
 """The final results of the streaming plans, stated in DuckDB's SQL over the whole input."""
 
-from tracklake.plans.shared_sql import BATCH_TRACKS, MESSAGES, REQUESTS, each, number, typed_fields
+from tracklake.plans.shared_sql import MESSAGES, REQUESTS, each, number, typed_fields
 
 OUTCOME_COUNTS = f"""
 WITH {MESSAGES}
@@ -11,7 +11,8 @@ FROM messages GROUP BY ALL
 
 FEATURE_STATISTICS = f"""
 WITH {MESSAGES}, cells AS (
-    SELECT unnest([{each("'{f}'")}]) AS feature, unnest([{each("if(isnan({f}), NULL, {f})")}]) AS value
+    SELECT unnest([{each("'{f}'")}]) AS feature,
+        unnest([{each("if(isnan({f}), NULL, {f})")}]) AS value
     FROM (SELECT {typed_fields()} FROM accepted) WHERE {number("popularity")} IS NOT NULL
 )
 SELECT feature, count(value) AS valid_count, count(*) - count(value) AS missing_count,
@@ -49,10 +50,3 @@ FROM versions WHERE track_id IS NOT NULL AND {number("popularity")} IS NOT NULL
 WINDOW track AS (PARTITION BY track_id)
 QUALIFY row_number() OVER (track ORDER BY sent_at DESC NULLS LAST, message_id DESC, id DESC) = 1
 """
-
-LOADED_BATCH_FILES = f"""
-WITH {BATCH_TRACKS}
-SELECT file_name, count(*) AS row_count, count(DISTINCT track_id) AS track_count,
-    count(*) FILTER ({each("if(isnan({f}), NULL, {f}) IS NULL", " OR ")}) AS incomplete_count
-FROM batch_tracks WHERE {number("popularity")} IS NOT NULL GROUP BY ALL
-"""

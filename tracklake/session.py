@@ -1,18 +1,20 @@
 """Creating a Spark session and sharing one between pieces of work."""
 
-import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM does not compile longer methods; Spark then generates several short ones instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Lets Spark drop a checkpoint that it made once nothing refers to it, as a service needs.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column expression triples the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -25,22 +27,6 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
-def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int) -> int:
-    """How many tasks should share ``rows``: one per core, within the given rows per task."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, rows // fewest_rows)
-    return max(1, worthwhile, math.ceil(rows / most_rows))
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached inside the block. Blocks lost with an executor are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent steps side by side, so that one's jobs fill the gaps between another's.
 

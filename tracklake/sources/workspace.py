@@ -16,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise MissingInputError("Set spark.checkpoint.dir to a folder that executors share")
         folder = tempfile.mkdtemp(prefix="tracklake-")
     if not context.getCheckpointDir():

@@ -6,6 +6,7 @@ failure without losing, doubling or renumbering a record. Skipped messages stay
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.errors import StreamingQueryException
@@ -15,14 +16,20 @@ from pyspark.sql import functions as F
 from tracklake.errors import TracklakeError, UnusableInputError
 from tracklake.functions.csv_text import tidy_record
 from tracklake.operators.frames import write_observed
-from tracklake.operators.messages import check_messages, is_accepted, payload_text
+from tracklake.operators.messages import (
+    as_text,
+    check_messages,
+    is_accepted,
+    payload_text,
+    with_track_fields,
+)
 from tracklake.operators.positions import number_rows, with_batch_numbers
 from tracklake.schema import TRACK_COLUMNS, as_schema
 from tracklake.sources import storage
 from tracklake.sources.commits import Commits
 from tracklake.sources.csv_folders import write_files
-from tracklake.sources.topics import Topic
-from tracklake.streaming.runner import await_end, start_stream
+from tracklake.sources.topics import BrokerTopic, Topic
+from tracklake.streaming.runner import await_end, read_once, start_stream
 
 log = logging.getLogger(__name__)
 
@@ -87,7 +94,9 @@ def ingest(
     try:
         if intake.room != 0:
             is_live = topic.idle_seconds is not None
-            query = start_stream(topic.stream(spark), folder, intake.take, keep_running=is_live)
+            # Numbering reads a delivery three times: cheap for files, but not for a broker.
+            take = read_once(intake.take) if isinstance(topic, BrokerTopic) else intake.take
+            query = start_stream(topic.stream(spark), folder, take, keep_running=is_live)
             await_end(query, topic.idle_seconds)
     except StreamingQueryException:
         if not intake.stopped_at_limit:
@@ -109,6 +118,15 @@ def read_journal(spark: SparkSession, folder: str) -> DataFrame:
     return _journal(spark, folder).read(_JOURNAL_SCHEMA).drop("entry")
 
 
+def read_stored_records(
+    spark: SparkSession, folder: str, fields: Sequence[str] = TRACK_COLUMNS
+) -> DataFrame:
+    """Each record in the batches: its ``message_id``, its place, and its ``fields`` as text."""
+    accepted = read_journal(spark, folder).where(is_accepted())
+    records = with_track_fields(accepted, payload_text(), as_text(*fields))
+    return records.select("message_id", "batch_no", "row_no", *fields)
+
+
 def summarize_batches(journal: DataFrame) -> DataFrame:
     """Per batch: its records, their first and last message, and the messages skipped on the way."""
     record_id = F.when(is_accepted(), F.col("message_id"))
@@ -181,9 +199,8 @@ class _Intake:
 
     def _add_entry(self, messages: DataFrame, delivery: int) -> None:
         before, message_id = self.progress, F.col("message_id")
-        numbered = number_rows(
-            check_messages(messages), message_id, counted=is_accepted(), limit=self.room
-        )
+        checked, room_taken = check_messages(messages), is_accepted().cast("int")
+        numbered = number_rows(checked, message_id, width=room_taken, limit=self.room)
         placed = numbered.rows.withColumn("position", F.col("position") + before.accepted)
         with self.journal.add(self.entry + 1) as path:
             seen = write_observed(

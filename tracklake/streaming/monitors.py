@@ -6,6 +6,7 @@ Each function works off its stream's new input, and returns the figures for all
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracklake.functions.times import start_of_hour
 from tracklake.operators.audits import count_outcomes
 from tracklake.operators.cleaning import training_rows
 from tracklake.operators.features import profile_features
@@ -39,11 +40,10 @@ def monitor_features(messages: DataFrame, folder: str) -> DataFrame:
 
 def monitor_requests(requests: DataFrame, folder: str) -> DataFrame:
     """Distinct requests per hour, endpoint and status. No request is too late to count."""
-    epoch = F.lit("0001-01-01").cast("timestamp_ntz")
-    hour = F.timestamp_add("HOUR", F.timestamp_diff("HOUR", epoch, "received_at"), epoch)
     keys = ["hour_start", "endpoint", "status"]
-    judged = with_status(requests).withColumn("hour_start", hour).select("request_id", *keys)
-    counts = drop_copies(judged, "request_id").groupBy(*keys).agg(F.count("*").alias("request_count"))
+    judged = with_status(requests).withColumn("hour_start", start_of_hour(F.col("received_at")))
+    distinct = drop_copies(judged.select("request_id", *keys), "request_id")
+    counts = distinct.groupBy(*keys).agg(F.count("*").alias("request_count"))
     return _keep_current(counts, keys, folder, large_state=True)
 
 

@@ -23,6 +23,9 @@ _LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Left alone, Spark looks up the files of a delivery with one task for each.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def start_stream(
     stream: DataFrame,
@@ -43,7 +46,9 @@ def start_stream(
     )
     if not keep_running:
         writer = writer.trigger(availableNow=True)
-    with _defaults(stream.sparkSession, _LARGE_STATE if large_state else {}):
+    spark = stream.sparkSession
+    settings = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+    with _defaults(spark, settings | _LARGE_STATE if large_state else settings):
         return writer.start()
 
 
@@ -86,6 +91,18 @@ def store_once(
     return store
 
 
+def read_once(handle: DeliveryHandler) -> DeliveryHandler:
+    """``handle`` with each delivery cached. Blocks lost with an executor are fetched again."""
+
+    def handle_cached(rows: DataFrame, delivery: int) -> None:
+        try:
+            handle(rows.persist(), delivery)
+        finally:
+            rows.unpersist()
+
+    return handle_cached
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply those ``settings`` that the session leaves open. A stream copies them as it starts."""

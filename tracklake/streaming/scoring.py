@@ -6,10 +6,20 @@ from tracklake.jobs.score import label_tracks
 from tracklake.models.release import CLASSIFIER, CLUSTERER, MEANS, load_release
 from tracklake.operators.cleaning import training_rows
 from tracklake.operators.features import fill_features
+from tracklake.operators.frames import on_all_cores
 from tracklake.operators.messages import decode_tracks
+from tracklake.schema import as_schema
 from tracklake.streaming.runner import await_end, deliveries, start_stream, store_once
 
 SCORING_PARTS = (CLASSIFIER, CLUSTERER, MEANS)
+SCORED_TYPES = {
+    "message_id": "bigint",
+    "track_id": "string",
+    "genre": "string",
+    "filled_count": "int",
+    "predicted_genre": "string",
+    "cluster_id": "int",
+}
 
 
 def score_new_tracks(messages: DataFrame, model_folder: str, folder: str) -> DataFrame:
@@ -19,10 +29,11 @@ def score_new_tracks(messages: DataFrame, model_folder: str, folder: str) -> Dat
     """
     spark = messages.sparkSession
     release = load_release(spark, model_folder, SCORING_PARTS)
-    filled = fill_features(training_rows(decode_tracks(messages)), release.means)
-    scored = label_tracks(filled, release).select(
-        "message_id", "track_id", "genre", "filled_count", "predicted_genre", "cluster_id"
-    )
+
+    def score(delivery: DataFrame) -> DataFrame:
+        tracks = training_rows(decode_tracks(on_all_cores(delivery)))
+        return label_tracks(fill_features(tracks, release.means), release).select(*SCORED_TYPES)
+
     table = deliveries(spark, folder)
-    await_end(start_stream(scored, folder, store_once(table)))
-    return table.read(scored.schema.toDDL())
+    await_end(start_stream(messages, folder, store_once(table, score)))
+    return table.read(as_schema(SCORED_TYPES))

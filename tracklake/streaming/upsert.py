@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tracklake.errors import MissingInputError
 from tracklake.functions.numbers import is_number
-from tracklake.operators.frames import latest_per_key
+from tracklake.operators.frames import latest_per_key, on_all_cores
 from tracklake.operators.messages import decode_tracks
 from tracklake.schema import TRACK_COLUMNS, TRACK_SCHEMA
 from tracklake.sources import storage
@@ -95,5 +95,5 @@ def _usable(tracks: DataFrame) -> DataFrame:
 
 
 def _newest_records(messages: DataFrame) -> DataFrame:
-    records = _usable(decode_tracks(messages)).select(*TRACK_COLUMNS, *_NEWEST_LAST)
-    return latest_per_key(records, ["track_id"], _NEWEST_LAST)
+    records = _usable(decode_tracks(on_all_cores(messages)))
+    return latest_per_key(records.select(*TRACK_COLUMNS, *_NEWEST_LAST), ["track_id"], _NEWEST_LAST)
