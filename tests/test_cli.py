@@ -2,10 +2,12 @@
 
 import json
 
-from tests.helpers import HEADER, csv_line, track
+from tests.helpers import HEADER, append, csv_line, messages_table, payload, track, tracks_table
 from tracklake.cli import main
 from tracklake.sources.commits import read_current_table
+from tracklake.sources.tables import table_path
 from tracklake.streaming.service import read_responses
+from tracklake.streaming.upsert import CurrentTracks
 
 
 def run(*arguments):
@@ -40,6 +42,29 @@ def test_the_jobs_one_after_the_other(spark, tmp_path, capsys):
     assert (tracks.item_count, genre.predicted_genre, genre.model_version) == (10, "genre 1", 2)
 
 
+def test_the_jobs_that_follow_the_topic(spark, model_folder, tiny_dir, tmp_path, capsys):
+    topic, listed = tmp_path / "topic", tmp_path / "listed"
+    append(messages_table(spark, [payload(1), payload(1), b"cut,off"], seconds=[5, 5, 6]), topic)
+    append(tracks_table(spark, [track(1), track(2)]), listed)
+
+    def stored(job):
+        return spark.read.parquet(str(tmp_path / job / "rows")).count()
+
+    assert run("label", model_folder, topic, tmp_path / "labelled") == 0
+    assert run("drop-resends", topic, tmp_path / "sendings") == 0
+    assert (stored("labelled"), stored("sendings")) == (2, 1)
+
+    assert run("upsert", topic, tmp_path / "current") == 1
+    assert run("upsert", topic, tmp_path / "current", "--start-from", listed) == 0
+    current = CurrentTracks(spark, str(tmp_path / "current")).read().select("id", "origin")
+    assert sorted(current.collect()) == [(1, "updated"), (2, "kept")]
+
+    assert run("monitor-topic", topic, tmp_path / "figures") == 0
+    assert run("monitor-requests", table_path(tiny_dir, "api_requests"), tmp_path / "hours") == 0
+    shown = capsys.readouterr().out
+    assert all(word in shown for word in ("width", "danceability", "/recommend"))
+
+
 def test_a_plan_by_name(spark, tiny_dir, tmp_path):
     assert run("plan", "feature_profile", tiny_dir, "--output", tmp_path) == 0
     assert read_current_table(spark, str(tmp_path)).count() == 9

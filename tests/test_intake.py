@@ -5,11 +5,13 @@ import time
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import append, csv_records, messages_table, payload
+from tests.helpers import START, append, csv_records, messages_table, payload
 from tracklake.errors import MissingInputError, UnusableInputError
+from tracklake.operators.frames import small_table
 from tracklake.schema import TRACK_COLUMNS
 from tracklake.sources.csv_folders import read_batch_files
-from tracklake.sources.topics import FolderTopic
+from tracklake.sources.tables import stream_files
+from tracklake.sources.topics import BrokerTopic, FolderTopic, from_broker_records
 from tracklake.streaming import intake
 from tracklake.streaming.intake import ingest, read_journal, summarize_batches
 
@@ -30,8 +32,8 @@ class Feed:
         append(shuffled, self.topic.path)
         self.sent += count
 
-    def ingest(self, batch_size=10, max_batches=None):
-        return ingest(self.spark, self.topic, str(self.folder), batch_size, max_batches)
+    def ingest(self, batch_size=10, max_batches=None, **options):
+        return ingest(self.spark, self.topic, str(self.folder), batch_size, max_batches, **options)
 
     def files(self):
         return sorted((self.folder / "batches").glob("[!.]*"))
@@ -80,6 +82,15 @@ def test_a_restart_fills_the_short_batch_and_touches_nothing_else(feed):
     assert [path.stat().st_mtime_ns for path in feed.files()] == before
 
 
+def test_a_short_batch_can_wait_until_it_is_full(feed):
+    for count, filed in ((15, 10), (3, 10), (8, 20)):
+        feed.send(count)
+        feed.ingest(full_batches_only=True)
+        assert feed.batches() == chunks(range(filed))
+    feed.ingest()
+    assert feed.batches() == chunks(range(26))
+
+
 def test_the_limit_ends_the_run_and_loses_no_message(feed):
     feed.send(25)
     feed.send(12)
@@ -143,6 +154,18 @@ def test_a_live_topic_is_followed_until_it_falls_idle(feed):
     assert feed.batches() == [[0, 1, 2]]
 
 
+def test_a_broker_topic_is_consumed_in_the_order_of_its_partitions(spark, feed, monkeypatch):
+    """Files with the columns of Spark's Kafka source take the place of the connection."""
+    schema = "partition int, offset bigint, timestamp timestamp, value binary"
+    rows = [(number % 3, number // 3, START, payload(number)) for number in reversed(range(14))]
+    append(small_table(spark, rows, schema), feed.topic.path)
+    records = stream_files(spark, feed.topic.path, schema)
+    monkeypatch.setattr(BrokerTopic, "stream", lambda *_: from_broker_records(records))
+    feed.topic = BrokerTopic("made-up-host:9092", idle_seconds=1)
+    feed.ingest()
+    assert feed.batches() == chunks(range(14))
+
+
 def test_runs_that_would_mix_up_batches_are_refused(spark, feed, tmp_path):
     with pytest.raises(MissingInputError, match="topic"):
         feed.ingest()

@@ -86,6 +86,19 @@ def test_unknown_endpoints_are_not_found(spark):
     assert [row.status for row in api.with_status(table).collect()] == [404, 404]
 
 
+def test_a_failure_is_explained_by_its_first_cause(spark):
+    reasons = {
+        ("/Recommend", "{"): "unknown_endpoint",
+        (api.RECOMMEND, "[]"): "no_json_object",
+        (api.RECOMMEND, '{"liked_songs": []}'): "no_liked_songs",
+        (api.RECOMMEND, '{"liked_songs": [1], "energy": null}'): "bad_liked_songs",
+        (api.CLUSTER_SONG, '{"tempo": null, "energy": "0x1p3"}'): "bad_energy",
+        (api.PREDICT_GENRE, '{"tempo": "-Infinity", "energy": false}'): "bad_tempo",
+    }
+    failed = api.explain_failures(requests_table(spark, [*reasons, (api.CLUSTER_SONG, "{}")]))
+    assert {(row.endpoint, row.body): row.reason for row in failed.collect()} == reasons
+
+
 def test_a_request_counts_once_for_each_track_it_names(spark):
     lists = ['["b", "a", "b"]', '[7, "a", null]', '["c", "7"]', '"a"']
     table = requests_table(spark, [(api.RECOMMEND, f'{{"liked_songs": {v}}}') for v in lists])

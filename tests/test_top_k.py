@@ -12,6 +12,7 @@ from tracklake.operators.top_k import approximate_top_k, top_k
 from tracklake.plans import recommendations
 from tracklake.plans.inputs import stored_factors
 from tracklake.plans.shared_sql import LATEST_RATINGS
+from tracklake.sources.tables import read_table
 
 
 def random_vectors(rng, count, signed=False):
@@ -132,3 +133,12 @@ def test_folded_in_vectors_cannot_be_improved(spark, data_dir):
         assert (row.user_id, row.pair_count) == (user_id, len(ratings))
         assert row.loss == pytest.approx(errors @ errors + penalty * x @ x)
         assert np.minimum(x, slope) == pytest.approx(np.zeros(10), abs=1e-6)
+
+
+def test_new_listeners_get_the_best_tracks_that_they_have_not_rated(spark, data_dir):
+    folded = recommendations.fold_in_new_listeners(spark, data_dir).select("user_id", "features")
+    items = dict(read_table(spark, data_dir, "item_factors").collect())
+    rated = read_table(spark, data_dir, "listener_ratings").select("user_id", "track_id")
+    expected = by_brute_force(dict(folded.collect()), items, 10, set(rated.collect()))
+    found = recommendations.recommend_to_new_listeners(spark, data_dir)
+    assert_same_rows(found.collect(), expected)

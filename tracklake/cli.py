@@ -9,6 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.errors import TracklakeError
+from tracklake.jobs.adopt import adopt_models
 from tracklake.jobs.audit import audit_batch_folder
 from tracklake.jobs.chain import run_chain
 from tracklake.jobs.publish import publish_exports
@@ -16,14 +17,20 @@ from tracklake.jobs.score import score_catalogue
 from tracklake.jobs.train import measure_release, train_on_batches
 from tracklake.models.release import load_release
 from tracklake.plans.index import all_plans
+from tracklake.schema import TRACK_SCHEMA
 from tracklake.session import build_session
+from tracklake.sources import storage
 from tracklake.sources.commits import replace_table
 from tracklake.sources.tables import stream_requests
 from tracklake.sources.topics import open_topic
-from tracklake.streaming.batch_files import retrain_on_new_batches
+from tracklake.streaming import monitors
+from tracklake.streaming.batch_files import load_new_batches, retrain_on_new_batches
+from tracklake.streaming.copies import store_first_sendings
 from tracklake.streaming.intake import BATCH_SIZE, MAX_BATCHES, ingest
 from tracklake.streaming.runner import await_end
+from tracklake.streaming.scoring import score_new_tracks
 from tracklake.streaming.service import start_service
+from tracklake.streaming.upsert import CurrentTracks
 
 Arguments = argparse.Namespace
 
@@ -34,10 +41,16 @@ _ARGUMENTS = {
     "models": {"help": "folder with the releases of models and catalogue"},
     "requests": {"help": "folder that files of request_id, received_at, endpoint, body land in"},
     "folder": {"help": "folder for the job's output and state"},
+    "als": {"help": "saved ALSModel"},
+    "forest": {"help": "saved pipeline of string indexer, vector assembler and random forest"},
+    "kmeans": {"help": "saved pipeline of vector assembler, standard scaler and k-means"},
+    "catalogue": {"help": "Parquet table with the catalogue's columns"},
     "name": {"help": "name of the plan", "choices": sorted(all_plans()), "metavar": "name"},
     "data_dir": {"help": "folder with the Parquet tables"},
     "--batch-size": {"type": int, "default": BATCH_SIZE, "help": "records per batch file"},
     "--max-batches": {"type": int, "default": MAX_BATCHES, "help": "0 for no limit"},
+    "--full-only": {"action": "store_true", "help": "write no batch before it is full"},
+    "--start-from": {"help": "Parquet track table to begin with; needed for the first run"},
     "--idle-seconds": {"type": float, "help": "keep running until no input came for this long"},
     "--request-format": {"choices": ["parquet", "json"], "default": "parquet"},
     "--follow-releases": {"action": "store_true", "help": "switch to newer releases as they come"},
@@ -56,7 +69,8 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     topic = open_topic(args.topic)
     if args.idle_seconds is not None:
         topic = replace(topic, idle_seconds=args.idle_seconds)
-    ingest(spark, topic, args.folder, args.batch_size, args.max_batches or None)
+    limit = args.max_batches or None
+    ingest(spark, topic, args.folder, args.batch_size, limit, full_batches_only=args.full_only)
 
 
 def _audit(spark: SparkSession, args: Arguments) -> None:
@@ -64,6 +78,11 @@ def _audit(spark: SparkSession, args: Arguments) -> None:
     _present(audit_batch_folder(spark, args.batches), args.output)
 
 
+def _load(spark: SparkSession, args: Arguments) -> None:
+    """Append the cleaned rows of new batch files to one Parquet training table."""
+    load_new_batches(spark, args.batches, args.folder)
+
+
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Train and publish the three models and the catalogue on all batch files."""
     parts = train_on_batches(spark, args.batches, args.models)
@@ -75,6 +94,11 @@ def _retrain(spark: SparkSession, args: Arguments) -> None:
     retrain_on_new_batches(spark, args.batches, args.models, args.folder, args.idle_seconds)
 
 
+def _adopt(spark: SparkSession, args: Arguments) -> None:
+    """Publish models that were saved with plain MLlib, and their catalogue, as a release."""
+    adopt_models(spark, args.als, args.forest, args.kmeans, args.catalogue, args.models)
+
+
 def _score(spark: SparkSession, args: Arguments) -> None:
     """Score the whole catalogue with the current release."""
     score_catalogue(spark, args.models, args.folder)
@@ -93,6 +117,38 @@ def _serve(spark: SparkSession, args: Arguments) -> None:
     await_end(service, args.idle_seconds)
 
 
+def _label(spark: SparkSession, args: Arguments) -> None:
+    """Give the new tracks on the topic a genre and a cluster."""
+    score_new_tracks(open_topic(args.topic).stream(spark), args.models, args.folder)
+
+
+def _drop_resends(spark: SparkSession, args: Arguments) -> None:
+    """Store each new sending on the topic once, without its retries and redeliveries."""
+    store_first_sendings(open_topic(args.topic).stream(spark), args.folder)
+
+
+def _upsert(spark: SparkSession, args: Arguments) -> None:
+    """Merge the new records on the topic into a table with one current row per track."""
+    table = CurrentTracks(spark, args.folder)
+    if args.start_from:
+        path = storage.require(spark, args.start_from, "the track table")
+        table.start_from(spark.read.schema(TRACK_SCHEMA).parquet(path))
+    table.follow(open_topic(args.topic).stream(spark))
+
+
+def _monitor_topic(spark: SparkSession, args: Arguments) -> None:
+    """Bring the topic's reject counts and feature statistics up to date, and show them."""
+    messages = open_topic(args.topic).stream(spark)
+    _present(monitors.monitor_outcomes(messages, f"{args.folder}/outcomes"))
+    _present(monitors.monitor_features(messages, f"{args.folder}/features"))
+
+
+def _monitor_requests(spark: SparkSession, args: Arguments) -> None:
+    """Bring the request counts per hour, endpoint and status up to date, and show the latest."""
+    requests = stream_requests(spark, args.requests, args.request_format)
+    _present(monitors.monitor_requests(requests, args.folder).sort("hour_start", ascending=False))
+
+
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Publish, ingest, train and serve, one after the other."""
     requests = stream_requests(spark, args.requests, args.request_format)
@@ -104,7 +160,7 @@ def _plan(spark: SparkSession, args: Arguments) -> None:
     _present(all_plans()[args.name](spark, args.data_dir), args.output)
 
 
-def _present(result: DataFrame, output: str | None) -> None:
+def _present(result: DataFrame, output: str | None = None) -> None:
     if output:
         replace_table(result, output)
     else:
@@ -122,14 +178,22 @@ def build_parser() -> argparse.ArgumentParser:
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
 
+    batching = ("--batch-size", "--max-batches", "--full-only", "--idle-seconds")
     serving = ("--request-format", "--idle-seconds", "--follow-releases", "--use-means")
     add("publish", _publish, "exports", "topic")
-    add("ingest", _ingest, "topic", "folder", "--batch-size", "--max-batches", "--idle-seconds")
+    add("ingest", _ingest, "topic", "folder", *batching)
     add("audit", _audit, "batches", "--output")
+    add("load", _load, "batches", "folder")
     add("train", _train, "batches", "models")
     add("retrain", _retrain, "batches", "models", "folder", "--idle-seconds")
+    add("adopt", _adopt, "als", "forest", "kmeans", "catalogue", "models")
     add("score", _score, "models", "folder")
     add("serve", _serve, "models", "requests", "folder", *serving)
+    add("label", _label, "models", "topic", "folder")
+    add("drop-resends", _drop_resends, "topic", "folder")
+    add("upsert", _upsert, "topic", "folder", "--start-from")
+    add("monitor-topic", _monitor_topic, "topic", "folder")
+    add("monitor-requests", _monitor_requests, "requests", "folder", "--request-format")
     add("run", _run, "exports", "requests", "folder", "--request-format", "--batch-size")
     add("plan", _plan, "name", "data_dir", "--output")
     return parser

@@ -18,6 +18,11 @@ def norm(vector: Column) -> Column:
     return F.sqrt(dot(vector, vector))
 
 
+def mean_vector(vectors: Column, size: int) -> Column:
+    """The aggregate mean of ``vectors`` that have ``size`` values, in double precision."""
+    return F.array(*(F.avg(vectors[at]) for at in range(size)))
+
+
 def constant_array(values: Sequence[float] | Sequence[str], kind: str) -> Column:
     """``values`` as an array of the SQL type ``kind``.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklake.errors import UnusableInputError
-from tracklake.functions.arrays import dot
+from tracklake.functions.arrays import dot, mean_vector
 from tracklake.models.training import SEED, training_tasks
 from tracklake.operators.interactions import derive_ratings, report_ratings
 from tracklake.operators.positions import number_rows
@@ -153,7 +153,7 @@ def _mean_vectors(factors: DataFrame, ids: DataFrame) -> DataFrame:
     key, first = ids.columns[0], F.col("first_id")
     last = first + F.col("stand_ins") - 1
     stand_ins = ids.select(key, F.explode(F.sequence(first, last)).alias("id"))
-    mean = F.array(*(F.avg(F.col("features")[at]) for at in range(RANK))).cast("array<float>")
+    mean = mean_vector(F.col("features"), RANK).cast("array<float>")
     return factors.join(stand_ins, "id").groupBy(key).agg(mean.alias("features"))
 
 

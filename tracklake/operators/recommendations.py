@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklake.functions.arrays import dot
+from tracklake.functions.arrays import dot, mean_vector
 from tracklake.functions.numbers import is_finite
 from tracklake.operators.frames import join_hot_keys
 from tracklake.operators.interactions import unknown_listeners
 from tracklake.operators.top_k import RECOMMENDATION_COUNT, top_k
+from tracklake.sources.workspace import materialize
 
 LIKED_RATING = 4.0
 
@@ -32,6 +33,20 @@ def similar_tracks(
     return join_hot_keys(liked, neighbours, "first_liked")
 
 
+def tracks_for_liked_lists(
+    liked: DataFrame, item_factors: DataFrame, rank: int, k: int = RECOMMENDATION_COUNT
+) -> DataFrame:
+    """Per ``request_id``, the ``k`` best tracks for the mean vector of its ``liked`` tracks.
+
+    A track counts once however often it is named, and is not recommended back. A request that
+    names no track with a vector gives no rows.
+    """
+    named = liked.select("request_id", F.explode(F.array_distinct("liked")).alias("track_id"))
+    known = materialize(named.join(item_factors, "track_id"))
+    tastes = known.groupBy("request_id").agg(mean_vector(F.col("features"), rank).alias("features"))
+    return top_k(tastes, item_factors, k, excluded=known)
+
+
 def describe_cold_listeners(
     log_rows: DataFrame, user_factors: DataFrame, item_factors: DataFrame
 ) -> DataFrame:

@@ -5,10 +5,18 @@ from pyspark.sql import functions as F
 
 from tracklake.operators.features import profile_features
 from tracklake.operators.frames import join_hot_keys
-from tracklake.operators.requests import is_ok
+from tracklake.operators.requests import explain_failures, is_ok
 from tracklake.sources.workspace import materialize
 
 
+def count_failures(requests: DataFrame) -> DataFrame:
+    """Unanswered requests per endpoint, status and reason, with the first one as an example."""
+    causes = explain_failures(requests).groupBy("endpoint", "status", "reason")
+    return causes.agg(
+        F.count("*").alias("request_count"), F.min("request_id").alias("first_request_id")
+    )
+
+
 def find_cold_requests(liked: DataFrame, rated: DataFrame) -> DataFrame:
     """Good requests whose first liked track gave no rating, with a ``reason``.
 

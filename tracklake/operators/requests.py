@@ -68,14 +68,24 @@ def parse_liked(requests: DataFrame) -> DataFrame:
 
 def with_status(requests: DataFrame) -> DataFrame:
     """Add the ``status`` that the service gives each request of any endpoint; needs no model."""
-    endpoint = F.col("endpoint")
-    status = (
-        F.when(endpoint == RECOMMEND, _liked_status())
-        .when(endpoint.isin(PREDICT_GENRE, CLUSTER_SONG), _feature_status())
-        .otherwise(NOT_FOUND)
-    )
     parsed = _with_feature_values(_with_document(requests))
-    return parsed.select(*requests.columns, status.alias("status"))
+    return parsed.select(*requests.columns, _status().alias("status"))
+
+
+def explain_failures(requests: DataFrame) -> DataFrame:
+    """The requests that get no answer, with their ``status`` and the first ``reason`` for it."""
+    parsed = _with_feature_values(_with_document(requests))
+    reason = (
+        F.when(F.col("status") == NOT_FOUND, "unknown_endpoint")
+        .when(F.col("_document").isNull(), "no_json_object")
+        .when(F.col("status") == BAD_REQUEST, "no_liked_songs")
+        .when(F.col("endpoint") == RECOMMEND, "bad_liked_songs")
+    )
+    for name in FEATURES:
+        is_bad = ~is_finite(F.col(name)) | has_java_notation(F.col("_texts")[name])
+        reason = reason.when(is_bad, f"bad_{name}")
+    failed = with_costly_column(parsed, "status", _status()).where(~is_ok())
+    return failed.select(*requests.columns, "status", reason.alias("reason"))
 
 
 def is_ok() -> Column:
@@ -109,6 +119,15 @@ def _with_feature_values(documents: DataFrame) -> DataFrame:
     return documents.withColumns(readings).withColumns(values)
 
 
+def _status() -> Column:
+    endpoint = F.col("endpoint")
+    return (
+        F.when(endpoint == RECOMMEND, _liked_status())
+        .when(endpoint.isin(PREDICT_GENRE, CLUSTER_SONG), _feature_status())
+        .otherwise(NOT_FOUND)
+    )
+
+
 def _feature_status() -> Column:
     values = [F.lit(0.0), *map(F.col, FEATURES)]
     all_finite = is_finite(F.least(*values)) & is_finite(F.greatest(*values))

@@ -49,6 +49,13 @@ def recommend_from_liked_vector(spark: SparkSession, data_dir: str) -> DataFrame
     return similar.select("request_id", "rank", "track_id", "score")
 
 
+def recommend_from_all_liked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per recommendation request, ten new tracks that suit its whole liked list, not its first."""
+    liked = api.parse_liked(requests_to(spark, data_dir, api.RECOMMEND)).where(api.is_ok())
+    items = read_table(spark, data_dir, "item_factors")
+    return recommendations.tracks_for_liked_lists(liked, items, RANK)
+
+
 def recommendation_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's top ten with catalogue details, also stored as one JSON response each."""
     users, items = stored_factors(spark, data_dir)
@@ -65,12 +72,19 @@ def cold_start_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fold_in_new_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A vector for each of those listeners, fitted to their ratings of known tracks."""
+    """A vector for each listener without a stored one, fitted to their ratings of known tracks."""
     users, items = stored_factors(spark, data_dir)
     pairs = latest_ratings(unknown_listeners(_rating_log(spark, data_dir), users))
     return fold_in(pairs, items, RANK, PENALTY)
 
 
+def recommend_to_new_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unrated tracks for each listener without a stored vector, from a fitted one."""
+    vectors = materialize(fold_in_new_listeners(spark, data_dir).select("user_id", "features"))
+    users, items = stored_factors(spark, data_dir)
+    return top_k(vectors, items, excluded=unknown_listeners(_rating_log(spark, data_dir), users))
+
+
 def evaluate_stored_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listener, the stored recommender's rating error and its hits among liked tracks."""
     pairs = latest_ratings(_rating_log(spark, data_dir))

@@ -25,6 +25,19 @@ WITH {REQUESTS}, asked AS (
 SELECT * FROM top
 """
 
+TRACKS_FOR_LIKED_LISTS = f"""
+WITH {REQUESTS}, named AS (
+    SELECT DISTINCT request_id, element ->> '$' AS track_id
+    FROM (SELECT *, unnest(liked::JSON[]) AS element FROM liked_requests WHERE status = 200)
+    WHERE json_type(element) = 'VARCHAR'
+), tastes AS (
+    SELECT request_id, list(track_id) AS liked,
+        [{", ".join(f"avg(features[{at}]::DOUBLE)" for at in range(1, 11))}] AS features
+    FROM named JOIN item_factors USING (track_id) GROUP BY request_id
+), {ranked_tracks("tastes", "request_id", "NOT list_contains(q.liked, i.track_id)")}
+FROM top
+"""
+
 TOP_TRACK_DETAILS = f"""
 WITH {KEPT}, {_TOP}
 SELECT DISTINCT user_id, rank, score, track_id, track_name, artist_name, genre

@@ -24,6 +24,11 @@ def parse_liked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("request_id", "status", "liked_count", "first_liked", "user_id")
 
 
+def failed_request_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why requests get an error instead of an answer, which the responses do not say."""
+    return request_reports.count_failures(requests_to(spark, data_dir))
+
+
 def cold_start_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommendation requests whose first liked track the recommender has not learnt from."""
     rated = rated_rows(kept_tracks(spark, data_dir))

@@ -22,6 +22,23 @@ SELECT request_id, status, CASE WHEN status = 200 THEN json_array_length(liked):
 FROM liked_requests
 """
 
+FAILURE_REASONS = f"""
+WITH {REQUESTS}, failed AS (
+    SELECT request_id, endpoint, 404 AS status, 'unknown_endpoint' AS reason
+    FROM requests WHERE endpoint NOT IN ('/recommend', '/predict-genre', '/cluster-song')
+    UNION ALL
+    SELECT request_id, endpoint, status, CASE WHEN document IS NULL THEN 'no_json_object'
+        WHEN status = 400 THEN 'no_liked_songs' ELSE 'bad_liked_songs' END
+    FROM liked_requests WHERE status <> 200
+    UNION ALL
+    SELECT request_id, endpoint, status, CASE WHEN document IS NULL THEN 'no_json_object'
+        {each("WHEN NOT isfinite({f}) THEN 'bad_{f}'", " ")} END
+    FROM feature_requests WHERE status <> 200
+)
+SELECT endpoint, status, reason, count(*) AS request_count, min(request_id) AS first_request_id
+FROM failed GROUP BY ALL
+"""
+
 COLD_REQUESTS = f"""
 WITH {REQUESTS}, {RATED}
 SELECT request_id, first_liked, user_id,

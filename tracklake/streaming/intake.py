@@ -81,12 +81,17 @@ def ingest(
     folder: str,
     batch_size: int = BATCH_SIZE,
     max_batches: int | None = MAX_BATCHES,
+    *,
+    full_batches_only: bool = False,
 ) -> Progress:
     """Store the topic's well-formed records in ``batch_folder(folder)`` as ``batch_N.csv``.
 
     The run ends when the topic is drained or idle, or when ``max_batches`` are full. The last
     batch is written even if it is short or the run fails. A later run on the same folder fills
     it up and numbers on; given a higher limit, it starts with the first message left over.
+
+    With ``full_batches_only`` a short batch waits in the journal instead, so that no file
+    changes after it has appeared. Jobs that read each new file just once need that.
     """
     if batch_size < 1 or (max_batches is not None and max_batches < 1):
         raise UnusableInputError("The batch size and the batch limit must be at least 1")
@@ -102,7 +107,8 @@ def ingest(
         if not intake.stopped_at_limit:
             raise
     finally:
-        intake.close()
+        if not full_batches_only:
+            intake.close()
     done = intake.progress
     log.info("%d records in %d batches; %d skipped", done.accepted, done.batches, done.skipped)
     return done

@@ -45,7 +45,8 @@ class CurrentTracks:
             first.withColumn("was_listed", F.lit(True)).write.parquet(path)
 
     def follow(self, messages: DataFrame) -> None:
-        """Merge all new messages of a stream into the table."""
+        """Merge all new messages of a stream into the table, which must have been started."""
+        self._snapshot()
         await_end(start_stream(messages, self.folder, self.merge))
 
     def merge(self, messages: DataFrame, delivery: int) -> None:
