@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import (
     NAN,
     START,
+    append,
     assert_same_rows,
     messages_table,
     payload,
@@ -22,7 +23,9 @@ from tracklake.functions.times import epoch_micros, start_of_hour
 from tracklake.jobs.publish import publish_exports
 from tracklake.operators import audits, messages
 from tracklake.operators.frames import small_table
+from tracklake.plans.intake import publish_exports_to_topic
 from tracklake.schema import TRACK_COLUMNS
+from tracklake.sources.tables import SCHEMAS
 from tracklake.sources.topics import BrokerTopic, FolderTopic, from_broker_records, open_topic
 
 
@@ -119,6 +122,14 @@ def test_publishing_tidies_records_and_appends_to_the_topic(spark, tmp_path):
     assert len({(row.topic_partition, row.topic_offset) for row in stored}) == 6
 
 
+def test_every_export_of_a_table_is_published_whatever_its_name(spark, tmp_path):
+    names = ["", ".hidden", "2025/03:01.csv", "_draft.csv", "plain.csv.gz"]
+    files = [(name, f"header\nin {name}!") for name in names]
+    append(small_table(spark, files, SCHEMAS["export_files"]), tmp_path / "export_files.parquet")
+    published = publish_exports_to_topic(spark, str(tmp_path)).collect()
+    assert sorted(row.message for row in published) == sorted(f"in {name}!" for name in names)
+
+
 def test_publishing_needs_exports_but_not_records(spark, tmp_path):
     topic, exports = FolderTopic(str(tmp_path / "topic")), tmp_path / "exports"
     with pytest.raises(MissingInputError, match="exports"):

@@ -15,7 +15,7 @@ from tracklake.functions.arrays import number_array
 from tracklake.models.seeding import sample_points, starting_centres
 from tracklake.models.training import lay_out
 from tracklake.operators.features import FeatureScale, scaled_values
-from tracklake.operators.frames import small_table
+from tracklake.operators.frames import small_table, with_costly_column
 from tracklake.schema import FEATURES, IMPUTED_FEATURES
 from tracklake.session import run_together
 from tracklake.sources import storage
@@ -58,14 +58,10 @@ class Clusterer:
         distances = F.array(*(_squared_distance(self.centres[number]) for number in ids))
         shortest = F.array_min("_distances")
         place = F.array_position("_distances", shortest).cast("int")
-        return (
-            rows.withColumns(scaled)
-            .withColumn("_distances", distances)
-            .select(
-                *rows.columns,
-                F.element_at(number_array(ids), place).alias("cluster_id"),
-                shortest.alias("squared_distance"),
-            )
+        return with_costly_column(rows.withColumns(scaled), "_distances", distances).select(
+            *rows.columns,
+            F.element_at(number_array(ids), place).alias("cluster_id"),
+            shortest.alias("squared_distance"),
         )
 
     def by_falling_energy(self) -> "Clusterer":

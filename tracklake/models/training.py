@@ -8,7 +8,7 @@ from tracklake.operators.frames import is_short_scan
 
 SEED = 42
 
-_FEWEST_ROWS_PER_TASK = 16_000
+_FEWEST_ROWS_PER_TASK = 8_000
 _MOST_ROWS_PER_TASK = 2_000_000
 
 

@@ -35,13 +35,16 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
 
 
 def join_hot_keys(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``rows``, in which one key may be most of the data, with a grouped ``lookup`` table.
+    """Join ``rows``, in which one key may be most of the data, so that Spark can split that key.
 
-    Adaptive execution splits an oversized join partition only if both sides come straight from
-    a shuffle, which a side just grouped by the key does not. Rebalancing it restores that, and
-    lets Spark broadcast it instead once it has measured it to be small.
+    Adaptive execution leaves an oversized join partition whole if the join shares its shuffle
+    with a grouping by the same key, before or after it. A second, redundant condition gives the
+    join a shuffle of its own. Spark still broadcasts ``lookup`` if it measures it to be small.
     """
-    return rows.join(lookup.hint("rebalance"), key, how)
+    own, other = F.col(key), F.col("_lookup_key")
+    is_match = (own == other) & (F.hash(own.cast("string")) == F.hash(other.cast("string")))
+    joined = rows.join(lookup.withColumnRenamed(key, "_lookup_key"), is_match, how)
+    return joined.drop("_lookup_key")
 
 
 def latest_per_key(

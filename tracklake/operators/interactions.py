@@ -44,13 +44,14 @@ def report_ratings(ratings: DataFrame, count: int) -> None:
 
 def find_key_collisions(rows: DataFrame) -> DataFrame:
     """The item keys that several distinct track ids hash to, with those ids."""
-    per_track = rows.where(F.col("track_id").isNotNull()).groupBy("track_id").count()
+    track_ids = F.collect_set("track_id")
     return (
-        per_track.groupBy(item_key(F.col("track_id")).alias("item_id_int"))
+        rows.where(F.col("track_id").isNotNull())
+        .groupBy(item_key(F.col("track_id")).alias("item_id_int"))
         .agg(
-            F.count("*").alias("track_count"),
-            F.sort_array(F.collect_list("track_id")).alias("track_ids"),
-            F.sum("count").alias("row_count"),
+            F.size(track_ids).cast("bigint").alias("track_count"),
+            F.sort_array(track_ids).alias("track_ids"),
+            F.count("*").alias("row_count"),
         )
         .where(F.col("track_count") > 1)
     )

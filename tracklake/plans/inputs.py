@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tracklake.jobs.train import train
 from tracklake.models.clusterer import Clusterer
 from tracklake.models.release import ALL_PARTS, Release, load_release
+from tracklake.operators.audits import is_batch_file
 from tracklake.operators.cleaning import training_rows
 from tracklake.operators.positions import number_rows, place_in_files, split_evenly
 from tracklake.operators.requests import distinct_requests
@@ -33,9 +34,21 @@ def requests_to(spark: SparkSession, data_dir: str, *endpoints: str) -> DataFram
     return distinct_requests(read_table(spark, data_dir, "api_requests"), *endpoints)
 
 
-def unpacked(spark: SparkSession, data_dir: str, table: str) -> str:
-    """A new folder with the CSV files that ``table`` holds."""
-    return unpack_files(read_table(spark, data_dir, table), scratch_folder(spark, table))
+def export_folder(spark: SparkSession, data_dir: str) -> str:
+    """A new folder with the exports, under names that no reader takes for hidden or compressed."""
+    neutral_name = F.concat(F.sha2("file_name", 256), F.lit(".csv"))
+    files = read_table(spark, data_dir, "export_files").withColumn("file_name", neutral_name)
+    return unpack_files(files, scratch_folder(spark, "exports"))
+
+
+def batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that training reads, without the strays among them."""
+    return read_table(spark, data_dir, "batch_files").where(is_batch_file(F.col("file_name")))
+
+
+def batch_file_folder(spark: SparkSession, data_dir: str) -> str:
+    """A new folder with those files."""
+    return unpack_files(batch_files(spark, data_dir), scratch_folder(spark, "batches"))
 
 
 def stored_clusterer(spark: SparkSession, data_dir: str) -> Clusterer:

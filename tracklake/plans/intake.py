@@ -9,7 +9,7 @@ from tracklake.operators.cleaning import training_rows
 from tracklake.operators.frames import on_all_cores
 from tracklake.operators.records import records_of_files
 from tracklake.operators.track_reports import measure_drift
-from tracklake.plans.inputs import three_batches, unpacked
+from tracklake.plans.inputs import batch_file_folder, batch_files, export_folder, three_batches
 from tracklake.schema import MESSAGE_PLACE, TRACK_COLUMNS
 from tracklake.sources.commits import replace_table
 from tracklake.sources.csv_folders import read_batch_files, tracks_of_records
@@ -27,7 +27,7 @@ LIVE_TOPIC_SETTING = "spark.tracklake.topic"
 def publish_exports_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every export record; the non-empty messages that the topic then holds."""
     topic = FolderTopic(scratch_folder(spark, "topic"))
-    publish_exports(spark, unpacked(spark, data_dir, "export_files"), topic)
+    publish_exports(spark, export_folder(spark, data_dir), topic)
     published = topic.read(spark).select(
         messages.payload_text().alias("message"), messages.payload_size().alias("byte_count")
     )
@@ -54,7 +54,7 @@ def publish_to_live_broker(spark: SparkSession, data_dir: str) -> DataFrame:
     A session that names no topic gets a folder in its place, and ``transport`` says so.
     """
     topic = _live_topic(spark) or FolderTopic(scratch_folder(spark, "topic"))
-    publish_exports(spark, unpacked(spark, data_dir, "export_files"), topic)
+    publish_exports(spark, export_folder(spark, data_dir), topic)
     partitions = topic.read(spark).groupBy("topic_partition")
     return partitions.agg(
         F.count("*").alias("message_count"),
@@ -101,20 +101,19 @@ def split_three_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder of batch files as one typed track table."""
-    return read_batch_files(spark, unpacked(spark, data_dir, "batch_files"))
+    return read_batch_files(spark, batch_file_folder(spark, data_dir))
 
 
 def audit_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file of the batch folder: stray or not, its header, and its short and long records."""
     files = read_table(spark, data_dir, "batch_files")
-    return audits.audit_files(files, records_of_files(files))
+    return audits.audit_files(files, records_of_files(on_all_cores(files)))
 
 
 def batch_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch file and feature, how far the file's mean is from that of all files."""
-    files = read_table(spark, data_dir, "batch_files")
-    records = records_of_files(files.where(audits.is_batch_file(F.col("file_name"))))
-    return measure_drift(training_rows(tracks_of_records(on_all_cores(records))))
+    records = on_all_cores(records_of_files(batch_files(spark, data_dir)))
+    return measure_drift(training_rows(tracks_of_records(records)))
 
 
 def intake_throughput(spark: SparkSession, data_dir: str) -> DataFrame:

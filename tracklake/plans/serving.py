@@ -6,7 +6,7 @@ from tracklake.jobs import answers
 from tracklake.jobs.chain import run_chain, service_folder
 from tracklake.models.release import CATALOGUE, CLASSIFIER, CLUSTERER, RECOMMENDER
 from tracklake.operators import requests as api
-from tracklake.plans.inputs import requests_to, trained_models, trained_release, unpacked
+from tracklake.plans.inputs import export_folder, requests_to, trained_models, trained_release
 from tracklake.sources.commits import replace_table
 from tracklake.sources.tables import stream_table
 from tracklake.sources.workspace import scratch_folder
@@ -45,7 +45,7 @@ def run_exports_to_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the exports, ingest them, train on the batches and answer every request."""
     requests = stream_table(spark, data_dir, "api_requests")
     folder = scratch_folder(spark, "chain")
-    run_chain(unpacked(spark, data_dir, "export_files"), requests, folder)
+    run_chain(export_folder(spark, data_dir), requests, folder)
     return read_responses(spark, service_folder(folder)).drop("response", "model_version")
 
 

@@ -11,6 +11,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # MLlib's shuffles and the checkpoints hold JVM objects.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # The JVM does not compile longer methods; Spark then generates several short ones instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Lets Spark drop a checkpoint that it made once nothing refers to it, as a service needs.

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from typing import Any
 
@@ -10,6 +11,8 @@ from pyspark.sql import SparkSession
 
 from tracklake.errors import MissingInputError
 
+_RENAMES_AT_ONCE = 16
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path in its terms."""
@@ -65,12 +68,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def move(spark: SparkSession, targets: Mapping[str, str], *, replace: bool = False) -> None:
-    """Rename paths of one file system to their targets. Only ``replace`` lets them be taken."""
+    """Rename paths of one file system to their targets. Only ``replace`` lets those be taken."""
     if not targets:
         return
     files, _ = resolve(spark, next(iter(targets)))
     as_path = _hadoop(spark, "Path")
-    for source, target in targets.items():
+
+    def rename(source: str, target: str) -> None:
         origin, destination = as_path(source), as_path(target)
         if not files.exists(destination):
             if not files.rename(origin, destination):
@@ -80,6 +84,9 @@ def move(spark: SparkSession, targets: Mapping[str, str], *, replace: bool = Fal
         else:
             raise FileExistsError(f"{target} exists already; is another job writing there?")
 
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, targets, targets.values()))
+
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Store a small ``value`` as a new JSON file."""

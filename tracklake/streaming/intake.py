@@ -238,11 +238,13 @@ class _Intake:
 
         header = F.when(F.col("row_no") == 1, ",".join(TRACK_COLUMNS))
         lines = entries.where(is_accepted() & F.col("batch_no").between(done + 1, last)).select(
+            F.col("batch_no").cast("int"),
             F.concat(F.lit("batch_"), "batch_no", F.lit(".csv")).alias("file_name"),
             F.col("row_no").alias("line_no"),
             F.concat_ws(_LINE_END, header, tidy_record(payload_text())).alias("line"),
         )
-        write_files(lines, self.batches, line_end=_LINE_END, tasks=last - done, replace=True)
+        by_batch = lines.repartitionById(last - done, "batch_no")
+        write_files(by_batch, self.batches, line_end=_LINE_END, replace=True)
         self.filed = records
 
     def _progress_after(self, entry: int) -> Progress:
