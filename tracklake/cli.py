@@ -204,6 +204,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tracklake").setLevel(logging.INFO)
+    # What a stream's handler raises comes back as the stream's error; py4j would log it again.
+    logging.getLogger("py4j").setLevel(logging.CRITICAL)
     try:
         args.job(build_session(f"tracklake {args.command}"), args)
     except TracklakeError as error:

@@ -44,9 +44,8 @@ def top_k(
         shard_rows: how many items, and about how many queries, one task holds at a time.
     """
     search = _Search(queries, items, excluded, k, max(shard_rows, k))
-    head = items.limit(search.shard_rows + 1).toArrow()
-    if head.num_rows <= search.shard_rows:
-        return search.within(head, items)
+    if items.count() <= search.shard_rows:
+        return search.within(items)
     return search.across_shards()
 
 
@@ -103,11 +102,11 @@ class _Search:
         query, item = (" ".join(table.dtypes[0]) for table in (self.queries, self.items))
         return f"{query}, rank int, {item}, score double"
 
-    def within(self, shard: pa.Table, members: DataFrame) -> DataFrame:
-        """Search one broadcast ``shard``, whose items ``members`` lists as a table."""
+    def within(self, shard: DataFrame) -> DataFrame:
+        """Broadcast a ``shard``, which has at most ``shard_rows`` items, and search it."""
         spark = self.queries.sparkSession
-        queries = self._with_bans(self.queries, members.select(self.item_key))
-        shared = spark.sparkContext.broadcast(shard.sort_by(self.item_key))
+        queries = self._with_bans(self.queries, shard.select(self.item_key))
+        shared = spark.sparkContext.broadcast(shard.toArrow().sort_by(self.item_key))
         rank = self._ranker()
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +121,7 @@ class _Search:
         lowest_keys = [row[0] for row in self.items.select(item_key).sort(item_key).take(self.k)]
         shards = self._cut_shards(lowest_keys)
         head = shards.where("shard = 0").select(*self.items.columns)
-        first = materialize(self.within(head.toArrow(), head))
+        first = materialize(self.within(head))
 
         tail = shards.where("shard > 0")
         further = self._visit(self._with_reach(first, tail, lowest_keys), tail)

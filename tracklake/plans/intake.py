@@ -25,7 +25,11 @@ LIVE_TOPIC_SETTING = "spark.tracklake.topic"
 
 
 def publish_exports_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every export record; the non-empty messages that the topic then holds."""
+    """Publish every export record; the non-empty messages that the topic then holds.
+
+    Headers are skipped. A record goes out whatever its width, with only the quotes that it needs,
+    so that judging it is left to the consumer.
+    """
     topic = FolderTopic(scratch_folder(spark, "topic"))
     publish_exports(spark, export_folder(spark, data_dir), topic)
     published = topic.read(spark).select(
@@ -35,7 +39,11 @@ def publish_exports_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_topic_to_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume the whole topic into CSV batches; each stored record's place and its fields."""
+    """Consume the whole topic into CSV batches; each stored record's place and its fields.
+
+    Messages are taken in order of receipt. One that is not UTF-8 or has not 20 fields is skipped
+    and uses up no room. Repeats stay, and the last batch may be short.
+    """
     folder = scratch_folder(spark, "intake")
     ingest(spark, _logged_topic(data_dir), folder, max_batches=None)
     return read_stored_records(spark, folder)
@@ -81,37 +89,57 @@ def decode_track_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the messages that the consumer skips; each one's place and what is wrong with it."""
+    """Store the messages that the consumer skips; each one's place and what is wrong with it.
+
+    The stored rows keep their payloads untouched, so that they can be mended and sent again.
+    """
     rejected = messages.rejected_messages(read_table(spark, data_dir, "track_messages"))
     stored = replace_table(rejected, scratch_folder(spark, "quarantine"))
     return stored.select(*MESSAGE_PLACE, "reason", "field_count", "byte_count")
 
 
 def csv_round_trip_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the typed track table as CSV messages, and decode those again."""
+    """Publish the typed track table as CSV messages, and decode those again.
+
+    This is how a table is put on the topic. Every value survives but empty text, which CSV cannot
+    tell from null.
+    """
     topic = FolderTopic(scratch_folder(spark, "topic"))
     topic.send(messages.encode_tracks(on_all_cores(read_table(spark, data_dir, "tracks"))))
     return messages.decode_tracks(topic.read(spark)).select(*TRACK_COLUMNS)
 
 
 def split_three_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the track table as three equal batches; the place that each row got."""
+    """Store the track table as three equal batches; the place that each row got.
+
+    Rows are cut in the order of their ids, and each copy of a row takes a place of its own.
+    """
     return three_batches(spark, data_dir).select("batch_no", "row_no", "id", "track_id")
 
 
 def load_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder of batch files as one typed track table."""
+    """The folder of batch files as one typed track table.
+
+    This is what training sees: fields bind by position, and one that is missing, empty or not of
+    its column's type is null.
+    """
     return read_batch_files(spark, batch_file_folder(spark, data_dir))
 
 
 def audit_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file of the batch folder: stray or not, its header, and its short and long records."""
+    """Per file of the batch folder: stray or not, its header, and its short and long records.
+
+    Training reads by position and would accept all of these faults without a word.
+    """
     files = read_table(spark, data_dir, "batch_files")
     return audits.audit_files(files, records_of_files(on_all_cores(files)))
 
 
 def batch_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch file and feature, how far the file's mean is from that of all files."""
+    """Per batch file and feature, how far the file's mean is from that of all files.
+
+    The ``shift`` is in standard deviations, so that an odd batch stands out before training.
+    """
     records = on_all_cores(records_of_files(batch_files(spark, data_dir)))
     return measure_drift(training_rows(tracks_of_records(records)))
 

@@ -25,7 +25,10 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training rows' features filled with the column means, which are stored as well."""
+    """The training rows' features filled with the column means, which are stored as well.
+
+    Null and NaN count as missing. The stored means let later data be filled the same way.
+    """
     filled, scale = prepare_tracks(read_table(spark, data_dir, "tracks"))
     with new_version(spark, scratch_folder(spark, "means")) as path:
         write_means(spark, path, scale.means)
@@ -33,14 +36,20 @@ def impute_feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct training rows' features filled with the column medians."""
+    """The distinct training rows' features filled with the column medians.
+
+    A median suits a lopsided feature, such as instrumentalness, better than the mean.
+    """
     kept = kept_tracks(spark, data_dir).select("id", *FEATURES)
     filled = features.fill_features(kept.dropDuplicates(["id"]), features.fit_medians(kept))
     return filled.select("id", *IMPUTED_FEATURES, "filled_count")
 
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each training row's filled features as a vector, plain and at unit standard deviation."""
+    """Each training row's filled features as a vector, plain and at unit standard deviation.
+
+    Without scaling, tempo and loudness would decide every distance between two tracks.
+    """
     filled, scale = prepare_tracks(read_table(spark, data_dir, "tracks"))
     scaled = features.scaled_values(IMPUTED_FEATURES, scale.deviations)
     return filled.select(
@@ -62,7 +71,11 @@ def genre_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_genre_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each row's genre encoded with the stored dictionary, and decoded again."""
+    """Each row's genre encoded with the stored dictionary, and decoded again.
+
+    Null and unlisted genres share one extra class, so no row is lost and the dictionary stays as
+    the classifier knows it.
+    """
     dictionary = read_table(spark, data_dir, "genre_labels")
     encoded = labels.encode_labels(read_table(spark, data_dir, "tracks"), dictionary)
     decoded = labels.decode_labels(encoded, dictionary)
@@ -76,12 +89,19 @@ def track_item_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The item keys that different training tracks share."""
+    """The item keys that different training tracks share.
+
+    The recommender takes such tracks for one, and recommends all of them together.
+    """
     return interactions.find_key_collisions(kept_tracks(spark, data_dir))
 
 
 def derive_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user, item and rating that each row with a finite popularity gives."""
+    """The user, item and rating that each row with a finite popularity gives.
+
+    Tracks come without listeners, so a bucket of the item key stands in for the user, and the
+    rating is a twentieth of the popularity plus up to half a star of noise.
+    """
     ratings = interactions.derive_ratings(kept_tracks(spark, data_dir))
     interactions.report_ratings(ratings, ratings.count())
     return ratings.select("id", "user_id", "item_id_int", "base_rating", "rating")
@@ -93,7 +113,10 @@ def user_bucket_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_genre_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate quartiles of each audio feature per genre."""
+    """Approximate quartiles of each audio feature per genre.
+
+    They show which features can tell genres apart, without sorting the table.
+    """
     return track_reports.estimate_quartiles(kept_tracks(spark, data_dir))
 
 

@@ -18,7 +18,11 @@ from tracklake.sources.workspace import materialize, scratch_folder
 
 
 def latest_listener_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest finite rating of each listener and track, and how many there were."""
+    """The latest finite rating of each listener and track, and how many there were.
+
+    Time decides, not the order of the log: a late row replaces no newer rating, and a broken one
+    hides no earlier good one.
+    """
     pairs = latest_ratings(_rating_log(spark, data_dir), with_count=True)
     return pairs.select("user_id", "track_id", "rating", "rated_at", "rating_count")
 
@@ -29,7 +33,10 @@ def top_tracks_per_listener(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_unrated_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listener's ten best-scored catalogue tracks among those they never rated."""
+    """Each listener's ten best-scored catalogue tracks among those they never rated.
+
+    Rated tracks are left out before the cut to ten, so a busy listener still gets a full list.
+    """
     users, items = stored_factors(spark, data_dir)
     listed = kept_tracks(spark, data_dir).select("track_id").distinct()
     candidates = materialize(items.join(listed, "track_id", "left_semi"))
@@ -42,7 +49,10 @@ def approx_top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_from_liked_vector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per recommendation request, the ten tracks that score best against its first liked track."""
+    """Per recommendation request, the ten tracks that score best against its first liked track.
+
+    No user bucket stands in between, so unrelated tracks have no say in the answer.
+    """
     parsed = api.parse_liked(requests_to(spark, data_dir, api.RECOMMEND))
     liked = materialize(parsed.where(api.is_ok()).select("request_id", "first_liked"))
     similar = recommendations.similar_tracks(liked, read_table(spark, data_dir, "item_factors"))
@@ -72,7 +82,10 @@ def cold_start_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fold_in_new_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A vector for each listener without a stored one, fitted to their ratings of known tracks."""
+    """A vector for each listener without a stored one, fitted to their ratings of known tracks.
+
+    Track vectors stay as they are, so new listeners can be served without retraining.
+    """
     users, items = stored_factors(spark, data_dir)
     pairs = latest_ratings(unknown_listeners(_rating_log(spark, data_dir), users))
     return fold_in(pairs, items, RANK, PENALTY)

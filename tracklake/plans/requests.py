@@ -13,7 +13,10 @@ from tracklake.schema import FEATURES, IMPUTED_FEATURES
 
 
 def parse_feature_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each genre or cluster request as a status and nine numbers."""
+    """Each genre or cluster request as a status and nine numbers.
+
+    An absent feature counts as 0. A value that is no finite number fails the whole request.
+    """
     requests = requests_to(spark, data_dir, api.PREDICT_GENRE, api.CLUSTER_SONG)
     return api.fill_absent(api.parse_features(requests)).drop("body")
 
@@ -30,7 +33,10 @@ def failed_request_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cold_start_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recommendation requests whose first liked track the recommender has not learnt from."""
+    """The recommendation requests whose first liked track the recommender has not learnt from.
+
+    Their answer is empty, or is borrowed from unrelated tracks in the same user bucket.
+    """
     rated = rated_rows(kept_tracks(spark, data_dir))
     return request_reports.find_cold_requests(_liked(spark, data_dir), rated)
 
@@ -41,7 +47,10 @@ def most_liked_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_feature_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the features in requests are from those in training."""
+    """How far the features in requests are from those in training.
+
+    Absent features count as 0 in requests but as the mean in training, which this makes visible.
+    """
     parsed = api.parse_features(requests_to(spark, data_dir, api.PREDICT_GENRE, api.CLUSTER_SONG))
     return request_reports.measure_feature_skew(parsed, kept_tracks(spark, data_dir))
 

@@ -42,7 +42,10 @@ def stream_score_new_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_tracks_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The track table with the topic's records merged in: one current row per track."""
+    """The track table with the topic's records merged in: one current row per track.
+
+    The record sent last wins as a whole, so a late message never replaces a newer one.
+    """
     table = CurrentTracks(spark, scratch_folder(spark, "current_tracks"))
     table.start_from(read_table(spark, data_dir, "tracks"))
     table.follow(_messages(spark, data_dir))

@@ -23,11 +23,21 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the library's jobs. Master, memory and folders come from ``spark-submit``."""
     chosen = {**SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    if is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session and all its executors run on one machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list[Any]:

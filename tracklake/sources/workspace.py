@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.errors import MissingInputError
+from tracklake.session import is_local
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -16,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise MissingInputError("Set spark.checkpoint.dir to a folder that executors share")
         folder = tempfile.mkdtemp(prefix="tracklake-")
     if not context.getCheckpointDir():
