@@ -82,19 +82,20 @@ def test_copies_are_recognised_across_restarts(spark, in_three_runs, tiny_dir):
     assert_same_rows(stored.collect(), accepted.select(*stored.columns).distinct().collect())
 
 
-def test_each_batch_file_is_loaded_once_whenever_it_lands(spark, tmp_path):
-    landing = tmp_path / "landing"
+@pytest.mark.parametrize("whole_file_bytes", [0, 400, 10**9], ids=["split", "mixed", "whole"])
+def test_each_batch_file_is_loaded_once_whenever_it_lands(spark, tmp_path, whole_file_bytes):
+    landing, folder = tmp_path / "landing", str(tmp_path / "job")
     landing.mkdir()
 
     def land(name, *rows):
         lines = [HEADER, *(csv_line(row.values()) for row in rows), ""]
         (landing / name).write_bytes("\r\n".join(lines).encode())
-        return count_per_file(load_new_batches(spark, str(landing), str(tmp_path / "job")))
+        return count_per_file(load_new_batches(spark, str(landing), folder, whole_file_bytes))
 
-    land("batch_2.csv", track(1), track(1), track(2, popularity="n/a"), track(3, tempo=NAN))
+    land("batch_2 %+.csv", track(1), track(1), track(2, popularity="n/a"), track(3, tempo=NAN))
     land("batch_2.csv.tmp", track(4))
     counts = land("batch_1.csv", track(5, track_id=None, track_name="two\nlines", energy=None))
-    assert sorted(counts.collect()) == [("batch_1.csv", 1, 0, 1), ("batch_2.csv", 3, 2, 1)]
+    assert sorted(counts.collect()) == [("batch_1.csv", 1, 0, 1), ("batch_2 %+.csv", 3, 2, 1)]
 
 
 def test_streamed_scores_equal_batch_scores(spark, in_three_runs, tiny_dir, model_folder, release):
