@@ -11,8 +11,9 @@ from tracklake.models.training import lay_out
 from tracklake.operators.catalogue import find_listings, prepare_tracks
 from tracklake.operators.frames import on_all_cores
 from tracklake.operators.interactions import latest_ratings, unknown_listeners
-from tracklake.plans import intake, preparation, requests
+from tracklake.plans import intake, preparation, recommendations, requests
 from tracklake.schema import DETAIL_COLUMNS
+from tracklake.session import full_width
 from tracklake.sources.tables import read_table
 
 # The JVM interprets longer methods instead of compiling them, which is many times slower.
@@ -65,6 +66,11 @@ def test_only_short_scans_are_shuffled_to_spread_them(spark, executed_plan):
     assert "Exchange" in executed_plan(on_all_cores(long_scan.coalesce(1)))
 
 
+def test_a_small_table_of_queries_is_searched_on_all_cores(spark, data_dir):
+    found = recommendations.top_unrated_tracks(spark, data_dir)
+    assert found.select(F.spark_partition_id()).distinct().count() == full_width(spark)
+
+
 def test_scans_read_only_what_is_needed(spark, tiny_dir, executed_plan):
     offsets = executed_plan(intake.topic_offset_audit(spark, tiny_dir))
     assert "ReadSchema: struct<topic_partition:int,topic_offset:bigint>" in offsets

@@ -1,5 +1,9 @@
 """Validating request bodies. The malformed ones are made up for the tests."""
 
+import json
+import math
+import random
+
 from tests.helpers import requests_table, track, tracks_table
 from tracklake.operators import requests as api
 from tracklake.operators.request_reports import rank_liked_tracks
@@ -7,6 +11,7 @@ from tracklake.schema import FEATURES
 
 NO_OBJECTS = [None, "", "null", "17", '"{}"', "[{}]", "{", "a=1", "{'a': 1}", '{"a": 01}']
 NO_OBJECTS += ["{} x", "{}}", "{}]", "{},0", "{},0]", "{} {}"]
+JSON_MARKS = "{}[]\"',:\\/ \t-+.0e"
 
 ENERGIES = {
     "0.7": 0.7,
@@ -81,6 +86,39 @@ def test_the_first_liked_track_gives_the_bucket_of_training(spark):
     assert (row.liked_count, row.first_liked, row.user_id) == (3, "abc", 1322437556 % 100_000)
 
 
+def damaged(rng, body):
+    """``body`` with a few characters dropped, replaced or put in."""
+    for _ in range(rng.randint(1, 2)):
+        at = rng.randrange(len(body))
+        body = body[:at] + rng.choice(["", *JSON_MARKS]) + body[at + rng.randint(0, 1) :]
+    return body
+
+
+def expected_status(endpoint, body):
+    try:
+        document = json.loads(body)
+        if endpoint == api.RECOMMEND:
+            liked = document.get("liked_songs")
+            if not liked:
+                return 400
+            return 200 if isinstance(liked, list) and isinstance(liked[0], str) else 500
+        values = [float(document.get(name, 0)) for name in FEATURES]
+        return 200 if all(map(math.isfinite, values)) else 500
+    except (ValueError, TypeError, AttributeError):
+        return 500
+
+
+def test_damaged_bodies_are_judged_as_the_standard_library_would(spark):
+    rng = random.Random(10)
+    intact = {
+        api.RECOMMEND: '{"liked_songs": ["a", 1], "x": {}}',
+        api.CLUSTER_SONG: '{"energy": 0.25, "tempo": "120", "valence": true, "x": [10]}',
+    }
+    calls = [(endpoint, damaged(rng, body)) for endpoint, body in list(intact.items()) * 4000]
+    for row in api.with_status(requests_table(spark, calls)).collect():
+        assert row.status == expected_status(row.endpoint, row.body), row.body
+
+
 def test_unknown_endpoints_are_not_found(spark):
     table = requests_table(spark, [("/Recommend", "{}"), ("/cluster-song/", None)])
     assert [row.status for row in api.with_status(table).collect()] == [404, 404]

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tracklake.functions.arrays import count_below, norm
 from tracklake.functions.kernels import ROUNDING_SLACK, best_items, to_matrix
 from tracklake.operators.positions import number_rows
+from tracklake.session import full_width
 from tracklake.sources.workspace import materialize
 
 RECOMMENDATION_COUNT = 10
@@ -113,7 +114,8 @@ class _Search:
             for batch in batches:
                 yield from rank(pa.table(batch), shared.value).to_batches()
 
-        return queries.mapInArrow(search, self.result_schema)
+        # A query is a few bytes but much work, so partitions sized by bytes would be far too few.
+        return queries.repartition(full_width(spark)).mapInArrow(search, self.result_schema)
 
     def across_shards(self) -> DataFrame:
         """Search the first shard, then the further shards that each query can gain from."""

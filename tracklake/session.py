@@ -40,6 +40,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def full_width(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy: its cores, or more if its shuffles are set wider."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(_PARTITIONS, "1")))
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent steps side by side, so that one's jobs fill the gaps between another's.
 
