@@ -1,4 +1,4 @@
-"""The command line, from exports to responses."""
+"""The command line, from exports to responses. The cut-off records are made up for the tests."""
 
 import json
 

@@ -1,4 +1,7 @@
-"""The consumer: its files, its limit, and what it does after a stop or a failure."""
+"""The consumer: its files, its limit, and what it does after a stop or a failure.
+
+The broken messages are made up for the tests.
+"""
 
 import time
 

@@ -3,7 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# How many stand-in users the item keys are folded into.
 USER_BUCKETS = 100_000
+
 _LARGEST_INT = 2**31 - 1
 
 

@@ -21,7 +21,7 @@ def run_chain(
     """Take CSV ``exports`` to answers for a stream of ``requests``; each stage's row count.
 
     A stage reads only what the one before left in ``folder``: ``topic``, ``intake``, ``models``
-    and finally ``service``.
+    and finally ``service``. A further run on that folder adds its exports to the earlier ones.
     """
     spark = requests.sparkSession
     topic, intake, models = FolderTopic(f"{folder}/topic"), f"{folder}/intake", f"{folder}/models"

@@ -21,6 +21,7 @@ from tracklake.session import run_together
 from tracklake.sources import storage
 from tracklake.sources.workspace import materialize
 
+# How many clusters the service knows, and when fitting them stops.
 CLUSTERS = 2
 ITERATIONS = 20
 TOLERANCE = 1e-4

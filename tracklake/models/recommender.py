@@ -25,6 +25,7 @@ RANK = 10
 ITERATIONS = 10
 PENALTY = 0.1
 
+# The ratings of one user or item that a single task is left to solve for.
 RATINGS_PER_ID = 1_000_000
 
 ITEM_RATINGS_SCHEMA = (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.operators.frames import is_short_scan
 
+# The seed of every fit, so that the same rows give the same models.
 SEED = 42
 
 _FEWEST_ROWS_PER_TASK = 8_000

@@ -10,6 +10,7 @@ from tracklake.operators.interactions import unknown_listeners
 from tracklake.operators.top_k import RECOMMENDATION_COUNT, top_k
 from tracklake.sources.workspace import materialize
 
+# From this many stars on, a listener is taken to like a track.
 LIKED_RATING = 4.0
 
 

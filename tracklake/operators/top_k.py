@@ -24,6 +24,7 @@ from tracklake.operators.positions import number_rows
 from tracklake.session import full_width
 from tracklake.sources.workspace import materialize
 
+# How many tracks one answer of the service recommends.
 RECOMMENDATION_COUNT = 10
 
 # About 16 MB of ten-dimensional vectors and their keys.
@@ -115,7 +116,9 @@ class _Search:
                 yield from rank(pa.table(batch), shared.value).to_batches()
 
         # A query is a few bytes but much work, so partitions sized by bytes would be far too few.
-        return queries.repartition(full_width(spark)).mapInArrow(search, self.result_schema)
+        # Placing it by key, not in turn, holds on a retry that lists its bans in another order.
+        spread = queries.repartition(full_width(spark), F.xxhash64(self.query_key))
+        return spread.mapInArrow(search, self.result_schema)
 
     def across_shards(self) -> DataFrame:
         """Search the first shard, then the further shards that each query can gain from."""

@@ -15,9 +15,9 @@ WITH {MESSAGES}, cells AS (
         unnest([{each("if(isnan({f}), NULL, {f})")}]) AS value
     FROM (SELECT {typed_fields()} FROM accepted) WHERE {number("popularity")} IS NOT NULL
 )
-SELECT feature, count(value) AS valid_count, count(*) - count(value) AS missing_count,
+SELECT feature, count(value) AS valid_count, count(cells.feature) - count(value) AS missing_count,
     avg(value) AS mean, stddev_samp(value) AS stddev
-FROM cells GROUP BY ALL
+FROM (SELECT unnest([{each("'{f}'")}]) AS feature) LEFT JOIN cells USING (feature) GROUP BY ALL
 """
 
 REQUEST_OUTCOMES = f"""

@@ -39,8 +39,18 @@ TRACK_TYPES = {
 TRACK_COLUMNS = tuple(TRACK_TYPES)
 TRACK_SCHEMA = as_schema(TRACK_TYPES)
 
-# The audio features that the models see are the floating-point fields, in record order.
-FEATURES = tuple(name for name, kind in TRACK_TYPES.items() if kind == "double")
+# The audio features that the models see, in the order of their vectors.
+FEATURES = (
+    "danceability",
+    "energy",
+    "loudness",
+    "speechiness",
+    "acousticness",
+    "instrumentalness",
+    "liveness",
+    "valence",
+    "tempo",
+)
 IMPUTED_FEATURES = tuple(map(imputed_name, FEATURES))
 
 # What a recommendation shows of a track.
