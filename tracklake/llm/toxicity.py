@@ -76,7 +76,7 @@ def fit_toxicity(
             exists; a document labelled both ways is toxic.
         examples_per_label: the bound on the sample, chosen by hash. Copies in it count once.
 
-    Unless there are examples of both kinds, nothing can be learned and every score is 0.
+    Unless some term tells toxic examples from clean ones, nothing is learned and every score is 0.
     """
     with Scratch(docs.sparkSession, "toxicity") as scratch:
         examples, labelled = _sample_examples(docs, labels, examples_per_label, scratch)
@@ -94,7 +94,7 @@ def fit_toxicity(
             table["doc_id"].to_numpy()[np.unique(point_of, return_index=True)[1]],
             neighbours,
         )
-        if not all(labelled):
+        if not len(space.hashes):
             return model
         own_points = dict(zip(table["doc_id"].to_pylist(), point_of.tolist(), strict=True))
         vote = partial(_votes_of_others, model, own_points)
@@ -109,7 +109,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A piece of evidence has an example's ``doc_id``, its ``cosine``, and the ``toxic`` share of the
     examples with that vector. Only the text decides, so repeated rows score alike, and ties
     between examples are broken by their vectors. A text that is null or has no words has no
-    evidence and the lowest score.
+    evidence and the score 0.
     """
     return with_fields(docs, text_function(partial(_score, model), _SCORES)("text"))
 
@@ -198,8 +198,8 @@ def _score(model: ToxicityModel, texts: pa.Array) -> Columns:
         votes[at] = model.vote(cosines, examples, toxic)
         points = list(zip(model.doc_ids[near], cosines, toxic / examples, strict=True))
         evidence.append(points[: np.searchsorted(np.cumsum(examples), model.neighbours) + 1])
-    intercept, slope = model.calibration
+    (intercept, slope), has_words = model.calibration, np.diff(vectors.offsets) > 0
     return {
-        "toxicity": _logistic(intercept + slope * votes)[numbers],
+        "toxicity": (has_words * _logistic(intercept + slope * votes))[numbers],
         "evidence": pa.array(evidence, pa.list_(_EVIDENCE)).take(numbers),
     }
