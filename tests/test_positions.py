@@ -41,6 +41,24 @@ def test_a_key_with_most_rows_is_spread_over_tasks(spark):
     assert rows.task.value_counts().max() < 14_000
 
 
+def test_what_is_gathered_depends_on_the_slices_and_not_on_the_rows(spark, monkeypatch):
+    frame, gathered = type(spark.range(0)), {}
+    collect = frame.collect
+
+    def record(table):
+        rows = collect(table)
+        gathered[count] = gathered.get(count, 0) + len(rows)
+        assert "SinglePartition" not in table._jdf.queryExecution().executedPlan().toString()
+        return rows
+
+    monkeypatch.setattr(frame, "collect", record)
+    with settings(spark, {"spark.sql.shuffle.partitions": "8000"}):
+        for count in (1_000_000, 4_000_000):
+            assert number_rows(spark.range(count), F.col("id")).total == count
+    assert gathered[4_000_000] == pytest.approx(gathered[1_000_000], rel=0.01)
+    assert gathered[4_000_000] < 100 * 8000
+
+
 def test_uncounted_rows_take_no_room_below_the_limit(spark):
     numbered = number_rows(spark.range(1000), F.col("id"), width=F.col("id") % 2, limit=3)
     assert numbered.total == 3

@@ -11,7 +11,7 @@ from tracklake.errors import UnusableInputError
 from tracklake.functions.numbers import nan_to_null
 from tracklake.schema import FEATURES, imputed_name
 
-_MEDIAN_ACCURACY = 10_000
+_MEDIAN_ACCURACY = 2_000
 
 # The figures of one feature. All merge across partitions, and across a stream's deliveries.
 _SUMMARY = """named_struct(
@@ -71,7 +71,7 @@ def fit_scale(rows: DataFrame, features: Sequence[str] = FEATURES) -> FeatureSca
 
 
 def fit_medians(rows: DataFrame, features: Sequence[str] = FEATURES) -> dict[str, float]:
-    """Per feature, one of its values within 0.01% of the middle by rank."""
+    """Per feature, one of its values within 0.05% of the middle by rank."""
     medians = [
         F.percentile_approx(nan_to_null(F.col(name)), 0.5, _MEDIAN_ACCURACY).alias(name)
         for name in features

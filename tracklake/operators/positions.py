@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tracklake.functions.arrays import count_below, number_array
 
 _SLICES_PER_PARTITION = 4
+_SAMPLED_PER_SLICE = 20
 
 
 @dataclass(frozen=True)
@@ -29,15 +30,17 @@ def number_rows(
     spread_ties_by: Column | None = None,
     width: Column | None = None,
     limit: int | None = None,
+    row_count: int | None = None,
 ) -> Numbered:
     """Give each row its ``position``: the number of rows before it in ``key`` order.
 
-    Quantiles cut the key range into slices of similar size. One pass counts the slices; each is
-    then sorted on its own and starts at the total of those before it. A row's slice depends on
-    its values alone, so nothing is cached and a retried task repeats the same numbers.
+    A sample of the keys cuts their range into slices of similar size; it only shares out the work.
+    One pass counts the slices; each is then sorted on its own and starts at the total of those
+    before it. A row's slice depends on its values alone, so nothing is cached and a retried task
+    repeats the same numbers.
 
     Args:
-        rows: read three times, so they must be the same each time.
+        rows: read several times, so they must be the same each time.
         key: a number that is never null.
         then_by: orders rows with equal keys.
         spread_ties_by: for ties whose order is free, a value that differs between them. A key
@@ -45,8 +48,9 @@ def number_rows(
         width: how many positions a row takes up, if not one. A row that takes up none gets
             the position of the next one that does.
         limit: keep only positions below it. Slices beyond it are not shuffled.
+        row_count: how many ``rows`` there are, if the caller knows; this saves counting them.
     """
-    cuts = _quantiles(rows, key)
+    cuts = _cut_points(rows.select(key), rows.count() if row_count is None else row_count)
     width = F.lit(1) if width is None else width
     sliced = rows.withColumns({"_slice": count_below(cuts, key), "_width": width})
     if spread_ties_by is not None and len(set(cuts)) < len(cuts):
@@ -93,11 +97,14 @@ def place_in_files() -> Column:
     return F.xxhash64("_metadata.file_path", "_metadata.row_index")
 
 
-def _quantiles(rows: DataFrame, key: Column) -> list[float]:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _cut_points(keys: DataFrame, count: int) -> list[float]:
+    """Ascending keys that cut all ``count`` evenly. The sample is sized by the slices alone."""
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = partitions * _SLICES_PER_PARTITION
-    fractions = [index / slices for index in range(1, slices)]
-    return rows.agg(F.percentile_approx(key, fractions, 10 * slices)).first()[0] or []
+    share = min(1.0, slices * _SAMPLED_PER_SLICE / max(count, 1))
+    sample = sorted(row[0] for row in keys.sample(share, seed=0).collect())
+    slices = min(slices, len(sample))
+    return [sample[index * len(sample) // slices] for index in range(1, slices)]
 
 
 def _spread_slice(cuts: list[float], key: Column, spread_by: Column) -> Column:
