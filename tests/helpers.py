@@ -3,6 +3,7 @@
 import csv
 import io
 import math
+import re
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 
@@ -36,8 +37,9 @@ def csv_line(fields):
 
 
 def csv_records(text):
-    """The records of ``text`` as the standard library reads them."""
-    return [record for record in csv.reader(io.StringIO(text, newline="")) if record]
+    """The records of ``text`` as the standard library reads them, a lone CR being plain text."""
+    records = csv.reader(io.StringIO(re.sub("\r(?!\n)", "\0", text), newline=""))
+    return [[field.replace("\0", "\r") for field in record] for record in records if record]
 
 
 def payload(number, **changes):

@@ -11,21 +11,22 @@ from tracklake.functions import csv_text
 from tracklake.jobs.audit import audit_batch_folder
 from tracklake.operators.frames import small_table
 from tracklake.sources.csv_folders import read_batch_files, read_records, unpack_files
+from tracklake.streaming.batch_files import load_new_batches
 
 PIECES = ["a", "b", " ", '"', ",", "\n", "\r\n", "\\", "#", "\t", "é", "🎶", "'", "\n\n"]
 TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": "97", "spark.sql.files.openCostInBytes": "1"}
 
 
 def random_field(rng):
-    text = "".join(rng.choices(PIECES, k=rng.choice([0, 0, 1, 2, 3, 6])))
+    text = "".join(rng.choices([*PIECES, "\r"], k=rng.choice([0, 0, 1, 2, 3, 6])))
     needs_quotes = text.startswith('"') or any(mark in text for mark in ",\n")
     if needs_quotes or rng.random() < 0.3:
-        return '"' + text.replace('"', '""') + '"'
+        return '"' + text.replace('"', '""') + '"' + rng.choice(["", "", " ", ' Y"', "\r"])
     return text
 
 
 def random_file(rng, records, most_fields=9):
-    """Records with mixed line ends, needless quotes, stray quotes and blank lines."""
+    """Records with mixed line ends, lone CRs, blank lines, and quotes with text after them."""
     lines = [
         ",".join(random_field(rng) for _ in range(rng.randint(1, most_fields)))
         for _ in range(records)
@@ -99,6 +100,19 @@ def test_batch_files_keep_text_exactly(spark, tmp_path, whole_file_bytes):
     assert_same_rows(tracks.select("file_name", *tracks.columns[2:8]).collect(), expected)
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 10**9], ids=["split", "whole"])
+def test_load_stream_and_audit_agree_on_awkward_records(spark, tmp_path_factory, whole_file_bytes):
+    records = ["\r1,A,Song,t,5", '2,"A\r"', '3,"A" ,Song,t,5', '4,"Weird Al" Y,Song,t,5']
+    text = "\r\n".join([HEADER, *records, ""])
+    folder = write_texts(tmp_path_factory.mktemp("batches"), {"batch_1.csv": text})
+    expected = [(1, "A"), (2, "A\r"), (3, "A "), (4, "Weird Al Y")]
+    loaded = read_batch_files(spark, folder, whole_file_bytes).select("id", "artist_name")
+    assert_same_rows(loaded.collect(), expected)
+    assert audit_batch_folder(spark, folder).first().record_count == len(expected)
+    table = load_new_batches(spark, folder, str(tmp_path_factory.mktemp("job")), whole_file_bytes)
+    assert_same_rows(table.select(loaded.columns).collect(), expected[:1] + expected[2:])
+
+
 def test_batch_fields_bind_by_position_and_fail_alone(spark, tmp_path):
     odd = track(2**40, key="4.0", mode=2**31, energy="1d", tempo=" 1e2 ", valence="NaN")
     texts = {

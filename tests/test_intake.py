@@ -7,16 +7,17 @@ import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.helpers import START, append, csv_records, messages_table, payload
 from tracklake.errors import MissingInputError, UnusableInputError
 from tracklake.operators.frames import small_table
 from tracklake.schema import TRACK_COLUMNS
 from tracklake.sources.csv_folders import read_batch_files
-from tracklake.sources.tables import stream_files
+from tracklake.sources.tables import stream_files, table_path
 from tracklake.sources.topics import BrokerTopic, FolderTopic, from_broker_records
 from tracklake.streaming import intake
-from tracklake.streaming.intake import ingest, read_journal, summarize_batches
+from tracklake.streaming.intake import ingest, read_journal, read_stored_records, summarize_batches
 
 
 class Feed:
@@ -106,6 +107,44 @@ def test_the_limit_ends_the_run_and_loses_no_message(feed):
     assert feed.batches() == chunks(range(37))
 
 
+def test_a_backlog_is_committed_in_ranges_of_ids(feed):
+    broken = {0, 6, 7, 30}
+    feed.send(31, broken)
+    progress = feed.ingest(step_messages=7)
+    assert (progress.accepted, progress.skipped, progress.last_record_id) == (27, 4, 29)
+    assert feed.batches() == chunks(number for number in range(31) if number not in broken)
+    assert len(list((feed.folder / "journal").iterdir())) == 5
+
+
+def test_a_capped_intake_reads_only_ids_beyond_the_range_that_fills_it(feed, monkeypatch):
+    feed.send(3000)
+    guarded = F.when(F.col("message_id") < 1000, F.col("payload")).otherwise(F.raise_error("read"))
+    read = FolderTopic.read_paths
+    monkeypatch.setattr(
+        FolderTopic, "read_paths", lambda *given: read(*given).withColumn("payload", guarded)
+    )
+    assert feed.ingest(max_batches=3).accepted == 30
+
+
+def test_there_is_no_batch_limit_unless_one_is_given(spark, feed):
+    feed.send(9)
+    assert ingest(spark, feed.topic, str(feed.folder), 2).batches == 5
+
+
+def test_the_files_hold_exactly_the_records_that_are_reported(spark, data_dir, tmp_path):
+    topic = FolderTopic(table_path(data_dir, "track_messages"))
+    progress = ingest(spark, topic, str(tmp_path), 1000, step_messages=1500)
+    filed = [
+        (batch_no, row_no, *(field or None for field in record))
+        for batch_no in range(1, progress.batches + 1)
+        for row_no, record in enumerate(
+            csv_records((tmp_path / f"batches/batch_{batch_no}.csv").read_bytes().decode())
+        )
+        if row_no
+    ]
+    assert filed == [row[1:] for row in sorted(read_stored_records(spark, str(tmp_path)).collect())]
+
+
 def test_a_delivery_replayed_after_a_failure_is_stored_once(spark, feed, monkeypatch):
     def fail(*_args, **_options):
         raise OSError("disk full")

@@ -122,6 +122,16 @@ def test_publishing_tidies_records_and_appends_to_the_topic(spark, tmp_path):
     assert len({(row.topic_partition, row.topic_offset) for row in stored}) == 6
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 10**9], ids=["split", "whole"])
+def test_a_file_is_published_in_the_order_of_its_records(spark, tmp_path, whole_file_bytes):
+    records = [f'{at},"two\nlines"' if at % 3 else f"{at},one" for at in range(200)]
+    (tmp_path / "export.csv").write_text("\n".join(["header", *records]))
+    topic, export = FolderTopic(str(tmp_path / "topic")), str(tmp_path / "export.csv")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        publish_exports(spark, export, topic, whole_file_bytes=whole_file_bytes)
+    assert [row.payload.decode() for row in sorted(topic.read(spark).collect())] == records
+
+
 def test_every_export_of_a_table_is_published_whatever_its_name(spark, tmp_path):
     names = ["", ".hidden", "2025/03:01.csv", "_draft.csv", "plain.csv.gz"]
     files = [(name, f"header\nin {name}!") for name in names]
@@ -146,9 +156,23 @@ def test_broker_addresses_and_options():
     assert topic == BrokerTopic("one.invalid:9092,two.invalid:9092", "feed")
     assert open_topic("hdfs:///feed") == FolderTopic("hdfs:///feed")
     assert topic.idle_seconds == 60
-    assert topic.producer_options().items() >= {"topic": "feed", "kafka.acks": "all"}.items()
-    reading = {"subscribe": "feed", "startingOffsets": "earliest"}
-    assert topic.consumer_options().items() >= reading.items()
+    servers = {"kafka.bootstrap.servers": "one.invalid:9092,two.invalid:9092"}
+    assert topic.producer_options() == servers | {
+        "topic": "feed",
+        "kafka.acks": "all",
+        "kafka.retries": "5",
+        "kafka.compression.type": "gzip",
+        "kafka.linger.ms": "20",
+        "kafka.batch.size": "32768",
+    }
+    assert topic.consumer_options() == servers | {
+        "subscribe": "feed",
+        "groupIdPrefix": "tracklake",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "10000000",
+        "kafka.max.poll.records": "10000",
+        "kafka.fetch.max.bytes": "52428800",
+    }
 
 
 def test_broker_records_become_messages_in_partition_order(spark):

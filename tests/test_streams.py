@@ -15,6 +15,8 @@ from tests.helpers import (
     track,
     tracks_table,
 )
+from tests.test_intake import Feed
+from tracklake.errors import UnusableInputError
 from tracklake.jobs.score import label_tracks
 from tracklake.operators.cleaning import training_rows
 from tracklake.operators.features import fill_features
@@ -24,8 +26,8 @@ from tracklake.plans import streams, streams_sql
 from tracklake.schema import FEATURES, MESSAGE_SCHEMA
 from tracklake.sources import storage
 from tracklake.sources.tables import SCHEMAS, read_table, stream_files
-from tracklake.streaming import monitors
-from tracklake.streaming.batch_files import load_new_batches
+from tracklake.streaming import batch_files, monitors
+from tracklake.streaming.batch_files import load_new_batches, retrain_on_new_batches
 from tracklake.streaming.copies import store_first_sendings
 from tracklake.streaming.scoring import score_new_tracks
 from tracklake.streaming.upsert import CurrentTracks
@@ -98,6 +100,23 @@ def test_each_batch_file_is_loaded_once_whenever_it_lands(spark, tmp_path, whole
     assert sorted(counts.collect()) == [("batch_1.csv", 1, 0, 1), ("batch_2 %+.csv", 3, 2, 1)]
 
 
+def test_a_batch_that_was_filled_up_is_loaded_and_trained_on_again(spark, tmp_path, monkeypatch):
+    feed, trained = Feed(spark, tmp_path), []
+    batches, job = str(feed.folder / "batches"), str(tmp_path / "job")
+    monkeypatch.setattr(batch_files, "train_on_batches", lambda *_: trained.append(feed.sent))
+    for count in (5, 5, 0, 4):
+        feed.send(count)
+        feed.ingest(batch_size=12)
+        stored = load_new_batches(spark, batches, job)
+        assert sorted(row.id for row in stored.collect()) == list(range(feed.sent))
+        retrain_on_new_batches(spark, batches, "unused", str(tmp_path / "trainer"))
+    assert trained == [5, 10, 14]
+
+    feed.files()[0].write_text(HEADER)
+    with pytest.raises(UnusableInputError, match="batch_1.csv.*shorter"):
+        load_new_batches(spark, batches, job)
+
+
 def test_streamed_scores_equal_batch_scores(spark, in_three_runs, tiny_dir, model_folder, release):
     def job(stream, folder):
         return score_new_tracks(stream, model_folder, folder)

@@ -27,7 +27,7 @@ def run_chain(
     topic, intake, models = FolderTopic(f"{folder}/topic"), f"{folder}/intake", f"{folder}/models"
 
     published = publish_exports(spark, exports, topic)
-    progress = ingest(spark, topic, intake, batch_size, max_batches=None)
+    progress = ingest(spark, topic, intake, batch_size)
     train_on_batches(spark, batch_folder(intake), models)
     await_end(start_service(requests, models, service_folder(folder)))
 

@@ -1,31 +1,65 @@
 """The producer job: every record of the CSV exports becomes one message on the track topic."""
 
 import logging
+import math
 import time
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.errors import MissingInputError
 from tracklake.operators.frames import write_observed
-from tracklake.operators.messages import encode_records
+from tracklake.operators.messages import encode_records, payload_size
 from tracklake.sources import storage
-from tracklake.sources.csv_folders import read_records
+from tracklake.sources.csv_folders import WHOLE_FILE_BYTES, read_records
+from tracklake.sources.progress import ProgressLog
 from tracklake.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
+_STEP_BYTES_PER_CORE = 512 * 2**20
 
-def publish_exports(spark: SparkSession, exports: str, topic: Topic) -> int:
+
+def publish_exports(
+    spark: SparkSession,
+    exports: str,
+    topic: Topic,
+    *,
+    step_bytes: int | None = None,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    progress_log: ProgressLog | None = None,
+) -> int:
     """Send the records of a CSV file or folder, without the headers, and return their number.
 
-    Records are not checked here; that is the consumer's part.
+    A file's records go out in their order, and unchecked; checking is the consumer's part. Whole
+    files are sent about ``step_bytes`` at a time, by default as many as suit the cluster. After
+    each step, ``progress_log`` is told how many of the messages so far were not empty.
     """
     started = time.monotonic()
-    records = read_records(spark, storage.require(spark, exports, "the track exports"))
-    if not records.inputFiles():
+    if not spark.read.text(storage.require(spark, exports, "the track exports")).inputFiles():
         raise MissingInputError(f"There are no track exports in {exports}")
-    payloads = encode_records(records.where(F.col("record_no") > 0))
-    count = write_observed(payloads, topic.send, sent=F.count("*"))["sent"]
-    log.info("Sent %d records, %.0f per second", count, count / (time.monotonic() - started))
-    return count
+    step_bytes = step_bytes or _STEP_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    steps = max(1, math.ceil(storage.size_in_bytes(spark, exports) / step_bytes))
+
+    sent = filled = 0
+    for step in range(steps):
+        chosen = partial(_is_in_step, step, steps)
+        records = read_records(spark, exports, "*", whole_file_bytes, chosen=chosen, in_order=True)
+        counts = write_observed(
+            encode_records(records.where(F.col("record_no") > 0)),
+            topic.send,
+            sent=F.count("*"),
+            filled=F.count_if(payload_size() > 0),
+        )
+        if progress_log:
+            progress_log.advance(filled, filled + counts["filled"])
+        sent, filled = sent + counts["sent"], filled + counts["filled"]
+        log.info("Sent %d records, %.0f per second", sent, sent / (time.monotonic() - started))
+    if progress_log:
+        progress_log.finish(filled)
+    return sent
+
+
+def _is_in_step(step: int, steps: int, file_name: Column) -> Column:
+    return F.pmod(F.xxhash64(file_name), steps) == step

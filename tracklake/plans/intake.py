@@ -11,17 +11,19 @@ from tracklake.operators.records import records_of_files
 from tracklake.operators.track_reports import measure_drift
 from tracklake.plans.inputs import batch_file_folder, batch_files, export_folder, three_batches
 from tracklake.schema import MESSAGE_PLACE, TRACK_COLUMNS
+from tracklake.sources import storage
 from tracklake.sources.commits import replace_table
 from tracklake.sources.csv_folders import read_batch_files, tracks_of_records
+from tracklake.sources.progress import REPORT_EVERY, ProgressLog, read_progress
 from tracklake.sources.tables import read_table, table_path
-from tracklake.sources.topics import FolderTopic, Topic, open_topic
+from tracklake.sources.topics import FolderTopic
 from tracklake.sources.workspace import scratch_folder
 from tracklake.streaming.intake import ingest, read_journal, read_stored_records, summarize_batches
 
 SMALL_BATCH_SIZE = 1_000
+CAPPED_BATCHES = 3
 
-# The session setting that names the live topic, as kafka://host:port/name.
-LIVE_TOPIC_SETTING = "spark.tracklake.topic"
+_REPORTED_STEPS = 3
 
 
 def publish_exports_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,41 +47,39 @@ def ingest_topic_to_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     and uses up no room. Repeats stay, and the last batch may be short.
     """
     folder = scratch_folder(spark, "intake")
-    ingest(spark, _logged_topic(data_dir), folder, max_batches=None)
+    ingest(spark, _logged_topic(data_dir), folder)
     return read_stored_records(spark, folder)
 
 
 def ingest_capped_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume until three small batches are full; what each holds and what was skipped for it."""
     folder = scratch_folder(spark, "intake")
-    ingest(spark, _logged_topic(data_dir), folder, SMALL_BATCH_SIZE)
+    ingest(spark, _logged_topic(data_dir), folder, SMALL_BATCH_SIZE, CAPPED_BATCHES)
     return summarize_batches(read_journal(spark, folder))
 
 
-def publish_to_live_broker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send the exports to the session's live topic; what each of its partitions then holds.
+def log_running_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the exports and consume the topic; the progress that each job logged on its way.
 
-    A session that names no topic gets a folder in its place, and ``transport`` says so.
+    Both work in a few steps, and after each they log every 10,000th record that it passed.
     """
-    topic = _live_topic(spark) or FolderTopic(scratch_folder(spark, "topic"))
-    publish_exports(spark, export_folder(spark, data_dir), topic)
-    partitions = topic.read(spark).groupBy("topic_partition")
-    return partitions.agg(
-        F.count("*").alias("message_count"),
-        F.sum(messages.payload_size()).alias("byte_count"),
-        F.lit(topic.transport).alias("transport"),
+    folder, exports = scratch_folder(spark, "progress"), export_folder(spark, data_dir)
+    publish_exports(
+        spark,
+        exports,
+        FolderTopic(scratch_folder(spark, "topic")),
+        step_bytes=storage.size_in_bytes(spark, exports) // _REPORTED_STEPS + 1,
+        progress_log=ProgressLog(spark, folder, "publish"),
     )
-
-
-def ingest_from_live_broker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume the session's live topic until it falls idle; what each batch then holds.
-
-    A session that names no topic consumes the logged messages, and ``transport`` says so.
-    """
-    topic, folder = _live_topic(spark) or _logged_topic(data_dir), scratch_folder(spark, "intake")
-    ingest(spark, topic, folder, max_batches=None)
-    batches = summarize_batches(read_journal(spark, folder))
-    return batches.withColumn("transport", F.lit(topic.transport))
+    backlog = read_table(spark, data_dir, "track_messages").count()
+    ingest(
+        spark,
+        _logged_topic(data_dir),
+        scratch_folder(spark, "intake"),
+        step_messages=max(backlog // _REPORTED_STEPS, REPORT_EVERY),
+        progress_log=ProgressLog(spark, folder, "ingest"),
+    )
+    return read_progress(spark, folder)
 
 
 def decode_track_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,10 +159,5 @@ def intake_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.count_stages(read_table(spark, data_dir, "track_messages"))
 
 
-def _live_topic(spark: SparkSession) -> Topic | None:
-    address = spark.conf.get(LIVE_TOPIC_SETTING, None)
-    return open_topic(address) if address else None
-
-
 def _logged_topic(data_dir: str) -> FolderTopic:
     return FolderTopic(table_path(data_dir, "track_messages"))

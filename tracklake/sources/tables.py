@@ -20,6 +20,23 @@ SCHEMAS = {
     "cluster_centres": "cluster_id bigint, centre array<double>, divisor array<double>",
 }
 
+# Several releases kept as tables, each row under the name of its release.
+SCHEMAS |= {
+    f"release_{part}": f"row_id bigint, release_name string, {columns}"
+    for part, columns in {
+        "user_factors": SCHEMAS["user_factors"],
+        "item_factors": SCHEMAS["item_factors"],
+        "centres": SCHEMAS["cluster_centres"],
+        "genre_labels": SCHEMAS["genre_labels"],
+        "genre_trees": (
+            "split_feature array<int>, threshold array<double>, leaf_shares array<double>"
+        ),
+    }.items()
+}
+
+# The columns of Spark's source for whole files, which lists them unless content is asked for.
+LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 # By default a file stream ignores files dated a week before the newest one it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 

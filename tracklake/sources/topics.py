@@ -1,17 +1,17 @@
-"""The track topic: on a Kafka broker, or in a folder that stands in for one.
+"""The track topic: on a Kafka broker, or in a folder of Parquet files.
 
 Both kinds take a ``payload`` column and give rows of ``MESSAGE_SCHEMA``, so jobs run on either.
 """
 
+import re
 from dataclasses import dataclass
-from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.schema import MESSAGE_SCHEMA
 from tracklake.sources import storage
-from tracklake.sources.tables import stream_files
+from tracklake.sources.tables import LISTING_SCHEMA, stream_files
 
 # Delivery guarantees and batching of the track feed's producer.
 PRODUCER_OPTIONS = {
@@ -42,8 +42,6 @@ class FolderTopic:
     Set ``files_per_delivery`` only if older files hold earlier messages.
     """
 
-    transport: ClassVar[str] = "folder"
-
     path: str
     files_per_delivery: int | None = None
     idle_seconds: float | None = None
@@ -68,9 +66,21 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, from the earliest."""
+        return self._stream(spark, MESSAGE_SCHEMA, "parquet")
+
+    def stream_paths(self, spark: SparkSession) -> DataFrame:
+        """The same deliveries, each as the ``path`` of its files, for :meth:`read_paths`."""
+        return self._stream(spark, LISTING_SCHEMA, "binaryFile").select("path")
+
+    def read_paths(self, delivery: DataFrame) -> DataFrame:
+        """A delivery's messages as a table. Unlike a streamed one, it can be read in part."""
+        literal = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", file.path) for file in delivery.collect()]
+        return delivery.sparkSession.read.schema(MESSAGE_SCHEMA).parquet(*literal)
+
+    def _stream(self, spark: SparkSession, schema: str, file_format: str) -> DataFrame:
         limit = {"maxFilesPerTrigger": self.files_per_delivery} if self.files_per_delivery else {}
         path = storage.require(spark, self.path, "the topic folder")
-        return stream_files(spark, path, MESSAGE_SCHEMA, **limit)
+        return stream_files(spark, path, schema, file_format, **limit)
 
 
 @dataclass(frozen=True)
@@ -81,8 +91,6 @@ class BrokerTopic:
     the broker; ``group`` only names the consumer there.
     """
 
-    transport: ClassVar[str] = "kafka"
-
     servers: str
     name: str = "tracks"
     group: str = "tracklake"

@@ -1,8 +1,9 @@
 """The consumer job: topic messages become numbered CSV batches of a fixed size.
 
-Each delivery is first committed to a Parquet ``journal``, together with the running totals. The
-files in ``batches`` are then written from the journal, so any step can be repeated after a
-failure without losing, doubling or renumbering a record. Skipped messages stay in the journal.
+A delivery is worked off in bounded ranges of message ids. Each range is validated once and
+committed to a Parquet ``journal``, together with the running totals. The files in ``batches`` are
+then written from the journal, so any step can be repeated after a failure without losing, doubling
+or renumbering a record. Skipped messages stay in the journal.
 """
 
 import logging
@@ -12,6 +13,7 @@ from dataclasses import asdict, dataclass
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tracklake.errors import TracklakeError, UnusableInputError
 from tracklake.functions.csv_text import tidy_record
@@ -26,16 +28,21 @@ from tracklake.operators.messages import (
 from tracklake.operators.positions import number_rows, with_batch_numbers
 from tracklake.schema import TRACK_COLUMNS, as_schema
 from tracklake.sources import storage
-from tracklake.sources.commits import Commits
+from tracklake.sources.commits import Commits, staging_folder
 from tracklake.sources.csv_folders import write_files
+from tracklake.sources.progress import ProgressLog
 from tracklake.sources.topics import BrokerTopic, Topic
-from tracklake.streaming.runner import await_end, read_once, start_stream
+from tracklake.streaming.runner import DeliveryHandler, await_end, read_once, start_stream
 
 log = logging.getLogger(__name__)
 
-# The size of a training batch, and how many one intake fills.
+# The size of a training batch.
 BATCH_SIZE = 386_588
-MAX_BATCHES = 3
+
+_STEP_MESSAGES_PER_CORE = 2_000_000
+
+# A range ends at the last of this many sampled ids, which fixes its size within a few percent.
+_SAMPLED_PER_STEP = 400
 
 _LINE_END = "\r\n"
 _JOURNAL_TYPES = {
@@ -59,6 +66,7 @@ class Progress:
     skipped: int = 0
     delivery: int = -1
     last_message_id: int | None = None
+    last_record_id: int | None = None
 
     @property
     def in_full_batches(self) -> int:
@@ -80,9 +88,11 @@ def ingest(
     topic: Topic,
     folder: str,
     batch_size: int = BATCH_SIZE,
-    max_batches: int | None = MAX_BATCHES,
+    max_batches: int | None = None,
     *,
     full_batches_only: bool = False,
+    step_messages: int | None = None,
+    progress_log: ProgressLog | None = None,
 ) -> Progress:
     """Store the topic's well-formed records in ``batch_folder(folder)`` as ``batch_N.csv``.
 
@@ -91,18 +101,16 @@ def ingest(
     it up and numbers on; given a higher limit, it starts with the first message left over.
 
     With ``full_batches_only`` a short batch waits in the journal instead, so that no file
-    changes after it has appeared. Jobs that read each new file just once need that.
+    changes after it has appeared. ``step_messages`` is about how many messages one range holds;
+    by default it follows the size of the cluster. ``progress_log`` is added to after each range.
     """
     if batch_size < 1 or (max_batches is not None and max_batches < 1):
         raise UnusableInputError("The batch size and the batch limit must be at least 1")
-    intake = _Intake(spark, folder, batch_size, max_batches)
+    step = step_messages or _STEP_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism
+    intake = _Intake(spark, folder, batch_size, max_batches, step, progress_log)
     try:
         if intake.room != 0:
-            is_live = topic.idle_seconds is not None
-            # Numbering reads a delivery three times: cheap for files, but not for a broker.
-            take = read_once(intake.take) if isinstance(topic, BrokerTopic) else intake.take
-            query = start_stream(topic.stream(spark), folder, take, keep_running=is_live)
-            await_end(query, topic.idle_seconds)
+            await_end(_follow(spark, topic, folder, intake.take), topic.idle_seconds)
     except StreamingQueryException:
         if not intake.stopped_at_limit:
             raise
@@ -111,6 +119,8 @@ def ingest(
             intake.close()
     done = intake.progress
     log.info("%d records in %d batches; %d skipped", done.accepted, done.batches, done.skipped)
+    if progress_log:
+        progress_log.finish(done.accepted, done.last_record_id)
     return done
 
 
@@ -150,6 +160,20 @@ def summarize_batches(journal: DataFrame) -> DataFrame:
     )
 
 
+def _follow(
+    spark: SparkSession, topic: Topic, folder: str, take: DeliveryHandler
+) -> StreamingQuery:
+    """Hand ``take`` each delivery in a form of which it can read some columns or a range of ids."""
+
+    def take_files(paths: DataFrame, delivery: int) -> None:
+        take(topic.read_paths(paths), delivery)
+
+    is_live = topic.idle_seconds is not None
+    if isinstance(topic, BrokerTopic):
+        return start_stream(topic.stream(spark), folder, read_once(take), keep_running=is_live)
+    return start_stream(topic.stream_paths(spark), folder, take_files, keep_running=is_live)
+
+
 def _journal(spark: SparkSession, folder: str) -> Commits:
     return Commits(spark, f"{folder}/journal", "entry")
 
@@ -157,8 +181,18 @@ def _journal(spark: SparkSession, folder: str) -> Commits:
 class _Intake:
     """One run of the consumer on a folder."""
 
-    def __init__(self, spark: SparkSession, folder: str, batch_size: int, max_batches: int | None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        batch_size: int,
+        max_batches: int | None,
+        step_messages: int,
+        progress_log: ProgressLog | None,
+    ):
         self.spark = spark
+        self.step_messages = step_messages
+        self.progress_log = progress_log
         self.batches = batch_folder(folder)
         self.journal = _journal(spark, folder)
         self.batch_size = batch_size
@@ -188,11 +222,16 @@ class _Intake:
         """Store what is new in a delivery, and write the batches that it fills."""
         if delivery < self.progress.delivery:
             raise UnusableInputError(f"The checkpoint is older than {self.journal.folder}")
-        if delivery == self.progress.delivery and self.progress.last_message_id is not None:
-            messages = messages.where(F.col("message_id") > self.progress.last_message_id)
-        self._add_entry(messages, delivery)
-        self._write_batches(self.progress.in_full_batches)
-        log.info("Processed %d records", self.progress.accepted)
+        is_drained = False
+        while not is_drained and self.room != 0:
+            left, message_id = messages, F.col("message_id")
+            if delivery == self.progress.delivery and self.progress.last_message_id is not None:
+                left = messages.where(message_id > self.progress.last_message_id)
+            last = self._end_of_range(left.select(message_id))
+            is_drained = last is None
+            self._add_entry(left if is_drained else left.where(message_id <= last), delivery)
+            self._write_batches(self.progress.in_full_batches)
+            log.info("Processed %d records", self.progress.accepted)
         if self.room == 0:
             self.stopped_at_limit = True
             raise BatchLimitReached(f"All {self.progress.batches} batches are full; stopping")
@@ -203,10 +242,31 @@ class _Intake:
         if not self._is_closed():
             storage.write_json(self.spark, f"{self.journal.path(self.entry)}/_closed", True)
 
+    def _end_of_range(self, ids: DataFrame) -> int | None:
+        """The id up to which the next range goes; None if it takes all ``ids``."""
+        size = self.step_messages
+        if self.room is not None:
+            size = min(size, self.room + self.room // 4 + _SAMPLED_PER_STEP)
+        wanted = min(size, _SAMPLED_PER_STEP)
+        lowest = ids.sample(wanted / size, seed=self.entry).sort("message_id").take(wanted)
+        return lowest[-1].message_id if len(lowest) == wanted else None
+
     def _add_entry(self, messages: DataFrame, delivery: int) -> None:
-        before, message_id = self.progress, F.col("message_id")
-        checked, room_taken = check_messages(messages), is_accepted().cast("int")
-        numbered = number_rows(checked, message_id, width=room_taken, limit=self.room)
+        """Validate a range into a table of its own, as numbering reads it more than once."""
+        before, checked = self.progress, check_messages(messages)
+        with staging_folder(self.spark, self.journal.folder) as staging:
+            path = f"{staging}/checked"
+            count = write_observed(checked, lambda rows: rows.write.parquet(path), n=F.count("*"))
+            self._commit(self.spark.read.schema(checked.schema).parquet(path), count["n"], delivery)
+        if self.progress_log:
+            records = self.journal.read(_JOURNAL_SCHEMA, [self.entry]).where(is_accepted())
+            number = (F.col("batch_no") - 1) * self.batch_size + F.col("row_no")
+            numbered = records.select(number.alias("record_count"), "message_id")
+            self.progress_log.advance(before.accepted, self.progress.accepted, numbered)
+
+    def _commit(self, checked: DataFrame, count: int, delivery: int) -> None:
+        before, message_id, width = self.progress, F.col("message_id"), is_accepted().cast("int")
+        numbered = number_rows(checked, message_id, width=width, limit=self.room, row_count=count)
         placed = numbered.rows.withColumn("position", F.col("position") + before.accepted)
         with self.journal.add(self.entry + 1) as path:
             seen = write_observed(
@@ -214,6 +274,7 @@ class _Intake:
                 lambda rows: rows.write.parquet(path),
                 skipped=F.count_if(~is_accepted()),
                 last=F.max(message_id),
+                last_record=F.max(F.when(is_accepted(), message_id)),
             )
             so_far = before.last_message_id if delivery == before.delivery else None
             after = Progress(
@@ -222,6 +283,7 @@ class _Intake:
                 skipped=before.skipped + (seen["skipped"] or 0),
                 delivery=delivery,
                 last_message_id=so_far if seen["last"] is None else seen["last"],
+                last_record_id=seen["last_record"] if numbered.total else before.last_record_id,
             )
             storage.write_json(self.spark, f"{path}/_progress.json", asdict(after))
         self.entry, self.progress = self.entry + 1, after
