@@ -1,6 +1,7 @@
 """Properties of the physical plans that results do not show, but large inputs depend on."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,10 +63,20 @@ def test_a_busy_listener_is_split_before_their_ratings_are_grouped(spark, execut
 def test_only_short_scans_are_shuffled_to_spread_them(spark, executed_plan):
     long_scan = spark.range(100, numPartitions=3 * spark.sparkContext.defaultParallelism)
     assert "Exchange" not in executed_plan(on_all_cores(long_scan))
-    assert "Exchange" not in executed_plan(lay_out(long_scan, 10**9))
     assert "Exchange" in executed_plan(on_all_cores(long_scan.coalesce(1)))
 
 
+def test_training_rows_are_laid_out_alike_and_evenly_however_they_are_stored(spark):
+    def tasks(partitions):
+        rows = spark.range(4000, numPartitions=partitions).selectExpr("id % 2 * id AS key")
+        return lay_out(rows, 2 * 10**7).select(F.spark_partition_id(), "key").collect()
+
+    laid_out = tasks(1)
+    assert laid_out == tasks(3 * spark.sparkContext.defaultParallelism)
+    assert sorted(key for _, key in laid_out) == sorted(at % 2 * at for at in range(4000))
+    assert max(Counter(task for task, _ in laid_out).values()) < 500
+
+
 def test_a_small_table_of_queries_is_searched_on_all_cores(spark, data_dir):
     found = recommendations.top_unrated_tracks(spark, data_dir)
     assert found.select(F.spark_partition_id()).distinct().count() == full_width(spark)

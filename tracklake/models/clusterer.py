@@ -1,19 +1,18 @@
 """The song clusterer: k-means centres on audio features scaled to unit standard deviation."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
 
-import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.errors import UnusableInputError
 from tracklake.functions.arrays import number_array
-from tracklake.models.seeding import sample_points, starting_centres
-from tracklake.models.training import lay_out
+from tracklake.models.training import SEED, lay_out
 from tracklake.operators.features import FeatureScale, scaled_values
 from tracklake.operators.frames import small_table, with_costly_column
 from tracklake.schema import FEATURES, IMPUTED_FEATURES
@@ -24,7 +23,10 @@ from tracklake.sources.workspace import materialize
 # How many clusters the service knows, and when fitting them stops.
 CLUSTERS = 2
 ITERATIONS = 20
-TOLERANCE = 1e-4
+TOLERANCE = 1e-3
+
+# One start can end in a poor split, above all if many rows are copies of one.
+STARTS = 4
 
 # Centres travel inside query plans, so a stored table of them is refused beyond this size.
 MOST_CENTRES = 1_000
@@ -97,8 +99,8 @@ def describe_cluster(cluster_id: Column) -> Column:
 
 
 def fit_clusterer(filled: DataFrame, scale: FeatureScale, k: int = CLUSTERS) -> Clusterer:
-    """Fit ``k`` centres to all ``filled`` rows. Ids run by falling energy."""
-    return _fit(filled, scale, _sample(filled, scale), k)
+    """The cheapest ``k`` centres from a few starts on all rows. Ids run by falling energy."""
+    return _fit(_stored_features(filled, scale), scale, k)
 
 
 def sweep_cluster_counts(
@@ -106,10 +108,9 @@ def sweep_cluster_counts(
 ) -> DataFrame:
     """Fit each number of clusters ``k``; per cluster, its ``centre``, size and ``cost``."""
     features = _stored_features(filled, scale)
-    sample = _sample(features, scale)
 
     def try_count(k: int) -> list[tuple]:
-        return [(k, *cluster) for cluster in _summarize(features, _fit(features, scale, sample, k))]
+        return [(k, *cluster) for cluster in _summarize(features, _fit(features, scale, k))]
 
     found = run_together(filled.sparkSession, (partial(try_count, k) for k in counts))
     return small_table(filled.sparkSession, list(chain(*found)), f"k int, {_SUMMARY_SCHEMA}")
@@ -123,7 +124,7 @@ def refine_centres(
     Ids and scaling stay, and so does a centre without rows.
     """
     features = _stored_features(filled, scale)
-    model = _iterate(features, start, tolerance=0.0)
+    model = _iterate(features, start)
     return model, small_table(filled.sparkSession, _summarize(features, model), _SUMMARY_SCHEMA)
 
 
@@ -136,28 +137,34 @@ def _stored_features(filled: DataFrame, scale: FeatureScale) -> DataFrame:
     return materialize(lay_out(filled.select(*IMPUTED_FEATURES), scale.row_count))
 
 
-def _sample(filled: DataFrame, scale: FeatureScale) -> np.ndarray:
+def _fit(features: DataFrame, scale: FeatureScale, k: int) -> Clusterer:
     scaled = F.array(*scaled_values(IMPUTED_FEATURES, scale.deviations))
-    return sample_points(filled.select(scaled), scale.row_count)
+    points = features.select(array_to_vector(scaled).alias("features"))
+    # MLlib fails on fewer than k distinct points. Each of those is best made a centre of its own.
+    if features.agg(F.approx_count_distinct(F.xxhash64(scaled))).first()[0] <= 2 * k:
+        distinct = sorted(row[0] for row in features.select(scaled).distinct().take(k))
+        if len(distinct) < k:
+            return Clusterer(dict(enumerate(distinct)), scale.deviations).by_falling_energy()
 
+    def from_start(start: int) -> tuple[float, list[list[float]]]:
+        model = KMeans(k=k, maxIter=ITERATIONS, tol=TOLERANCE, seed=SEED + start).fit(points)
+        return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
 
-def _fit(filled: DataFrame, scale: FeatureScale, sample: np.ndarray, k: int) -> Clusterer:
-    start = Clusterer(dict(enumerate(starting_centres(sample, k))), scale.deviations)
-    return _iterate(filled, start, TOLERANCE).by_falling_energy()
+    fits = run_together(features.sparkSession, (partial(from_start, at) for at in range(STARTS)))
+    return Clusterer(dict(enumerate(min(fits)[1])), scale.deviations).by_falling_energy()
 
 
-def _iterate(filled: DataFrame, model: Clusterer, tolerance: float) -> Clusterer:
-    """Move each centre to the mean of its rows, until that saves at most ``tolerance`` of the cost.
+def _iterate(filled: DataFrame, model: Clusterer) -> Clusterer:
+    """Move each centre to the mean of its rows, until none moves.
 
     Spark's DataFrame k-means cannot begin at given centres, so an iteration is a plain aggregate
     over all rows that returns one row per cluster.
     """
     for _ in range(ITERATIONS):
-        clusters, before = _measure(filled, model), model.centres
-        model = Clusterer(before | {row.cluster_id: row.mean for row in clusters}, model.divisors)
-        saved = (row.tracks * math.dist(row.mean, before[row.cluster_id]) ** 2 for row in clusters)
-        if sum(saved) <= tolerance * sum(row.cost for row in clusters):
+        moved = model.centres | {row.cluster_id: row.mean for row in _measure(filled, model)}
+        if moved == model.centres:
             break
+        model = Clusterer(moved, model.divisors)
     return model
 
 

@@ -3,8 +3,7 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tracklake.operators.frames import is_short_scan
+from pyspark.sql import functions as F
 
 # The seed of every fit, so that the same rows give the same models.
 SEED = 42
@@ -23,13 +22,16 @@ def training_tasks(spark: SparkSession, row_count: int) -> int:
 
 
 def lay_out(rows: DataFrame, row_count: int) -> DataFrame:
-    """Share stored training rows between the tasks of a fit, in a fixed order.
+    """Share training rows between the tasks of a fit, in an order that their values alone decide.
 
     Fits sample by position. With the order fixed, a partition that is recomputed after an
-    executor was lost yields the same sample, and a repeated fit the same model. A long scan is
-    even and ordered as it is, so only a short one is shuffled and sorted.
+    executor was lost yields the same sample, and the same rows give the same model however they
+    are stored. Copies of a row are counted first and then dealt out over all tasks.
     """
-    tasks = training_tasks(rows.sparkSession, row_count)
-    if is_short_scan(rows):
-        return rows.repartition(tasks).sortWithinPartitions(*rows.columns)
-    return rows.coalesce(tasks)
+    tasks, names = training_tasks(rows.sparkSession, row_count), rows.columns
+    copies, turn = F.col("_copies"), F.col("_turn")
+    turns = F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(tasks)) - 1))
+    shares = rows.groupBy(*names).agg(F.count("*").alias("_copies")).withColumn("_turn", turns)
+    dealt = shares.repartitionById(tasks, F.pmod(F.hash(*names) + turn, tasks).cast("int"))
+    own_copies = F.array_repeat(F.struct(*names), F.ceil((copies - turn) / tasks).cast("int"))
+    return dealt.sortWithinPartitions(*names).select(F.inline(own_copies))

@@ -19,7 +19,7 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
-def is_short_scan(rows: DataFrame) -> bool:
+def _is_short_scan(rows: DataFrame) -> bool:
     """Whether ``rows``, read from storage without a shuffle, make at most two tasks per core.
 
     Such input may sit in just one of them, since a row group or a CSV file is not split. It is
@@ -31,7 +31,7 @@ def is_short_scan(rows: DataFrame) -> bool:
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a short scan before work that is costly per row. A long one is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if is_short_scan(rows) else rows
+    return rows.repartition(cores) if _is_short_scan(rows) else rows
 
 
 def join_hot_keys(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
