@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tracklake.errors import UnusableInputError
 from tracklake.functions.arrays import dot, mean_vector
 from tracklake.models.training import SEED, training_tasks
+from tracklake.operators.fold_in import fold_in
 from tracklake.operators.interactions import derive_ratings, report_ratings
 from tracklake.operators.positions import number_rows
 from tracklake.operators.top_k import RECOMMENDATION_COUNT, top_k
@@ -123,8 +124,8 @@ def fit_on_ratings(
 
     ALS needs 32-bit ids. They are numbered rather than hashed, so that none are merged. It also
     solves for each id in one task, so a user or item with more than ``ratings_per_id`` ratings
-    deals them out to several stand-ins. The penalty is per rating, so each stand-in estimates
-    the same vector, and their mean is kept.
+    deals them out to several stand-ins. Every fit ends with one more round on the real ids, each
+    solved exactly from the summed normal equations of all its ratings.
     """
     pairs = materialize(pairs.select(user, item, "rating"))
     numberings = [partial(_number_ids, pairs, column, ratings_per_id) for column in (user, item)]
@@ -135,10 +136,14 @@ def fit_on_ratings(
     stand_in = F.col("first_id") + F.pmod(F.hash(user, item), F.col("stand_ins"))
     with_users = pairs.join(users, user).select(*pairs.columns, stand_in.alias("_user"))
     ratings = with_users.join(items, item).select("_user", stand_in, "rating")
-    model = _factorize(ratings, count)
-    return Recommender(
-        users=_mean_vectors(model.userFactors, users), items=_mean_vectors(model.itemFactors, items)
-    )
+
+    def solve(key: str, fixed: DataFrame) -> DataFrame:
+        solved = fold_in(pairs, fixed, RANK, PENALTY, key)
+        return materialize(solved.select(key, F.col("features").cast("array<float>")))
+
+    rough_users = materialize(_mean_vectors(_factorize(ratings, count).userFactors, users))
+    item_vectors = solve(item, rough_users)
+    return Recommender(users=solve(user, item_vectors), items=item_vectors)
 
 
 def _number_ids(pairs: DataFrame, column: str, ratings_per_id: int) -> DataFrame:

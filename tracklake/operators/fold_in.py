@@ -1,4 +1,4 @@
-"""Vectors for new listeners from their ratings, with the track vectors held fixed."""
+"""Vectors for one side of the ratings, such as new listeners, with the other side's held fixed."""
 
 from collections.abc import Iterator
 
@@ -9,23 +9,25 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.kernels import solve_non_negative, to_lists, to_matrix
 
-_RESULT_SCHEMA = "user_id bigint, pair_count bigint, features array<double>, loss double"
+_SOLUTION = "pair_count bigint, features array<double>, loss double"
 
 
-def fold_in(pairs: DataFrame, item_factors: DataFrame, rank: int, penalty: float) -> DataFrame:
-    """Per listener, the non-negative ``features`` with the least regularised squared error.
+def fold_in(
+    pairs: DataFrame, fixed: DataFrame, rank: int, penalty: float, key: str = "user_id"
+) -> DataFrame:
+    """Per ``key``, the non-negative ``features`` with the least regularised squared error.
 
-    The ``loss`` is that of training: squared errors, plus ``penalty`` per rating times the
-    vector's squared length. Spark sums each listener's normal equations, so even a very busy
-    account arrives at the solver as one short row.
+    ``fixed`` has the other key of the ``pairs`` and its ``features``. The ``loss`` is that of
+    training: squared errors, plus ``penalty`` per rating times the vector's squared length. Spark
+    sums each key's normal equations, so even a very busy one reaches the solver as one short row.
     """
     upper = np.triu_indices(rank)
     products = ", ".join(f"sum(vector[{i}] * vector[{j}])" for i, j in zip(*upper, strict=True))
     targets = ", ".join(f"sum(vector[{i}] * rating)" for i in range(rank))
     equations = (
-        pairs.join(item_factors, "track_id")
+        pairs.join(fixed, fixed.columns[0])
         .withColumn("vector", F.col("features").cast("array<double>"))
-        .groupBy("user_id")
+        .groupBy(key)
         .agg(
             F.count("*").alias("pair_count"),
             F.sum(F.col("rating") ** 2).alias("squares"),
@@ -44,8 +46,8 @@ def fold_in(pairs: DataFrame, item_factors: DataFrame, rank: int, penalty: float
             best = solve_non_negative(matrix, target)
             change = np.einsum("ni,ni->n", np.einsum("nij,nj->ni", matrix, best) - 2 * target, best)
             loss = np.maximum(batch["squares"].to_numpy() + change, 0.0)
-            listeners = batch.select(["user_id", "pair_count"])
-            with_vectors = listeners.append_column("features", to_lists(best))
+            counted = batch.select([key, "pair_count"])
+            with_vectors = counted.append_column("features", to_lists(best))
             yield with_vectors.append_column("loss", pa.array(loss))
 
-    return equations.mapInArrow(solve, _RESULT_SCHEMA)
+    return equations.mapInArrow(solve, f"{key} {equations.dtypes[0][1]}, {_SOLUTION}")
