@@ -61,14 +61,11 @@ class Commits:
 
     def read(self, schema: str, numbers: Iterable[int] | None = None) -> DataFrame:
         """The Parquet rows of the given commits, or of all."""
-        return self.read_numbered(schema, numbers).drop(self.label)
-
-    def read_numbered(self, schema: str, numbers: Iterable[int] | None = None) -> DataFrame:
-        """The same rows, each with the number of its commit."""
         reader = self.spark.read.schema(f"{schema}, {self.label} bigint")
         if numbers is None:
-            return reader.parquet(storage.make_folder(self.spark, self.folder))
-        return reader.option("basePath", self.folder).parquet(*map(self.path, numbers))
+            return reader.parquet(storage.make_folder(self.spark, self.folder)).drop(self.label)
+        reader = reader.option("basePath", self.folder)
+        return reader.parquet(*map(self.path, numbers)).drop(self.label)
 
 
 def new_version(spark: SparkSession, folder: str) -> AbstractContextManager[str]:

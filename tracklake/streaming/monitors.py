@@ -10,7 +10,7 @@ from tracklake.functions.times import start_of_hour
 from tracklake.operators.audits import count_outcomes
 from tracklake.operators.cleaning import training_rows
 from tracklake.operators.features import profile_features
-from tracklake.operators.frames import latest_per_key, small_table
+from tracklake.operators.frames import small_table
 from tracklake.operators.messages import decode_tracks
 from tracklake.operators.requests import with_status
 from tracklake.schema import FEATURES, TRACK_TYPES
@@ -20,7 +20,7 @@ from tracklake.streaming.runner import await_end, deliveries, start_stream, stor
 
 def monitor_outcomes(messages: DataFrame, folder: str) -> DataFrame:
     """Accepted and skipped messages per topic partition and reason."""
-    return _keep_current(count_outcomes(messages), ["topic_partition", "outcome"], folder)
+    return _keep_current(count_outcomes(messages), folder)
 
 
 def monitor_features(messages: DataFrame, folder: str) -> DataFrame:
@@ -33,7 +33,7 @@ def monitor_features(messages: DataFrame, folder: str) -> DataFrame:
         "mean",
         "stddev",
     )
-    current = _keep_current(profile, ["feature"], folder)
+    current = _keep_current(profile, folder)
     features = small_table(messages.sparkSession, [[name] for name in FEATURES], "feature string")
     return features.join(current, "feature", "left").fillna(0, ["valid_count", "missing_count"])
 
@@ -44,14 +44,13 @@ def monitor_requests(requests: DataFrame, folder: str) -> DataFrame:
     judged = with_status(requests).withColumn("hour_start", start_of_hour(F.col("received_at")))
     distinct = drop_copies(judged.select("request_id", *keys), "request_id")
     counts = distinct.groupBy(*keys).agg(F.count("*").alias("request_count"))
-    return _keep_current(counts, keys, folder, large_state=True)
+    return _keep_current(counts, folder, large_state=True)
 
 
-def _keep_current(
-    figures: DataFrame, keys: list[str], folder: str, large_state: bool = False
-) -> DataFrame:
-    """Store the rows that each delivery changes; a key's current row is the one stored last."""
-    changes = deliveries(figures.sparkSession, folder)
-    await_end(start_stream(figures, folder, store_once(changes), large_state=large_state))
-    stored = changes.read_numbered(figures.schema.toDDL())
-    return latest_per_key(stored, keys, [changes.label]).select(*figures.columns)
+def _keep_current(figures: DataFrame, folder: str, large_state: bool = False) -> DataFrame:
+    """Store all the figures after each delivery, so that only the last one has to be read."""
+    tables, schema = deliveries(figures.sparkSession, folder), figures.schema.toDDL()
+    store = store_once(tables)
+    await_end(start_stream(figures, folder, store, output_mode="complete", large_state=large_state))
+    latest = tables.latest()
+    return tables.read(schema, None if latest is None else [latest])

@@ -32,15 +32,16 @@ def start_stream(
     folder: str,
     handle: DeliveryHandler,
     *,
+    output_mode: str = "update",
     keep_running: bool = False,
     large_state: bool = False,
 ) -> StreamingQuery:
-    """Hand the new or changed rows of each delivery, with its number, to ``handle``.
+    """Hand each delivery's rows, by default the new or changed ones, and number to ``handle``.
 
     Unless told to keep running, the query ends once it has handled all input present at its start.
     """
     writer = (
-        stream.writeStream.outputMode("update")
+        stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .foreachBatch(handle)
     )
