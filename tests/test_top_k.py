@@ -8,10 +8,11 @@ import pytest
 from tests.helpers import assert_same_rows, duckdb_over, settings
 from tracklake.functions.kernels import best_items, solve_non_negative
 from tracklake.operators.frames import small_table
-from tracklake.operators.top_k import approximate_top_k, top_k
+from tracklake.operators.neighbours import approximate_top_k, nearest_others
+from tracklake.operators.top_k import top_k
 from tracklake.plans import recommendations
 from tracklake.plans.inputs import stored_factors
-from tracklake.plans.shared_sql import LATEST_RATINGS
+from tracklake.plans.shared_sql import FILLED, LATEST_RATINGS
 from tracklake.sources.tables import read_table
 
 
@@ -85,14 +86,41 @@ def assert_nearly_best(found, queries, items):
 @pytest.mark.parametrize("same_length", [False, True])
 def test_approximate_search_keeps_its_recall_whatever_the_lengths(spark, same_length):
     rng = np.random.default_rng(8)
-    vectors = rng.exponential(size=(3000, 10))
+    vectors = rng.exponential(size=(20_000, 10))
     if same_length:
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     items = {f"t{at}": vector for at, vector in enumerate(np.float32(vectors))}
     queries = dict(enumerate(np.float32(rng.exponential(size=(1500, 10)))))
     queries[0] *= 0
-    found = approximate_top_k(*tables(spark, queries, items), probes=64).collect()
+    found = approximate_top_k(*tables(spark, queries, items)).collect()
     assert_nearly_best(found, queries, items)
+    sharded = approximate_top_k(*tables(spark, queries, items), shard_rows=3000).collect()
+    assert_same_rows((row[::3] for row in sharded), (row[::3] for row in found))
+
+
+@pytest.mark.parametrize("count", [0, 1, 4, 300])
+def test_equal_vectors_are_neighbours_but_none_is_its_own(spark, count):
+    _, items = tables(spark, {}, {f"t{at}": [float(at % 2), 0.0] for at in range(count)})
+    found = nearest_others(items, "other").collect()
+    assert len({(row.track_id, row.other) for row in found}) == count * min(count - 1, 10)
+    assert all(row.track_id != row.other and row.distance <= (count < 30) for row in found)
+    assert len({row[:2] for row in found if row.rank <= 10}) == len(found)
+
+
+def test_similar_sounding_tracks_are_nearly_the_nearest(spark, data_dir):
+    with duckdb_over(data_dir) as database:
+        rows = database.sql(f"WITH {FILLED} SELECT id, track_id, vector FROM filled").df()
+    rows["vector"] = list(np.stack(rows.vector) / np.stack(rows.vector).std(axis=0, ddof=1))
+    sounds = rows.sort_values("id").groupby("track_id").vector.first()
+    matrix, found = np.stack(sounds), recommendations.similar_sounding_tracks(spark, data_dir)
+    hits = []
+    for track_id, own in found.toPandas().sort_values("rank").groupby("track_id"):
+        distances = np.linalg.norm(matrix - sounds[track_id], axis=1)
+        listed = list(zip(own.distance, own.similar_track_id, strict=True))
+        assert own["rank"].tolist() == list(range(1, 11)) and listed == sorted(set(listed))
+        assert np.allclose(own.distance, distances[sounds.index.get_indexer(own.similar_track_id)])
+        hits += list(own.distance <= np.sort(distances)[10] + 1e-9)
+    assert len(hits) == 10 * len(sounds) and np.mean(hits) >= 0.95
 
 
 def test_approximate_tracks_of_the_stored_recommender(spark, data_dir):

@@ -23,7 +23,7 @@ def mean_vector(vectors: Column, size: int) -> Column:
     return F.array(*(F.avg(vectors[at]) for at in range(size)))
 
 
-def constant_array(values: Sequence[float] | Sequence[str], kind: str) -> Column:
+def constant_array(values: Sequence, kind: str) -> Column:
     """``values`` as an array of the SQL type ``kind``.
 
     They reach Spark as one text. ``lit`` makes a call and a plan node for each, which takes

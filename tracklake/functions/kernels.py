@@ -1,6 +1,7 @@
-"""The only code that runs in Python on executors: array arithmetic on one Arrow batch at a time."""
+"""What the track jobs run in Python on executors: array arithmetic on one batch at a time."""
 
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ ROUNDING_SLACK = 1e-12
 
 _QUERIES_AT_ONCE = 1024
 _MOST_ITEMS_AT_ONCE = 2048
+_SCORES_AT_ONCE = 2**20
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -85,6 +87,51 @@ def _keep_best(
     chosen[touched], scores[touched] = item[best], score[best]
 
 
+def best_columns(
+    queries: np.ndarray, score: Callable[[np.ndarray], np.ndarray], width: int, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each query, the places and values of the ``k`` largest of its ``width`` scores.
+
+    They come in no order. ``score`` is called for as many queries at a time as fit in memory.
+    """
+    k, step = min(k, width), max(1, _SCORES_AT_ONCE // width)
+    places, values = np.empty((len(queries), k), dtype=np.int32), np.empty((len(queries), k))
+    for first in range(0, len(queries), step):
+        some, scores = slice(first, first + step), score(queries[first : first + step])
+        places[some] = scores.argmax(1)[:, None] if k == 1 else scores.argpartition(-k)[:, -k:]
+        values[some] = np.take_along_axis(scores, places[some], axis=1)
+    return places, values
+
+
+def best_in_lists(
+    queries: np.ndarray,
+    probed: np.ndarray,
+    items: np.ndarray,
+    bonus: np.ndarray,
+    lists: np.ndarray,
+    k: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a query and its ``k`` best items by dot product plus ``bonus``.
+
+    ``lists`` is ascending and has each item's list; a query sees the lists in its ``probed`` row.
+    """
+    chosen, scores = np.zeros((probed.size, k), np.int32), np.full((probed.size, k), -np.inf)
+    visits = np.argsort(probed, axis=None, kind="stable")
+    visited = probed.ravel()[visits]
+    for number in np.intersect1d(visited, lists):
+        own = visits[slice(*np.searchsorted(visited, [number, number + 1]))]
+        start, end = np.searchsorted(lists, [number, number + 1])
+        members, extra = items[start:end].T, bonus[start:end]
+        places, values = best_columns(
+            queries[own // probed.shape[1]], lambda some: some @ members + extra, end - start, k
+        )
+        chosen[own, : end - start], scores[own, : end - start] = start + places, values
+    chosen, scores = chosen.reshape(len(queries), -1), scores.reshape(len(queries), -1)
+    places, values = best_columns(scores, np.asarray, scores.shape[1], k)
+    query, place = np.nonzero(values > -np.inf)
+    return query, chosen[query, places[query, place]]
+
+
 def solve_non_negative(matrices: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For each positive definite ``A`` and vector ``b``, the ``x >= 0`` minimising x'Ax - 2b'x.
 

@@ -51,38 +51,6 @@ def top_k(
     return search.across_shards()
 
 
-def approximate_top_k(
-    queries: DataFrame,
-    items: DataFrame,
-    k: int = RECOMMENDATION_COUNT,
-    *,
-    recall: float = 0.97,
-    probes: int = 512,
-) -> DataFrame:
-    """Nearly the ``k`` best items of each query, with their true scores.
-
-    Few items are ever among anyone's best. A sample of the queries finds them by an exact
-    search, and all queries then search only that pool. How often a probe's best items were also
-    found by another probe estimates the recall; the sample grows until that reaches ``recall``,
-    at worst until it holds every query and the result is exact.
-    """
-    query_key, item_key = queries.columns[0], items.columns[0]
-    total = queries.count()
-    draw = F.pmod(F.xxhash64(query_key), F.lit(max(total, 1)))
-    while probes < total:
-        found = top_k(queries.where(draw < probes), items, 2 * k)
-        pool = materialize(
-            found.groupBy(item_key).agg(
-                F.count("*").alias("finders"), F.count_if(F.col("rank") <= k).alias("needs")
-            )
-        )
-        shared = F.sum(F.when(F.col("finders") > 1, F.col("needs")))
-        if (pool.agg(shared / F.sum("needs")).first()[0] or 0.0) >= recall:
-            return top_k(queries, items.join(pool, item_key, "left_semi"), k)
-        probes *= 4
-    return top_k(queries, items, k)
-
-
 @dataclass(frozen=True)
 class _Search:
     queries: DataFrame

@@ -1,17 +1,20 @@
 """Listeners' own ratings, and recommendations from the stored listener and track vectors."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracklake.jobs.answers import answer_listeners
 from tracklake.models.recommender import PENALTY, RANK, Recommender
 from tracklake.operators import recommendations
 from tracklake.operators import requests as api
-from tracklake.operators.catalogue import find_listings
+from tracklake.operators.catalogue import find_listings, prepare_tracks
+from tracklake.operators.features import scaled_values
 from tracklake.operators.fold_in import fold_in
 from tracklake.operators.interactions import latest_ratings, unknown_listeners
-from tracklake.operators.top_k import approximate_top_k, top_k
+from tracklake.operators.neighbours import approximate_top_k, nearest_others
+from tracklake.operators.top_k import top_k
 from tracklake.plans.inputs import kept_tracks, requests_to, stored_factors
-from tracklake.schema import DETAIL_COLUMNS
+from tracklake.schema import DETAIL_COLUMNS, IMPUTED_FEATURES
 from tracklake.sources.commits import replace_table
 from tracklake.sources.tables import read_table
 from tracklake.sources.workspace import materialize, scratch_folder
@@ -44,10 +47,21 @@ def top_unrated_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the ten best-scored tracks of each listener, searched in a small pool of tracks."""
+    """Nearly the ten best-scored tracks of each listener, from a few promising track lists."""
     return approximate_top_k(*stored_factors(spark, data_dir))
 
 
+def similar_sounding_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every catalogue track, nearly the ten others whose scaled audio features are closest.
+
+    This needs no ratings. A track that is listed more than once sounds like its first listing.
+    """
+    filled, scale = prepare_tracks(read_table(spark, data_dir, "tracks"))
+    sound = F.min_by(F.array(*scaled_values(IMPUTED_FEATURES, scale.deviations)), "id")
+    tracks = filled.dropna(subset="track_id").groupBy("track_id").agg(sound.alias("features"))
+    return nearest_others(materialize(tracks), "similar_track_id")
+
+
 def recommend_from_liked_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per recommendation request, the ten tracks that score best against its first liked track.
 
