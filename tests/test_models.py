@@ -12,7 +12,14 @@ from tracklake.jobs.train import measure_release, train
 from tracklake.models import recommender
 from tracklake.models.classifier import GenreClassifier, fit_classifier
 from tracklake.models.clusterer import Clusterer, describe_cluster, fit_clusterer, refine_centres
-from tracklake.models.release import ALL_PARTS, CATALOGUE, RECOMMENDER, load_release, save_model
+from tracklake.models.release import (
+    ALL_PARTS,
+    CATALOGUE,
+    RECOMMENDER,
+    TRACK_LISTS,
+    load_release,
+    save_model,
+)
 from tracklake.operators.catalogue import prepare_tracks
 from tracklake.operators.cleaning import training_rows
 from tracklake.operators.frames import small_table
@@ -131,7 +138,12 @@ def test_hot_listeners_and_tracks_are_dealt_out_without_hurting_the_fit(spark, m
 
     def hot_error(ratings_per_id):
         model = recommender.fit_on_ratings(ratings, ratings_per_id=ratings_per_id)
-        hot = model.predict(ratings.where("user_id = 0 OR track_id = 't0'")).toPandas()
+        fitted = model.predict(ratings).toPandas()
+        for _, own in fitted.groupby("user_id"):
+            taste, errors = own.user_features.iloc[0], (own.prediction - own.rating).to_numpy()
+            slope = errors @ np.stack(own.item_features) / len(own) + 0.1 * taste
+            assert np.minimum(taste, slope) == pytest.approx(np.zeros(10), abs=1e-5)
+        hot = fitted[(fitted.user_id == 0) | (fitted.track_id == "t0")]
         assert len(hot) == 1799
         return rms(hot.prediction - hot.rating)
 
@@ -216,6 +228,14 @@ def test_clusters_are_nearly_the_best_if_a_third_of_the_rows_are_copies(spark, f
     assert squared_distances(points, centres).min(axis=1).sum() <= 1.001 * best_cost(points, 2)
 
 
+def test_a_rare_group_gets_a_cluster_of_its_own(spark):
+    value = (F.col("id") % 40_000 == 0).cast("double")
+    rows = spark.range(400_000).withColumns(dict.fromkeys(FEATURES, value))
+    examples, scale = prepare_tracks(rows.withColumn("popularity", F.lit("50")))
+    sizes = fit_clusterer(examples, scale).assign(examples).groupBy("cluster_id").count()
+    assert sorted(sizes.collect()) == [(0, 10), (1, 399_990)]
+
+
 def test_sweep_reports_true_sizes_and_good_costs(spark, data_dir, scaled):
     sweep = training.cluster_count_sweep(spark, data_dir).toPandas().sort_values("cluster_id")
     assert set(sweep.k) == set(range(2, 9)) and set(sweep.total_rows) == {len(scaled)}
@@ -301,7 +321,7 @@ def test_without_ratings_only_the_recommender_is_skipped(spark, tmp_path, caplog
     rows = tracks_table(spark, [track(1, popularity="NaN", genre=None)])
     with caplog.at_level(logging.WARNING):
         parts = train(rows, str(tmp_path))
-    assert set(ALL_PARTS) - set(parts) == {RECOMMENDER}
+    assert set(ALL_PARTS) - set(parts) == {RECOMMENDER, TRACK_LISTS}
     assert "recommender is not trained" in caplog.text
     report = measure_release(load_release(spark, str(tmp_path), parts)).collect()
     assert (RECOMMENDER, 0, 0, None) in report

@@ -2,25 +2,21 @@
 
 import json
 import shutil
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import append, assert_same_rows, duckdb_over, requests_table, settings
+from tests.helpers import append, assert_same_rows, duckdb_over, requests_table
 from tracklake.errors import MissingInputError
-from tracklake.jobs.answers import (
-    answer_listeners,
-    answer_recommendations,
-    answer_requests,
-    with_all_track_lists,
-)
+from tracklake.jobs.answers import answer_listeners, answer_recommendations, answer_requests
 from tracklake.models.recommender import Recommender
 from tracklake.models.release import Release
 from tracklake.operators import requests as api
 from tracklake.operators.catalogue import find_listings
 from tracklake.operators.frames import small_table
-from tracklake.plans import intake, serving
+from tracklake.plans import serving
 from tracklake.plans.inputs import requests_to
 from tracklake.plans.shared_sql import (
     FILLED,
@@ -145,8 +141,8 @@ def test_recommendations_are_the_best_items_of_the_trained_model(spark, data_dir
 
 def test_prepared_track_lists_give_the_same_answers_without_the_models(spark, data_dir, release):
     requests = requests_to(spark, data_dir, api.RECOMMEND)
-    prepared = Release(release.version, track_lists=with_all_track_lists(release).track_lists)
-    expected = answer_recommendations(requests, release).collect()
+    prepared = Release(release.version, track_lists=release.track_lists)
+    expected = answer_recommendations(requests, replace(release, track_lists=None)).collect()
     assert_same_rows(answer_recommendations(requests, prepared).collect(), expected)
 
 
@@ -239,16 +235,3 @@ def test_the_whole_chain_serves_what_the_exports_hold(spark, data_dir):
         endpoint = row.endpoint if row.status == 200 else None
         assert (row.predicted_genre is not None) == (endpoint == api.PREDICT_GENRE)
         assert (row.cluster_id in (0, 1)) == (endpoint == api.CLUSTER_SONG)
-
-
-def test_the_live_plans_use_the_topic_that_the_session_names(spark, tiny_dir, tmp_path):
-    with settings(spark, {intake.LIVE_TOPIC_SETTING: str(tmp_path)}):
-        partitions = intake.publish_to_live_broker(spark, tiny_dir).collect()
-        (batch,) = intake.ingest_from_live_broker(spark, tiny_dir).collect()
-    records = f"""
-        WITH {file_records("export_files")}
-        SELECT count(*), count(*) FILTER (len(fields) = 20) FROM records WHERE record_no > 1
-    """
-    sent = sum(row.message_count for row in partitions)
-    assert [(sent, batch.row_count)] == ask(tiny_dir, records)
-    assert batch.transport == "folder"

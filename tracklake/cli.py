@@ -12,21 +12,27 @@ from tracklake.errors import TracklakeError
 from tracklake.jobs.adopt import adopt_models
 from tracklake.jobs.audit import audit_batch_folder
 from tracklake.jobs.chain import run_chain
+from tracklake.jobs.compare import count_changes
+from tracklake.jobs.export import export_release, verify_export
 from tracklake.jobs.publish import publish_exports
 from tracklake.jobs.score import score_catalogue
 from tracklake.jobs.train import measure_release, train_on_batches
-from tracklake.models.release import load_release
+from tracklake.jobs.tune import tune_classifier
+from tracklake.models.release import FITTED_PARTS, MODELS, load_release
+from tracklake.operators.requests import distinct_requests
 from tracklake.plans.index import all_plans
-from tracklake.schema import TRACK_SCHEMA
+from tracklake.schema import REQUEST_SCHEMA, TRACK_SCHEMA
 from tracklake.session import build_session
 from tracklake.sources import storage
 from tracklake.sources.commits import replace_table
+from tracklake.sources.csv_folders import read_batch_files
+from tracklake.sources.progress import ProgressLog
 from tracklake.sources.tables import stream_requests
 from tracklake.sources.topics import open_topic
 from tracklake.streaming import monitors
 from tracklake.streaming.batch_files import load_new_batches, retrain_on_new_batches
 from tracklake.streaming.copies import store_first_sendings
-from tracklake.streaming.intake import BATCH_SIZE, MAX_BATCHES, ingest
+from tracklake.streaming.intake import BATCH_SIZE, ingest
 from tracklake.streaming.runner import await_end
 from tracklake.streaming.scoring import score_new_tracks
 from tracklake.streaming.service import start_service
@@ -36,9 +42,10 @@ Arguments = argparse.Namespace
 
 _ARGUMENTS = {
     "exports": {"help": "CSV file, or folder of them, with a header and track records"},
-    "topic": {"help": "kafka://host:port/name, or a folder that stands in for the topic"},
+    "topic": {"help": "kafka://host:port/name, or a folder of Parquet messages"},
     "batches": {"help": "folder with batch_*.csv files"},
     "models": {"help": "folder with the releases of models and catalogue"},
+    "next_models": {"help": "folder whose current release is to replace that of models"},
     "requests": {"help": "folder that files of request_id, received_at, endpoint, body land in"},
     "folder": {"help": "folder for the job's output and state"},
     "als": {"help": "saved ALSModel"},
@@ -48,7 +55,9 @@ _ARGUMENTS = {
     "name": {"help": "name of the plan", "choices": sorted(all_plans()), "metavar": "name"},
     "data_dir": {"help": "folder with the Parquet tables"},
     "--batch-size": {"type": int, "default": BATCH_SIZE, "help": "records per batch file"},
-    "--max-batches": {"type": int, "default": MAX_BATCHES, "help": "0 for no limit"},
+    "--max-batches": {"type": int, "help": "stop when this many are full; by default never"},
+    "--progress-log": {"help": "Parquet table to add an entry to every 10,000 records"},
+    "--depths": {"type": int, "nargs": "+", "default": [5, 8], "help": "tree depths to try"},
     "--full-only": {"action": "store_true", "help": "write no batch before it is full"},
     "--start-from": {"help": "Parquet track table to begin with; needed for the first run"},
     "--idle-seconds": {"type": float, "help": "keep running until no input came for this long"},
@@ -61,7 +70,8 @@ _ARGUMENTS = {
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Send every record of the CSV exports to the track topic."""
-    publish_exports(spark, args.exports, open_topic(args.topic))
+    log = args.progress_log and ProgressLog(spark, args.progress_log, "publish")
+    publish_exports(spark, args.exports, open_topic(args.topic), progress_log=log)
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
@@ -69,8 +79,9 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     topic = open_topic(args.topic)
     if args.idle_seconds is not None:
         topic = replace(topic, idle_seconds=args.idle_seconds)
-    limit = args.max_batches or None
-    ingest(spark, topic, args.folder, args.batch_size, limit, full_batches_only=args.full_only)
+    sizes = args.batch_size, args.max_batches or None
+    log = args.progress_log and ProgressLog(spark, args.progress_log, "ingest")
+    ingest(spark, topic, args.folder, *sizes, full_batches_only=args.full_only, progress_log=log)
 
 
 def _audit(spark: SparkSession, args: Arguments) -> None:
@@ -79,7 +90,7 @@ def _audit(spark: SparkSession, args: Arguments) -> None:
 
 
 def _load(spark: SparkSession, args: Arguments) -> None:
-    """Append the cleaned rows of new batch files to one Parquet training table."""
+    """Append the cleaned rows of new or grown batch files to one Parquet training table."""
     load_new_batches(spark, args.batches, args.folder)
 
 
@@ -90,7 +101,7 @@ def _train(spark: SparkSession, args: Arguments) -> None:
 
 
 def _retrain(spark: SparkSession, args: Arguments) -> None:
-    """Train a new release if batch files have appeared since the last time."""
+    """Train a new release if batch files have appeared or grown since the last time."""
     retrain_on_new_batches(spark, args.batches, args.models, args.folder, args.idle_seconds)
 
 
@@ -99,6 +110,25 @@ def _adopt(spark: SparkSession, args: Arguments) -> None:
     adopt_models(spark, args.als, args.forest, args.kmeans, args.catalogue, args.models)
 
 
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Save the current release in MLlib's own formats, and show that the copies agree with it."""
+    exported = export_release(spark, args.models, args.folder)
+    verify_export(load_release(spark, args.models, FITTED_PARTS), exported).show()
+
+
+def _tune(spark: SparkSession, args: Arguments) -> None:
+    """Choose the genre classifier's depth by cross-validation, and save that classifier."""
+    tune_classifier(read_batch_files(spark, args.batches), args.folder, args.depths).show()
+
+
+def _compare(spark: SparkSession, args: Arguments) -> None:
+    """Count the answers that would change if another release were served."""
+    releases = (load_release(spark, folder, MODELS) for folder in (args.models, args.next_models))
+    path = storage.require(spark, args.requests, "the requests")
+    logged = spark.read.load(path, args.request_format, REQUEST_SCHEMA)
+    _present(count_changes(*releases, distinct_requests(logged)), args.output)
+
+
 def _score(spark: SparkSession, args: Arguments) -> None:
     """Score the whole catalogue with the current release."""
     score_catalogue(spark, args.models, args.folder)
@@ -139,14 +169,17 @@ def _upsert(spark: SparkSession, args: Arguments) -> None:
 def _monitor_topic(spark: SparkSession, args: Arguments) -> None:
     """Bring the topic's reject counts and feature statistics up to date, and show them."""
     messages = open_topic(args.topic).stream(spark)
-    _present(monitors.monitor_outcomes(messages, f"{args.folder}/outcomes"))
-    _present(monitors.monitor_features(messages, f"{args.folder}/features"))
+    jobs = {"outcomes": monitors.monitor_outcomes, "features": monitors.monitor_features}
+    for name, monitor in jobs.items():
+        figures = monitor(messages, f"{args.folder}/{name}")
+        _present(figures, args.output and f"{args.output}/{name}")
 
 
 def _monitor_requests(spark: SparkSession, args: Arguments) -> None:
     """Bring the request counts per hour, endpoint and status up to date, and show the latest."""
     requests = stream_requests(spark, args.requests, args.request_format)
-    _present(monitors.monitor_requests(requests, args.folder).sort("hour_start", ascending=False))
+    figures = monitors.monitor_requests(requests, args.folder)
+    _present(figures.sort("hour_start", ascending=False), args.output)
 
 
 def _run(spark: SparkSession, args: Arguments) -> None:
@@ -180,20 +213,23 @@ def build_parser() -> argparse.ArgumentParser:
 
     batching = ("--batch-size", "--max-batches", "--full-only", "--idle-seconds")
     serving = ("--request-format", "--idle-seconds", "--follow-releases", "--use-means")
-    add("publish", _publish, "exports", "topic")
-    add("ingest", _ingest, "topic", "folder", *batching)
+    add("publish", _publish, "exports", "topic", "--progress-log")
+    add("ingest", _ingest, "topic", "folder", *batching, "--progress-log")
     add("audit", _audit, "batches", "--output")
     add("load", _load, "batches", "folder")
     add("train", _train, "batches", "models")
     add("retrain", _retrain, "batches", "models", "folder", "--idle-seconds")
     add("adopt", _adopt, "als", "forest", "kmeans", "catalogue", "models")
+    add("export", _export, "models", "folder")
+    add("tune", _tune, "batches", "folder", "--depths")
+    add("compare", _compare, "models", "next_models", "requests", "--request-format", "--output")
     add("score", _score, "models", "folder")
     add("serve", _serve, "models", "requests", "folder", *serving)
     add("label", _label, "models", "topic", "folder")
     add("drop-resends", _drop_resends, "topic", "folder")
     add("upsert", _upsert, "topic", "folder", "--start-from")
-    add("monitor-topic", _monitor_topic, "topic", "folder")
-    add("monitor-requests", _monitor_requests, "requests", "folder", "--request-format")
+    add("monitor-topic", _monitor_topic, "topic", "folder", "--output")
+    add("monitor-requests", _monitor_requests, "requests", "folder", "--request-format", "--output")
     add("run", _run, "exports", "requests", "folder", "--request-format", "--batch-size")
     add("plan", _plan, "name", "data_dir", "--output")
     return parser

@@ -3,11 +3,17 @@
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.clustering import KMeansModel
-from pyspark.ml.feature import StandardScalerModel, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import (
+    IndexToString,
+    StandardScalerModel,
+    StringIndexerModel,
+    VectorAssembler,
+)
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import SparkSession
 
 from tracklake.errors import UnusableInputError
+from tracklake.jobs.answers import all_track_lists
 from tracklake.models import release
 from tracklake.models.classifier import GenreClassifier
 from tracklake.models.clusterer import Clusterer
@@ -49,6 +55,8 @@ def adopt_models(
         for part, model in models.items():
             model.write(spark, f"{path}/{part}")
         tracks.write.parquet(f"{path}/{release.CATALOGUE}")
+        track_lists = all_track_lists(models[release.RECOMMENDER], tracks)
+        track_lists.write.parquet(f"{path}/{release.TRACK_LISTS}")
         release.write_means(spark, f"{path}/{release.MEANS}", means)
 
 
@@ -68,7 +76,8 @@ def _clusterer(path: str) -> Clusterer:
 
 def _stages(path: str, *kinds: type) -> list:
     """The stages of a saved pipeline, which must be of these kinds and use the filled features."""
-    stages = PipelineModel.load(path).stages
+    loaded = PipelineModel.load(path).stages
+    stages = [stage for stage in loaded if not isinstance(stage, IndexToString)]
     if tuple(map(type, stages)) != kinds:
         expected = ", ".join(kind.__name__ for kind in kinds)
         raise UnusableInputError(f"The pipeline at {path} must consist of {expected}")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.functions.keys import user_bucket
-from tracklake.models.release import Release, load_release
+from tracklake.models.release import FITTED_PARTS, Release, load_release
 from tracklake.operators.frames import on_all_cores
 from tracklake.sources.commits import replace_table
 
@@ -17,7 +17,7 @@ def label_tracks(filled: DataFrame, release: Release) -> DataFrame:
 
 def score_catalogue(spark: SparkSession, model_folder: str, output_folder: str) -> DataFrame:
     """Score the current release's catalogue with its three models, and store it as a table."""
-    release = load_release(spark, model_folder)
+    release = load_release(spark, model_folder, FITTED_PARTS)
     labelled = label_tracks(on_all_cores(release.catalogue), release)
     own_user = labelled.withColumn("user_id", user_bucket(F.col("item_id_int")))
     scored = release.recommender.predict(own_user).select(

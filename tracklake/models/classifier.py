@@ -63,7 +63,7 @@ class GenreClassifier:
         return cls(forest, storage.read_json(spark, f"{path}/genres.json"))
 
 
-def fit_classifier(filled: DataFrame, label: str = "genre") -> GenreClassifier:
+def fit_classifier(filled: DataFrame, label: str = "genre", depth: int = DEPTH) -> GenreClassifier:
     """Fit on rows with filled features. Genres are numbered by falling count, ties by text."""
     counts = dict(filled.groupBy(label).count().take(MOST_CLASSES + 1))
     if not 0 < len(counts) <= MOST_CLASSES:
@@ -76,7 +76,7 @@ def fit_classifier(filled: DataFrame, label: str = "genre") -> GenreClassifier:
         index_in(genres, F.col(label)).cast("double").alias("label", metadata=classes),
         _as_vector(IMPUTED_FEATURES),
     )
-    forest = RandomForestClassifier(featuresCol=_VECTOR, numTrees=TREES, maxDepth=DEPTH, seed=SEED)
+    forest = RandomForestClassifier(featuresCol=_VECTOR, numTrees=TREES, maxDepth=depth, seed=SEED)
     return GenreClassifier(forest.fit(examples), genres)
 
 

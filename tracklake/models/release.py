@@ -13,29 +13,36 @@ from pyspark.sql import DataFrame, SparkSession
 from tracklake.models.classifier import GenreClassifier
 from tracklake.models.clusterer import Clusterer
 from tracklake.models.recommender import ITEM_RATINGS_SCHEMA, Recommender
+from tracklake.models.table_forest import TableForest
 from tracklake.operators.catalogue import CATALOGUE_SCHEMA
 from tracklake.session import run_together
 from tracklake.sources import storage
 from tracklake.sources.commits import current_version, new_version
 
 RECOMMENDER, CLASSIFIER, CLUSTERER = MODELS = ("recommender", "classifier", "clusterer")
-CATALOGUE, MEANS = "catalogue", "means"
-ALL_PARTS = (*MODELS, CATALOGUE, MEANS)
+CATALOGUE, MEANS, TRACK_LISTS = "catalogue", "means", "track_lists"
+FITTED_PARTS = (*MODELS, CATALOGUE, MEANS)
+ALL_PARTS = (*FITTED_PARTS, TRACK_LISTS)
 
 # Stored along with the recommender: its ratings have random noise and cannot be derived again.
 RATINGS = "ratings"
 
+_TRACK_LISTS_SCHEMA = (
+    "user_id int, item_ids array<int>, scores array<double>, track_ids array<string>, "
+    "response string"
+)
+
 
 @dataclass(frozen=True)
 class Release:
     """The parts of a release that were asked for; the others are None.
 
-    ``track_lists`` is not stored: a service adds it, with the answers for all user buckets.
+    ``track_lists`` has the answers for all user buckets, so that a service need not work them out.
     """
 
     version: int
     recommender: Recommender | None = None
-    classifier: GenreClassifier | None = None
+    classifier: GenreClassifier | TableForest | None = None
     clusterer: Clusterer | None = None
     catalogue: DataFrame | None = None
     means: dict[str, float] | None = None
@@ -80,5 +87,6 @@ _READERS = {
     CLUSTERER: Clusterer.read,
     CATALOGUE: partial(_read_table, CATALOGUE_SCHEMA),
     MEANS: read_means,
+    TRACK_LISTS: partial(_read_table, _TRACK_LISTS_SCHEMA),
     RATINGS: partial(_read_table, ITEM_RATINGS_SCHEMA),
 }

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.functions.keys import USER_BUCKETS, item_key, user_bucket
@@ -36,6 +36,11 @@ def derive_ratings(kept: DataFrame, jitter: float = JITTER, seed: int = 42) -> D
     return rated_rows(kept).withColumns({"base_rating": base, "rating": noisy})
 
 
+def expected_rating() -> Column:
+    """The ``rating`` that a training row gives on average."""
+    return (F.col("popularity_numeric") / POPULARITY_PER_STAR + JITTER / 2).alias("rating")
+
+
 def report_ratings(ratings: DataFrame, count: int) -> None:
     """Log how many ratings there are, and five of them."""
     preview = ratings.select("user_id", "item_id_int", "rating").take(5)

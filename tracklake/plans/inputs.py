@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracklake.errors import MissingInputError
 from tracklake.jobs.train import train
 from tracklake.models.clusterer import Clusterer
+from tracklake.models.recommender import Recommender
 from tracklake.models.release import ALL_PARTS, Release, load_release
+from tracklake.models.table_forest import TableForest
 from tracklake.operators.audits import is_batch_file
 from tracklake.operators.cleaning import training_rows
 from tracklake.operators.positions import number_rows, place_in_files, split_evenly
@@ -61,6 +64,23 @@ def stored_factors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     return read_table(spark, data_dir, "user_factors"), read_table(spark, data_dir, "item_factors")
 
 
+def stored_release(spark: SparkSession, data_dir: str, name: str) -> Release:
+    """The three models that the release tables hold under ``name``; an error if one is missing."""
+
+    def own_rows(part: str) -> DataFrame:
+        rows = read_table(spark, data_dir, f"release_{part}").where(F.col("release_name") == name)
+        if rows.isEmpty():
+            raise MissingInputError(f"Release {name!r} has no {part.replace('_', ' ')}")
+        return rows.drop("row_id", "release_name")
+
+    return Release(
+        version=0,
+        recommender=Recommender(own_rows("user_factors"), own_rows("item_factors")),
+        classifier=TableForest.from_tables(own_rows("genre_trees"), own_rows("genre_labels")),
+        clusterer=Clusterer.from_table(own_rows("centres")),
+    )
+
+
 def trained_models(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A new model folder with a release of the given parts, or all, trained on the track table."""
     folder = scratch_folder(spark, "models")

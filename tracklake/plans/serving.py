@@ -1,12 +1,22 @@
 """Answering the request log with trained models, from one endpoint up to the whole chain."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.jobs import answers
 from tracklake.jobs.chain import run_chain, service_folder
+from tracklake.jobs.compare import count_changes
 from tracklake.models.release import CATALOGUE, CLASSIFIER, CLUSTERER, RECOMMENDER
 from tracklake.operators import requests as api
-from tracklake.plans.inputs import export_folder, requests_to, trained_models, trained_release
+from tracklake.plans.inputs import (
+    export_folder,
+    requests_to,
+    stored_release,
+    trained_models,
+    trained_release,
+)
+from tracklake.session import run_together
 from tracklake.sources.commits import replace_table
 from tracklake.sources.tables import stream_table
 from tracklake.sources.workspace import scratch_folder
@@ -49,6 +59,12 @@ def run_exports_to_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_responses(spark, service_folder(folder)).drop("response", "model_version")
 
 
+def compare_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model, how many answers a swap from the serving release to the next would change."""
+    loads = (partial(stored_release, spark, data_dir, name) for name in ("serving", "next"))
+    return count_changes(*run_together(spark, loads), requests_to(spark, data_dir))
+
+
 def _store(answered: DataFrame) -> DataFrame:
     """Write the responses; the stored answers in their typed form."""
     stored = replace_table(answered, scratch_folder(answered.sparkSession, "responses"))
