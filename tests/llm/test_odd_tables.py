@@ -9,23 +9,10 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import ODD_TEXTS, prose
-from tracklake.llm import plans
+from tracklake.llm.plans import REPORTS, benchmark_overlap
 from tracklake.session import run_together
 from tracklake.sources.tables import table_path
 
-REPORTS = [
-    plans.language_model_scores,
-    plans.secret_spans,
-    plans.toxicity_scores,
-    plans.shard_placement,
-    plans.source_mix,
-    plans.benchmark_overlap,
-    plans.embedding_groups,
-    plans.near_duplicate_groups,
-    plans.token_counts,
-    plans.license_labels,
-]
-
 # Names that the operators give to their results and working columns, and one that needs quoting.
 CLASHING = (
     "size count score label toxic toxicity evidence secrets licenses n_words n_tokens shard slot "
@@ -85,7 +72,7 @@ def on_empty(spark, empty_dir):
 @pytest.mark.parametrize("report", REPORTS)
 def test_every_odd_row_gets_a_result(on_odd, report):
     _, rows = on_odd[report]
-    repeats = [] if report is plans.benchmark_overlap else [IDS[0], IDS[6], IDS[6]]
+    repeats = [] if report is benchmark_overlap else [IDS[0], IDS[6], IDS[6]]
     assert Counter(row[0] for row in rows) == Counter(IDS + repeats)
     assert not any("extra" in tuple(row) for row in rows)
 
