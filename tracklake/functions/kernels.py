@@ -155,8 +155,8 @@ def solve_non_negative(matrices: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return np.abs(solutions)
 
 
-def first_of_each(batch: pa.RecordBatch, keys: list[str]) -> pa.RecordBatch:
-    """The first row of ``batch`` for each combination of ``keys``."""
-    indexed = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(len(batch))))
-    firsts = indexed.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-    return batch.take(firsts["_row_min"].combine_chunks())
+def first_of_each(keys: pa.Array) -> pa.Array:
+    """For a batch of structs, whether each is the first with its values."""
+    table, rows = pa.Table.from_struct_array(keys), pa.array(np.arange(len(keys)))
+    groups = table.append_column("_row", rows).group_by(table.column_names, use_threads=False)
+    return pc.is_in(rows, groups.aggregate([("_row", "min")])["_row_min"])
