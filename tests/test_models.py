@@ -140,7 +140,7 @@ def test_hot_listeners_and_tracks_are_dealt_out_without_hurting_the_fit(spark, m
         model = recommender.fit_on_ratings(ratings, ratings_per_id=ratings_per_id)
         fitted = model.predict(ratings).toPandas()
         for _, own in fitted.groupby("user_id"):
-            taste, errors = own.user_features.iloc[0], (own.prediction - own.rating).to_numpy()
+            taste, errors = np.stack(own.user_features)[0], (own.prediction - own.rating).to_numpy()
             slope = errors @ np.stack(own.item_features) / len(own) + 0.1 * taste
             assert np.minimum(taste, slope) == pytest.approx(np.zeros(10), abs=1e-5)
         hot = fitted[(fitted.user_id == 0) | (fitted.track_id == "t0")]
