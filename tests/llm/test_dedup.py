@@ -24,7 +24,10 @@ from tracklake.llm.text_dedup import Settings, drop_near_duplicates, find_near_d
 from tracklake.llm.vector_dedup import close_blocks, find_similar_vectors
 from tracklake.operators.frames import small_table
 
-MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+MANY_TASKS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "15",
+}
 
 
 def shingles(text):
@@ -67,7 +70,8 @@ def vector_groups(vectors):
     return {key: (key, degrees[key], roots[key], roots[key] == key) for key in vectors}
 
 
-def test_components_of_chains_hubs_and_repeated_links(spark):
+def test_components_of_chains_hubs_and_repeated_links(spark, monkeypatch):
+    monkeypatch.setattr("tracklake.llm.components.LINKS_AT_ONCE", 40)
     nodes = random.Random(0).sample(range(-300, 300), 600)
     links = [*pairwise(nodes[:300]), *pairwise(range(1000, 1200)), (2**62, 2**62), (5000, 5001)] * 2
     links += [(2**62, node) for node in nodes[300:]]

@@ -11,6 +11,8 @@ from tracklake.llm.frames import Columns, map_partitions
 from tracklake.llm.kernels.arrays import smallest_linked
 from tracklake.llm.scratch import Scratch
 
+LINKS_AT_ONCE = 2**20
+
 _LINK_SCHEMA = "node bigint, root bigint"
 
 
@@ -21,10 +23,12 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     node's smallest neighbour, then lets every task join up the links it holds. Chains at least
     halve in a round. A hub's links are only aggregated and joined, never gathered in one task.
     """
-    links = map_partitions(links.toDF("node", "root"), _stars, _LINK_SCHEMA)
+    # Sorting makes a repeated task cut its links into the same portions, and so emit the same ones.
+    links = links.toDF("node", "root").sortWithinPartitions("node", "root")
+    links = map_partitions(links, _stars, _LINK_SCHEMA)
     while True:
-        joined_up = map_partitions(links.repartition("node"), _stars, _LINK_SCHEMA)
-        stars = scratch.store(joined_up, "stars")
+        by_node = links.repartition("node").sortWithinPartitions("node", "root")
+        stars = scratch.store(map_partitions(by_node, _stars, _LINK_SCHEMA), "stars")
         moves = scratch.store(_unsettled(stars), "moves")
         if not moves.count():
             return stars
@@ -41,8 +45,20 @@ def _unsettled(links: DataFrame) -> DataFrame:
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    pairs = [np.stack([batch["node"], batch["root"]]) for batch in batches]
-    if pairs:
-        nodes, ends = np.unique(np.hstack(pairs), return_inverse=True)
-        roots = nodes[smallest_linked(len(nodes), *ends.reshape(2, -1))]
-        yield {"node": nodes[roots != nodes], "root": roots[roots != nodes]}
+    """Join up a bounded number of links at a time. The last node's link waits for its others."""
+    held, count = [np.zeros((2, 0), dtype=np.int64)], 0
+    for batch in batches:
+        held.append(np.stack([batch["node"], batch["root"]]))
+        count += len(batch)
+        if count >= LINKS_AT_ONCE:
+            links = _join_up(held)
+            waits = links[0] == held[-1][0, -1]
+            yield {"node": links[0, ~waits], "root": links[1, ~waits]}
+            held, count = [links[:, waits]], 0
+    yield dict(zip(("node", "root"), _join_up(held), strict=True))
+
+
+def _join_up(links: list[np.ndarray]) -> np.ndarray:
+    nodes, ends = np.unique(np.hstack(links), return_inverse=True)
+    roots = nodes[smallest_linked(len(nodes), *ends.reshape(2, -1))]
+    return np.stack([nodes[roots != nodes], roots[roots != nodes]])
