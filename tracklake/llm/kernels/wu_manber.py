@@ -8,6 +8,9 @@ from tracklake.llm.kernels.words import Words
 
 _BLOCK_WORDS = 2
 
+# Blocks that share a slot of the shift table get the shorter shift, so most slots stay free.
+_SLOTS_PER_BLOCK, _SPARE_SLOTS = 8, 2**16
+
 # One cursor scans this many words. All cursors of a batch move at once.
 _STRETCH_WORDS = 64
 
@@ -32,7 +35,8 @@ class PatternSet:
         self.users, self.user_offsets = texts[uses], offsets_of(np.bincount(pattern_of[uses]))
 
         longest_shift = length - self.block + 1
-        slots = 2 ** (16 * len(words.starts)).bit_length()
+        blocks = min(len(words.starts), len(self.firsts) * longest_shift)
+        slots = 2 ** (_SLOTS_PER_BLOCK * blocks + _SPARE_SLOTS).bit_length()
         self.shifts = np.full(slots, longest_shift, np.min_scalar_type(longest_shift))
         for shift in reversed(range(longest_shift)):
             self.shifts[self._slots(words, self.firsts + length - 1 - shift)] = shift
