@@ -6,11 +6,16 @@ from pyspark.sql import functions as F
 from tracklake.sources import storage
 from tracklake.sources.tables import table_path
 
+# The types that the operators expect; a column of nothing but nulls may be stored without its own.
+_TYPES = {"doc_id": "bigint", "vec_id": "bigint", "text": "string", "source": "string"}
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The whole table ``name``, with all the columns that it has."""
     path = storage.require(spark, table_path(data_dir, name), f"the table {name}")
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    typed = _TYPES.keys() & table.columns
+    return table.withColumns({column: F.col(column).cast(_TYPES[column]) for column in typed})
 
 
 def is_held_out(folds: int) -> Column:
