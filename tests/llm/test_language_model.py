@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import ODD_TEXTS, blank_separated, by_id, corpus, prose, stored
 from tracklake.errors import MissingInputError, UnusableInputError
 from tracklake.llm import plans
+from tracklake.llm.kernels.arrays import distinct_rows
 from tracklake.llm.kernels.elias_fano import EliasFano, encode
 from tracklake.llm.kernels.ngram_trie import PROBABILITIES, quantize
 from tracklake.llm.kernels.varints import pack, unpack
@@ -79,6 +80,14 @@ def test_varints_survive_a_round_trip(values):
     assert unpack(pack(np.array(values, np.int64))).tolist() == values
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(*[st.integers(0, 2) | st.integers(0, 2**56)] * 3), max_size=60))
+def test_distinct_rows_come_in_order_however_wide_they_are(rows):
+    firsts, ranks = distinct_rows(np.array(rows, np.int64).reshape(-1, 3).T)
+    assert [rows[at] for at in firsts] == sorted(set(rows))
+    assert [rows[at] for at in firsts[ranks]] == rows
+
+
 def test_the_smoothed_probabilities_sum_to_one():
     model = CountedModel([" ".join(prose(seed, 30, 6)) for seed in range(9)], 3)
     words = [gram[0] for gram in model.counts if len(gram) == 1] + ["unseen"]

@@ -21,6 +21,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> 31)
 
 
+def shard_by_hash(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """Which of ``shards`` equal ranges each 64-bit hash, read without a sign, lies in."""
+    return ((hashes.view(np.uint64) >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
+
+
 def eights(data: np.ndarray) -> np.ndarray:
     """A view of bytes whose element ``i`` is the eight bytes from ``i`` on, as one integer."""
     return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
@@ -69,15 +74,18 @@ def find(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndar
 def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """An index of each distinct row, in lexicographic order, and each row's rank among them.
 
-    The columns hold integers from 0. As many as fit are packed into one key and sorted at once.
+    The columns hold integers from 0. As many as fit beside a row's index are packed into one key,
+    since plain integers sort several times faster than indexes do by their keys.
     """
     keys = np.zeros(len(columns[0]), dtype=np.int64)
+    room, used = 2 ** (64 - len(keys).bit_length()), 1
     for column in columns:
         base = int(column.max(initial=0)) + 1
-        if (int(keys.max(initial=0)) + 1) * base >= 2**63:
-            keys = _rank(keys)[1]
-        keys = keys * base + column
-    return _rank(keys)
+        if used * base > room:
+            firsts, keys = _rank(keys, used <= room)
+            used = len(firsts)
+        keys, used = keys * base + column, used * base
+    return _rank(keys, used <= room)
 
 
 def smallest_linked(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -108,9 +116,14 @@ def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def _rank(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    is_new = run_starts(keys[order])
+def _rank(keys: np.ndarray, fit_beside_index: bool) -> tuple[np.ndarray, np.ndarray]:
+    if fit_beside_index:
+        bits = len(keys).bit_length()
+        packed = np.sort((keys << bits | np.arange(len(keys))).view(np.uint64)).view(np.int64)
+        order, is_new = packed & (2**bits - 1), run_starts(packed >> bits)
+    else:
+        order = np.argsort(keys)
+        is_new = run_starts(keys[order])
     ranks = np.empty_like(order)
     ranks[order] = np.cumsum(is_new) - 1
-    return order[is_new], ranks
+    return order[np.flatnonzero(is_new)], ranks

@@ -2,10 +2,7 @@
 
 import numpy as np
 
-from tracklake.llm.kernels.arrays import eights, offsets_of
-
-# For each byte value, the places of its set bits from the lowest up.
-_SET_BITS = np.argsort(1 - (np.arange(256)[:, None] >> np.arange(8) & 1), axis=1, kind="stable")
+from tracklake.llm.kernels.arrays import eights
 
 _HEADER_BYTES = 24
 _WIDEST = 56
@@ -29,45 +26,45 @@ def encode(values: np.ndarray) -> np.ndarray:
 
 
 class EliasFano:
-    """A view of the bytes that ``encode`` gave. All methods take arrays."""
+    """A view of the bytes that ``encode`` gave. All methods take arrays.
+
+    The low bits, which are most of the bytes, are read where they lie. The places of the ones and
+    zeros of the bit vector are listed once, when the view is made.
+    """
 
     def __init__(self, data: np.ndarray):
         count, self._width, self._top = data[:_HEADER_BYTES].view("<i8").tolist()
         self._low, self._mask = eights(data[_HEADER_BYTES:]), (1 << self._width) - 1
         high = data[_HEADER_BYTES + (count * self._width + 7) // 8 :]
-        self._ones, self._zeros = _Bits(high), _Bits(~high)
+        bits = np.unpackbits(high, bitorder="little").view(bool)
+        self._ones, self._zeros = (np.flatnonzero(side).astype(np.int32) for side in (bits, ~bits))
 
     def __getitem__(self, indexes: np.ndarray) -> np.ndarray:
-        return (self._ones.select(indexes) - indexes - 1) << self._width | self._low_bits(indexes)
+        return (self._ones[indexes] - indexes - 1) << self._width | self._low_bits(indexes)
 
     def successor(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The index of the first element that is not below each value, and whether it is equal."""
         values = np.minimum(values, self._top + 1)
         buckets, wanted = values >> self._width, values & self._mask
-        starts = self._zeros.select(buckets) - buckets
-        ends = self._zeros.select(buckets + 1) - buckets - 1
-        is_equal = np.zeros(len(values), dtype=bool)
-        searching = np.flatnonzero(starts < ends)
-        while len(searching):
-            middles = (starts[searching] + ends[searching]) >> 1
-            differences = self._low_bits(middles) - wanted[searching]
-            is_equal[searching[differences == 0]] = True
-            is_below = differences < 0
-            starts[searching[is_below]] = middles[is_below] + 1
-            ends[searching[~is_below]] = middles[~is_below]
-            searching = searching[starts[searching] < ends[searching]]
-        return starts, is_equal
+        starts = self._zeros[buckets] - buckets
+        sizes = self._zeros[buckets + 1] - buckets - 1 - starts
+        places = self._bisect(starts, sizes, wanted)
+        differences = np.where(sizes > 0, self._low_bits(places) - wanted, 1)
+        return places + (differences < 0), differences == 0
+
+    def _bisect(self, starts: np.ndarray, sizes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """In each bucket, the first low bits that are not below ``wanted``, or else the last."""
+        steps = np.frexp(np.maximum(sizes - 1, 0))[1].astype(np.uint8)
+        longest_first = np.argsort(~steps, kind="stable")[: np.count_nonzero(steps)]
+        at, left, sought = starts[longest_first], sizes[longest_first], wanted[longest_first]
+        for active in (len(steps) - np.cumsum(np.bincount(steps))).tolist():
+            half = left[:active] >> 1
+            at[:active] += half * (self._low_bits(at[:active] + half - 1) < sought[:active])
+            left[:active] -= half
+        places = starts.copy()
+        places[longest_first] = at
+        return places
 
     def _low_bits(self, indexes: np.ndarray) -> np.ndarray:
         bits = indexes * self._width
         return self._low[bits >> 3].view(np.int64) >> (bits & 7) & self._mask
-
-
-class _Bits:
-    def __init__(self, data: np.ndarray):
-        self.data, self.before = data, offsets_of(np.bitwise_count(data))
-
-    def select(self, ranks: np.ndarray) -> np.ndarray:
-        """The places of the set bits that have ``ranks`` set bits before them."""
-        at = np.searchsorted(self.before, ranks, side="right") - 1
-        return 8 * at + _SET_BITS[self.data[at], ranks - self.before[at]]

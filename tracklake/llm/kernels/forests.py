@@ -11,7 +11,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 
-from tracklake.llm.kernels.arrays import GOLDEN, distinct_rows, find, mix, run_starts
+from tracklake.llm.kernels.arrays import GOLDEN, distinct_rows, find, mix, run_starts, shard_by_hash
 from tracklake.llm.kernels.varints import pack, unpack
 
 # The word id of the boundary mark. Id 0 is any unknown word.
@@ -97,7 +97,7 @@ def extend_hashes(prefixes: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 def windows(ids: np.ndarray, tokens: np.ndarray, order: int) -> list[np.ndarray]:
     """The ``order`` tokens from each place on, as columns. Tokens are places in ``ids``."""
-    columns, boundary = [tokens, np.roll(tokens, -1)], np.searchsorted(ids, BOUNDARY)
+    columns, boundary = [tokens, np.roll(tokens, -1)], int(np.searchsorted(ids, BOUNDARY))
     while len(columns) < order:
         columns.append(np.where(columns[-1] == boundary, boundary, np.roll(columns[-1], -1)))
     return columns
@@ -116,18 +116,18 @@ def plant(
         tokens: its documents as places in ``ids``.
         crown: the ascending hashes of the common prefixes.
     """
-    columns = windows(ids, tokens, order)
+    columns = windows(ids, tokens.astype(np.int32), order)
     firsts, ranks = distinct_rows(columns)
-    columns = [ids[column[firsts]] for column in columns]
-    hashes = extend_hashes(np.zeros(len(firsts), dtype=np.int64), columns[0])
-    common = np.arange(len(firsts))
+    heads, of_words = tokens[firsts], extend_hashes(np.zeros_like(ids), ids)
+    hashes, common = of_words[heads], np.flatnonzero(np.isin(heads, find(crown, of_words)[0]))
     for column in columns[1:]:
+        hashes[common] = extend_hashes(hashes[common], ids[column[firsts[common]]])
         common = common[find(crown, hashes[common])[0]]
-        hashes[common] = extend_hashes(hashes[common], column[common])
-    homes = (hashes.view(np.uint64) % shards).astype(np.min_scalar_type(shards))
+    homes = shard_by_hash(hashes, shards)
     by_home = np.argsort(homes, kind="stable")
     leaves = np.empty_like(by_home)
     leaves[by_home] = np.arange(len(by_home))
-    homes = homes[by_home]
-    forest = Forest.of_sorted(homes, [column[by_home] for column in columns])
+    homes, firsts = homes[by_home], firsts[by_home]
+    forest = Forest.of_sorted(homes, [column[firsts] for column in columns])
+    forest = Forest([ids[words] for words in forest.words], forest.parents)
     return homes[run_starts(homes)], forest, leaves[ranks]

@@ -1,5 +1,7 @@
 """Non-negative integers as bytes of seven bits each, so that small ones take little room."""
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 
@@ -27,11 +29,11 @@ def unpack(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The integers of all values of a column that ``pack`` made, one list after another."""
     data = np.frombuffer(from_binary(column)[0], dtype=np.uint8)
     lasts = np.flatnonzero(data < 128)
-    values = data[lasts].astype(np.int64)
-    longer = np.flatnonzero(data[lasts - 1] > 127)
-    at = lasts[longer] - 1
-    while len(longer):
-        values[longer] = values[longer] << 7 | data[at] & 127
-        goes_on = np.flatnonzero(data[at - 1] > 127)
-        longer, at = longer[goes_on], at[goes_on] - 1
-    return values
+    values, goes_on = data[lasts].astype(np.int64), np.ones(len(lasts), dtype=np.uint8)
+    for back in count(1):
+        digits = np.roll(data, back)[lasts]
+        goes_on &= digits >> 7
+        if not goes_on.any():
+            return values
+        values <<= 7 * goes_on
+        values |= (digits & 127) * goes_on

@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 
 from tracklake.llm.array_files import ArrayFolder
 from tracklake.llm.frames import Columns, map_packed, map_portions, map_runs
-from tracklake.llm.kernels.arrays import find, flatten, offsets_of, ranges, run_starts, to_lists
+from tracklake.llm.kernels.arrays import (
+    find,
+    flatten,
+    offsets_of,
+    ranges,
+    run_starts,
+    shard_by_hash,
+    to_lists,
+)
 from tracklake.llm.kernels.forests import BOUNDARY
 from tracklake.llm.kernels.varints import pack, unpack
 from tracklake.llm.kernels.words import NOT_BLANK, split_words
@@ -24,6 +32,7 @@ from tracklake.llm.scratch import Scratch
 from tracklake.operators.frames import stack
 
 _DOCUMENTS = "doc_ids array<bigint>, lengths array<bigint>, tokens binary"
+_WORDS = "hashes array<bigint>, counts binary"
 
 
 @dataclass(frozen=True)
@@ -39,7 +48,7 @@ class Vocabulary:
 def store_blocks(docs: DataFrame, block_bytes: int, scratch: Scratch) -> DataFrame:
     """Numbered blocks of documents, whose ``tokens`` are places in their own word ``hashes``."""
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    blocks = map_portions(texts, _tokenize, f"{_DOCUMENTS}, hashes array<bigint>", block_bytes)
+    blocks = map_portions(texts, _tokenize, f"{_DOCUMENTS}, {_WORDS}", block_bytes)
     return scratch.store(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
 
 
@@ -81,7 +90,7 @@ def encode_blocks(blocks: DataFrame, vocabulary: Vocabulary, scratch: Scratch) -
 
     asked = _word_lists(blocks, vocabulary.shards).drop("counts").repartition("shard")
     answers = map_runs(asked, ["shard"], answer, "block bigint, shard int, ids binary")
-    gathered = stack([blocks.drop("hashes"), answers]).repartition("block")
+    gathered = stack([blocks.drop("hashes", "counts"), answers]).repartition("block")
     schema = f"block bigint, {_DOCUMENTS}, ids binary"
     encoded = scratch.store(map_runs(gathered, ["block"], _renumber, schema, ["shard"]), "encoded")
     scratch.discard(blocks)
@@ -99,25 +108,26 @@ def _tokenize(docs: pa.RecordBatch) -> Columns:
     hashes, places = np.unique(numbered.dictionary, return_inverse=True)
     lists = {"doc_ids": docs["doc_id"], "lengths": words.counts, "hashes": hashes.view(np.int64)}
     packed = {name: to_lists(values, [0, len(values)]) for name, values in lists.items()}
-    return packed | {"tokens": pack(places[numbered.indices.to_numpy()])}
+    tokens = places[numbered.indices.to_numpy()]
+    return packed | {"tokens": pack(tokens), "counts": pack(np.bincount(tokens))}
 
 
 def _word_lists(blocks: DataFrame, shards: int) -> DataFrame:
-    schema = "block bigint, shard int, hashes array<bigint>, counts binary"
-    return map_packed(blocks.select("block", "hashes", "tokens"), partial(_deal, shards), schema)
+    schema = f"block bigint, shard int, {_WORDS}"
+    return map_packed(blocks.select("block", "hashes", "counts"), partial(_deal, shards), schema)
 
 
 def _deal(shards: int, block: pa.RecordBatch) -> Columns:
     """A shard is a range of hashes, so the lists in shard order are the block's own list again."""
     hashes = flatten(block["hashes"])[0]
-    homes = (hashes.view(np.uint64) >> 32) * shards >> 32
+    homes = shard_by_hash(hashes, shards)
     firsts = np.flatnonzero(run_starts(homes))
     offsets = np.append(firsts, len(hashes))
     return {
         "block": np.repeat(block["block"].to_numpy(), len(firsts)),
         "shard": homes[firsts],
         "hashes": to_lists(hashes, offsets),
-        "counts": pack(np.bincount(unpack(block["tokens"])), offsets),
+        "counts": pack(unpack(block["counts"]), offsets),
     }
 
 
