@@ -153,7 +153,8 @@ def score_documents(
         codes = (f"backoffs_{at} binary, shares_{at + 1} binary" for at in range(model.order - 1))
         schema = f"{address}, counts_0 binary, {', '.join(codes)}"
         answers = map_runs(asked, ["shard"], partial(_answer, model), schema)
-        gathered = stack([encoded, answers]).repartition("block")
+        # Storing the answers frees the far larger shuffle of the questions before the next begins.
+        gathered = stack([encoded, scratch.store(answers, "answers")]).repartition("block")
         scores = map_runs(gathered, ["block"], partial(_add_up, model), _SCORES, ["shard"])
         perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
         return materialize(scores.withColumn("perplexity", perplexity))

@@ -13,7 +13,12 @@ from tracklake.sources.workspace import scratch_folder
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Some tables pack megabytes into a row, so the writer must look at its buffers after each one.
-_PARQUET_OPTIONS = {"parquet.block.size": 32 * 2**20, "parquet.page.size.row.check.min": 1}
+_PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.block.size": 32 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+}
 
 
 class Scratch:
