@@ -65,9 +65,12 @@ class Scratch:
 
 @contextmanager
 def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_DROP_SHUFFLES)
+    """Only the caller that turns the setting on turns it off, so threads leave it as it was."""
+    if spark.conf.get(_DROP_SHUFFLES) == "true":
+        yield
+        return
     spark.conf.set(_DROP_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_DROP_SHUFFLES, before)
+        spark.conf.set(_DROP_SHUFFLES, "false")
