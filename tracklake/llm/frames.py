@@ -138,8 +138,12 @@ def sample_at_most(rows: DataFrame, total: int, size: int, draw: Column) -> Data
 
     A filter first leaves little more than that, so the cut sees few rows from each task.
     """
-    share = (size + 6 * size**0.5 + 20) / max(total, 1)
-    return rows.where(draw < share).orderBy(draw).limit(size)
+    return rows.where(draw < ample_share(size, total)).orderBy(draw).limit(size)
+
+
+def ample_share(size: int, total: int) -> float:
+    """The share of ``total`` rows to draw so as to get ``size`` of them all but certainly."""
+    return (size + 6 * size**0.5 + 20) / max(total, 1)
 
 
 def filter_by_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:

@@ -18,13 +18,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.errors import UnusableInputError
-from tracklake.llm.frames import Columns, text_function, with_fields
+from tracklake.llm.frames import Columns, ample_share, text_function, uniform, with_fields
 from tracklake.llm.kernels.automata import ALPHABET, Automaton, infer_automaton
 from tracklake.llm.kernels.words import from_binary, split_words
+from tracklake.llm.scratch import Scratch
+from tracklake.operators.frames import small_table
 
 
 class Rule(NamedTuple):
@@ -96,18 +98,10 @@ def infer_grammars(
     values and those above ``LONGEST_EXAMPLE`` characters are no examples. Without any example of
     a format, the scan finds just what the rules do.
     """
-    usable = labelled.where(F.length("value").between(1, LONGEST_EXAMPLE))
-    by_hash = Window.partitionBy("format").orderBy(F.xxhash64("value"), "value")
-    ranked = usable.select("format", "value").distinct().withColumn("rank", F.rank().over(by_hash))
-    sample = ranked.where(F.col("rank") <= per_format).limit((MOST_FORMATS + 2) * per_format)
-    values = defaultdict(list)
-    for name, value, _ in sample.collect():
-        values[name].append(value.encode().strip(b".="))
-    ordinary = infer_automaton(values.pop(None, []), significance)
-    if len(values) > MOST_FORMATS:
-        raise UnusableInputError(f"Cannot learn more than {MOST_FORMATS} credential formats")
-    formats = {name: infer_automaton(values[name], significance) for name in values}
-    return Grammars(formats, ordinary)
+    values = _sample_values(labelled, per_format)
+    grammars = {name: infer_automaton(values[name], significance) for name in {*values, None}}
+    ordinary = grammars.pop(None)
+    return Grammars(grammars, ordinary)
 
 
 def with_secrets(docs: DataFrame, grammars: Grammars, min_bits: float = 20.0) -> DataFrame:
@@ -137,6 +131,26 @@ def redacted(text: Column, secrets: Column, placeholder: str = "[SECRET]") -> Co
     return F.aggregate(secrets, nothing, hide, finish)
 
 
+def _sample_values(labelled: DataFrame, per_format: int) -> dict[str | None, list[bytes]]:
+    """Each format is counted and then thinned out where it lies, so none meets in one task."""
+    usable = labelled.where(F.length("value").between(1, LONGEST_EXAMPLE))
+    with Scratch(labelled.sparkSession, "credentials") as scratch:
+        distinct = scratch.store(usable.select("format", "value").distinct(), "examples")
+        totals = distinct.groupBy("format").count().take(MOST_FORMATS + 1)
+        if len(totals) > MOST_FORMATS:
+            raise UnusableInputError(f"Cannot learn more than {MOST_FORMATS} formats")
+        shares = [(name, ample_share(per_format, total)) for name, total in totals]
+        shares = F.broadcast(small_table(scratch.spark, shares, "name string, share double"))
+        drawn = distinct.join(shares, F.col("format").eqNullSafe(F.col("name")))
+        drawn = drawn.withColumn("draw", uniform("value")).where(F.col("draw") < F.col("share"))
+        sample = sorted(drawn.collect(), key=lambda row: row.draw)
+    values = defaultdict(list)
+    for row in sample:
+        if len(values[row.format]) < per_format:
+            values[row.format].append(row.value.encode().strip(b".="))
+    return values
+
+
 def _scan(grammars: Grammars, min_bits: float, texts: pa.Array) -> Columns:
     secrets = [[] for _ in range(len(texts))]
     for row, text, spans in _spans(texts):
