@@ -83,7 +83,7 @@ class Grammars:
 def label_credentials(docs: DataFrame) -> DataFrame:
     """Examples from a corpus: each ``value`` that a rule finds, with the rule as its ``format``.
 
-    The candidates in texts where no rule matches come with a null format, as ordinary strings.
+    The candidates in texts where no rule matches come with a null format.
     """
     examples = text_function(_examples, "examples array<struct<format: string, value: string>>")
     return docs.select(F.inline(examples("text")["examples"]))
@@ -92,16 +92,21 @@ def label_credentials(docs: DataFrame) -> DataFrame:
 def infer_grammars(
     labelled: DataFrame, per_format: int = 1000, significance: float = 0.05
 ) -> Grammars:
-    """Learn from a table of ``format`` and ``value``; a null format marks an ordinary string.
+    """Learn from a table of ``format`` and ``value``; a null format marks an unlabelled string.
+
+    Unlabelled strings teach what is ordinary, except those that a format explains better than
+    chance by half a bit per character: they may be the very credentials that are sought.
 
     Each format is learned from at most ``per_format`` distinct values, chosen by hash. Null
     values and those above ``LONGEST_EXAMPLE`` characters are no examples. Without any example of
     a format, the scan finds just what the rules do.
     """
     values = _sample_values(labelled, per_format)
-    grammars = {name: infer_automaton(values[name], significance) for name in {*values, None}}
-    ordinary = grammars.pop(None)
-    return Grammars(grammars, ordinary)
+    unlabelled = values.pop(None, [])
+    formats = {name: infer_automaton(values[name], significance) for name in values}
+    against_chance = Grammars(formats, infer_automaton([]))
+    ordinary = [value for value in unlabelled if against_chance.judge(value)[1] < len(value) / 2]
+    return Grammars(formats, infer_automaton(ordinary, significance))
 
 
 def with_secrets(docs: DataFrame, grammars: Grammars, min_bits: float = 20.0) -> DataFrame:
