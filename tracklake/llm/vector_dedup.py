@@ -94,11 +94,11 @@ def _self_join(
     numbered = number_rows(placed, F.col("cell"), spread_ties_by=F.col("node"))
     cut = numbered.rows.withColumn("block", F.floor(F.col("position") / block_rows))
     schema = (
-        "block bigint, low array<double>, high array<double>, nodes array<bigint>,"
+        "block bigint, first bigint, low array<double>, high array<double>, nodes array<bigint>,"
         f" copies array<bigint>, values {placed.schema['vector'].dataType.simpleString()}"
     )
-    pack = partial(_pack_block, grid, length)
-    blocks = map_runs(cut.repartition("block"), ["block"], pack, schema, ["position"])
+    # A block is packed where it was sorted, in one row for each task that holds a piece of it.
+    blocks = map_runs(cut, ["block"], partial(_pack_piece, grid, length), schema, ["position"])
     blocks = scratch.store(blocks, "blocks")
 
     pairs = close_blocks(blocks, (numbered.total - 1) // block_rows, grid)
@@ -106,7 +106,7 @@ def _self_join(
     filled = sides.join(blocks.drop("low", "high").hint("merge"), "block")
     filled = filled.repartition(full_width(distinct.sparkSession), "left", "right")
     join, schema = partial(_join_blocks, grid, length), "node bigint, partners bigint, root bigint"
-    return map_runs(filled, ["left", "right"], join, schema, ["block"])
+    return map_runs(filled, ["left", "right"], join, schema, ["block", "first"])
 
 
 def _principal_axes(distinct: DataFrame, length: int) -> np.ndarray:
@@ -130,7 +130,7 @@ def _principal_axes(distinct: DataFrame, length: int) -> np.ndarray:
 def close_blocks(blocks: DataFrame, last_block: int, grid: Grid) -> DataFrame:
     """The pairs of blocks, ``left`` up to ``right``, of which no enclosing intervals are apart.
 
-    ``blocks`` has each ``block``'s number and the ``low`` and ``high`` corner of its bounding box.
+    ``blocks`` has the ``low`` and ``high`` corners of one or more bounding boxes per ``block``.
     """
     edges = (
         F.struct(F.min(F.col("low")[axis]).alias("low"), F.max(F.col("high")[axis]).alias("high"))
@@ -158,7 +158,7 @@ def close_blocks(blocks: DataFrame, last_block: int, grid: Grid) -> DataFrame:
     return pairs
 
 
-def _pack_block(
+def _pack_piece(
     grid: Grid, length: int, block: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     rows = pa.concat_batches(list(batches))
@@ -171,15 +171,18 @@ def _pack_block(
         "copies": rows["copies"],
         "values": values,
     }
-    yield {"block": [block]} | {name: to_lists(one, [0, len(one)]) for name, one in lists.items()}
+    packed = {name: to_lists(one, [0, len(one)]) for name, one in lists.items()}
+    yield {"block": [block], "first": rows["position"][:1], **packed}
 
 
 def _join_blocks(
-    grid: Grid, length: int, _left: int, _right: int, batches: Iterator[pa.RecordBatch]
+    grid: Grid, length: int, left: int, right: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     sides = pa.concat_batches(list(batches))
     nodes, bounds = flatten(sides["nodes"])
     units, copies = to_units(flatten(sides["values"])[0], length), flatten(sides["copies"])[0]
-    partners, roots = grid.join(units, copies, range(*bounds[:2]), range(*bounds[-2:]))
+    one = range(bounds[np.count_nonzero(sides["block"].to_numpy() == left)])
+    other = one if left == right else range(len(one), len(nodes))
+    partners, roots = grid.join(units, copies, one, other)
     linked = partners > 0
     yield {"node": nodes[linked], "partners": partners[linked], "root": nodes[roots[linked]]}
