@@ -9,6 +9,7 @@ How much is skipped depends on how much of the variance the leading axes hold. V
 evenly over many dimensions leave most pairs of blocks to be compared.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -38,7 +39,7 @@ def find_similar_vectors(
 
     Two rows are linked if their cosine, in double precision, is ``threshold`` or more. A component
     is named after the smallest id that links connect, and that vector is kept. ``block_values``
-    is how many numbers a block holds.
+    is the most numbers that a block holds.
 
     A vector that is null, empty or zero, holds a null or non-finite value, or has a null id is
     linked with nothing and kept. Vectors of different lengths are never linked. Equal vectors are
@@ -92,6 +93,9 @@ def _self_join(
 
     placed = scratch.store(distinct.drop("digest").withColumn("cell", cell_of("vector")), "cells")
     numbered = number_rows(placed, F.col("cell"), spread_ties_by=F.col("node"))
+    # Few vectors get smaller blocks, so that every task can have a pair of them.
+    tasks = full_width(distinct.sparkSession)
+    block_rows = min(block_rows, numbered.total // math.isqrt(2 * tasks) + 1)
     cut = numbered.rows.withColumn("block", F.floor(F.col("position") / block_rows))
     schema = (
         "block bigint, first bigint, low array<double>, high array<double>, nodes array<bigint>,"
@@ -104,7 +108,7 @@ def _self_join(
     pairs = close_blocks(blocks, (numbered.total - 1) // block_rows, grid)
     sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
     filled = sides.join(blocks.drop("low", "high").hint("merge"), "block")
-    filled = filled.repartition(full_width(distinct.sparkSession), "left", "right")
+    filled = filled.repartition(tasks, "left", "right")
     join, schema = partial(_join_blocks, grid, length), "node bigint, partners bigint, root bigint"
     return map_runs(filled, ["left", "right"], join, schema, ["block", "first"])
 
