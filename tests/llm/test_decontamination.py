@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -74,10 +75,22 @@ def test_findings_equal_those_of_trying_every_place(spark, items, part_bytes):
     assert clean.keys() == {doc_id for doc_id, row in found.items() if not row.n_hit}
 
 
-def test_an_empty_benchmark_drops_nothing_and_filtering_shuffles_nothing(spark, items):
+@pytest.mark.parametrize("part_bytes", [2**20, 400])
+def test_rows_with_the_same_id_or_none_get_their_own_findings(spark, items, part_bytes):
+    rows = [(doc_id, text) for doc_id in (None, 7, 7) for text in TEXTS[38:]]
+    docs = small_table(spark, rows, "doc_id bigint, text string")
+    found = find_contamination(docs, items, part_bytes=part_bytes).collect()
+    expected = ((doc_id, *overlaps(text)) for doc_id, text in rows)
+    assert Counter((row.doc_id, row.n_words, row.n_hit, *row.item_ids) for row in found) == Counter(
+        (doc_id, words, len(hit), *item_ids) for doc_id, words, hit, item_ids in expected
+    )
+
+
+def test_an_empty_benchmark_drops_nothing_and_searching_shuffles_nothing(spark, items):
     docs = small_table(spark, list(enumerate(TEXTS)), "doc_id bigint, text string")
     assert drop_contaminated(docs, items.limit(0)).count() == len(TEXTS)
     assert "Exchange" not in physical_plan(drop_contaminated(docs, items))
+    assert "Exchange" not in physical_plan(find_contamination(docs, items))
 
 
 def test_shifts_pass_over_most_words(monkeypatch):

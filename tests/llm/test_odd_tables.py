@@ -9,7 +9,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import ODD_TEXTS, prose
-from tracklake.llm.plans import REPORTS, benchmark_overlap
+from tracklake.llm.plans import REPORTS
 from tracklake.session import run_together
 from tracklake.sources.tables import table_path
 
@@ -72,8 +72,7 @@ def on_empty(spark, empty_dir):
 @pytest.mark.parametrize("report", REPORTS)
 def test_every_odd_row_gets_a_result(on_odd, report):
     _, rows = on_odd[report]
-    repeats = [] if report is benchmark_overlap else [IDS[0], IDS[6], IDS[6]]
-    assert Counter(row[0] for row in rows) == Counter(IDS + repeats)
+    assert Counter(row[0] for row in rows) == Counter([*IDS, IDS[0], IDS[6], IDS[6]])
     assert not any("extra" in tuple(row) for row in rows)
 
 

@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.llm.frames import Columns, let, text_function
+from tracklake.llm.frames import Columns, let, text_function, with_fields
 from tracklake.llm.kernels.arrays import distinct_rows, to_lists, true_runs
 from tracklake.llm.kernels.words import ALPHANUMERIC, Words, split_words
 from tracklake.llm.kernels.wu_manber import PatternSet, window_patterns
-from tracklake.operators.frames import stack
+from tracklake.operators.frames import join_hot_keys, stack
 from tracklake.sources.workspace import materialize
 
 WINDOW_WORDS = 10
@@ -35,27 +35,25 @@ _FINDINGS = f"n_words bigint, spans {_SPANS}, item_ids array<string>"
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, part_bytes: int = PART_BYTES
 ) -> DataFrame:
-    """One row per ``doc_id``, with what it shares with the benchmark.
+    """For each row, its ``doc_id`` and what its text shares with the benchmark.
 
     The columns are ``n_words``; ``spans``, the stretches of words that lie in any occurrence,
     counted from 0 with exclusive ends; ``n_hit``, the words in them; and ``item_ids``, the
     distinct ids of the items that occur, as sorted text.
 
-    A null or empty text has no words. Rows that repeat a ``doc_id``, null included, give one row.
-    An item with a null id marks words but is not listed. Other columns are ignored.
+    A null or empty text has no words. Every row gets its own result, even with a null or repeated
+    id. An item with a null id marks words but is not listed. Other columns are ignored. Nothing is
+    shuffled unless the benchmark has several parts.
     """
-    findings = stack(
-        docs.select("doc_id", search.alias("found")).select("doc_id", "found.*")
-        for search in _searches(benchmark, window, part_bytes)
-    )
-    merged = findings.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"),
-        _unite(F.collect_list("spans")).alias("spans"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
-    )
+    texts = docs.select("doc_id", "text", F.unhex(F.sha2("text", 256)).alias("digest"))
+    searches = _searches(benchmark, window, part_bytes)
+    found, *later = (with_fields(texts, search).drop("text") for search in searches)
+    if later:
+        found = _add_hits(found, stack(later))
     zero = F.lit(0).cast("bigint")
     hit = F.aggregate("spans", zero, lambda total, span: total + span["end"] - span["start"])
-    return merged.withColumns({"n_hit": hit, "item_ids": F.array_compact("item_ids")})
+    items = F.sort_array(F.array_distinct(F.array_compact("item_ids")))
+    return found.select("doc_id", "n_words", "spans", items.alias("item_ids"), hit.alias("n_hit"))
 
 
 def drop_contaminated(
@@ -105,6 +103,16 @@ def _spans(words: Words, is_hit: np.ndarray) -> pa.Array:
     return to_lists(spans, np.searchsorted(starts, words.offsets))
 
 
+def _add_hits(found: DataFrame, later: DataFrame) -> DataFrame:
+    """Add to each row what ``later`` parts found in its text. Copies bring one finding per part."""
+    lists = ("spans", "item_ids")
+    hits = later.where(F.size("spans") > 0).select("digest", *lists).distinct()
+    by_text = hits.groupBy("digest").agg(F.collect_list(F.struct(*lists)).alias("parts"))
+    parts = F.array_append(F.coalesce("parts", F.array()), F.struct(*lists))
+    merged = {"spans": _unite(parts["spans"]), "item_ids": F.flatten(parts["item_ids"])}
+    return join_hot_keys(found, by_text, "digest", "left").withColumns(merged)
+
+
 def _unite(span_lists: Column) -> Column:
     """The union of lists of spans, as ascending spans that neither overlap nor touch.
 
