@@ -2,8 +2,10 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import settings
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, stored
 from tracklake.llm import plans
 from tracklake.llm.sharding import assign_shards, jump_hash, write_shards
@@ -57,6 +59,30 @@ def test_a_hot_key_stays_together_and_repeated_or_null_ids_get_slots(spark):
     assert len({row.shard for row in rows if row.host is None}) == 1
 
 
+@pytest.mark.parametrize("key", ["doc_id", "host"])
+def test_rows_of_a_hot_id_or_key_are_numbered_by_many_tasks_in_the_same_order(spark, key):
+    third = F.col("id") % 3
+    docs = spark.range(30_000).select(
+        F.when(third == 0, F.col("id")).when(third == 1, -1).alias("doc_id"),
+        F.when(third == 0, F.col("id") % 2).alias("host"),
+    )
+
+    def placed_by(tasks):
+        width = {
+            "spark.sql.shuffle.partitions": str(tasks),
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+        with settings(spark, width):
+            placed = assign_shards(docs, 500, key)
+            return placed.withColumn("task", F.spark_partition_id()).collect()
+
+    rows = placed_by(64)
+    assert_gapless(rows)
+    assert Counter(row[:2] for row in rows) == Counter(map(tuple, docs.collect()))
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 12
+    assert {row[:4] for row in rows} == {row[:4] for row in placed_by(2)}
+
+
 def test_written_shards_hold_every_row(spark, tmp_path):
     placed = assign_shards(corpus(spark, ODD_TEXTS), 3)
     write_shards(placed, str(tmp_path / "shards"))

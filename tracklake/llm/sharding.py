@@ -1,13 +1,17 @@
 """Dealing documents into shards by jump consistent hashing (Lamping and Veach, 2014)."""
 
+from itertools import accumulate
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.errors import UnusableInputError
-from tracklake.llm.frames import unused_name
+from tracklake.functions.arrays import count_below, number_array
+from tracklake.operators.positions import number_rows
 from tracklake.session import full_width
+from tracklake.sources.workspace import materialize
 
 # The multiplier of the linear congruential generator in the published algorithm.
 _MULTIPLIER = np.uint64(2862933555777941757)
@@ -15,6 +19,9 @@ _MULTIPLIER = np.uint64(2862933555777941757)
 _SLICES_PER_TASK = 8
 _MOST_BROADCAST_SLICES = 1_000_000
 
+# So small a slice is not worth cutting, whatever its share of the rows.
+_FEW_ROWS = 1000
+
 
 def jump_hash(keys: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each 64-bit key: the last one below ``shards`` that its sequence jumps to."""
@@ -48,30 +55,62 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     """Add each row's ``shard``, decided by ``key`` alone, and its ``slot`` there, gapless from 0.
 
     Slots follow a hash of ``doc_id``, so a shard is shuffled for training. The hash range is cut
-    into slices that are counted first and then numbered apart: no task sorts a whole shard, even
-    if one key fills it. ``docs`` is read twice and must be the same both times.
+    into slices that are counted first and then numbered apart. A slice that one key or id fills
+    beyond a task's share is cut further. ``docs`` is read again and must be the same each time.
 
-    Rows that repeat a ``doc_id`` and key, null included, get neighbouring slots of one shard. No
-    other column is looked at, and all are passed on.
+    Rows that repeat a ``doc_id`` and key, null included, get neighbouring slots of one shard, in
+    any order. No other column is looked at, and all are passed on.
     """
-    place, part, start = unused_name(), unused_name(), unused_name()
-    bits = max(1, (_SLICES_PER_TASK * full_width(docs.sparkSession) // shards).bit_length())
+    tasks, order_bits = full_width(docs.sparkSession), 63 - shards.bit_length()
+    slice_bits = max(1, (_SLICES_PER_TASK * tasks // shards).bit_length())
     order = F.xxhash64(F.lit("slot"), F.col("doc_id").cast("string"))
-    placed = docs.withColumns({"shard": shard_of(F.col(key), shards), place: order})
-    slice_in_shard = F.shiftright(place, 64 - bits) + 2 ** (bits - 1)
-    placed = placed.withColumn(part, F.col("shard").cast("bigint") * 2**bits + slice_in_shard)
-
-    sizes = placed.groupBy(part).count()
-    up_to_here = Window.partitionBy(F.shiftright(part, bits)).orderBy(part)
-    starts = sizes.select(part, (F.sum("count").over(up_to_here) - F.col("count")).alias(start))
-    if shards * 2**bits <= _MOST_BROADCAST_SLICES:
+    place = F.shiftleft(F.col("shard").cast("bigint"), order_bits)
+    place += F.shiftrightunsigned(order, 64 - order_bits)
+    shard = shard_of(F.col(key), shards).alias("shard")
+    placed = docs.select(F.struct("*").alias("row"), "doc_id", shard).withColumn("place", place)
+    placed = placed.withColumn("slice", F.shiftright("place", order_bits - slice_bits))
+
+    sizes = materialize(placed.groupBy("slice").count())
+    up_to_here = Window.partitionBy(F.shiftright("slice", slice_bits)).orderBy("slice")
+    start = F.sum("count").over(up_to_here) - F.col("count")
+    starts = sizes.select("slice", start.alias("start"))
+    if shards * 2**slice_bits <= _MOST_BROADCAST_SLICES:
         starts = F.broadcast(starts)
 
-    in_slice = F.row_number().over(Window.partitionBy(part).orderBy(place, "doc_id")) - 1
-    numbered = placed.withColumn("slot", in_slice).join(starts, part, "left")
-    return numbered.withColumn("slot", F.col("slot") + F.col(start)).drop(place, part, start)
+    numbered = _number_slices(placed, _overfull(sizes, tasks)).join(starts, "slice", "left")
+    slot = F.col("start") + F.col("position")
+    row = F.col("row").withField("shard", F.col("shard")).withField("slot", slot)
+    return numbered.select(row.alias("row")).select("row.*")
 
 
 def write_shards(placed: DataFrame, folder: str) -> None:
     """Write what ``assign_shards`` gave under ``shard=N`` in a new ``folder``, in slot order."""
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+
+
+def _overfull(sizes: DataFrame, tasks: int) -> dict[int, int]:
+    """In order, the sizes of the slices above a task's share; they are fewer than ``tasks``."""
+    total = sizes.agg(F.sum("count")).first()[0] or 0
+    return dict(sorted(sizes.where(F.col("count") > max(total / tasks, _FEW_ROWS)).collect()))
+
+
+def _number_slices(placed: DataFrame, overfull: dict[int, int]) -> DataFrame:
+    """Add each row's ``position`` in its slice. One task sorts a slice, unless it is overfull."""
+    position = F.row_number().over(Window.partitionBy("slice").orderBy("place", "doc_id")) - 1
+    if not overfull:
+        return placed.withColumn("position", position)
+
+    is_crowded = F.col("slice").isin(*overfull)
+    # Equal rows differ only in where they happen to lie, which must be stored to stay the same.
+    crowd = materialize(placed.where(is_crowded).withColumn("tie", F.monotonically_increasing_id()))
+    spread = number_rows(
+        crowd,
+        F.col("place"),
+        then_by=F.col("doc_id"),
+        spread_ties_by=F.col("tie"),
+        row_count=sum(overfull.values()),
+    )
+    earlier = number_array(list(accumulate(overfull.values(), initial=0)))
+    in_slice = F.col("position") - earlier[count_below(list(overfull), F.col("slice"))]
+    others = placed.where(~is_crowded).withColumn("position", position)
+    return others.unionByName(spread.rows.withColumn("position", in_slice).drop("tie"))
