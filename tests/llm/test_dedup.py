@@ -19,6 +19,7 @@ from tests.llm.corpora import (
 from tracklake.llm import plans, plans_sql
 from tracklake.llm.components import connected_components
 from tracklake.llm.kernels.grid_order import Grid
+from tracklake.llm.kernels.sketches import link_sets
 from tracklake.llm.scratch import Scratch
 from tracklake.llm.text_dedup import Settings, drop_near_duplicates, find_near_duplicates
 from tracklake.llm.vector_dedup import close_blocks, find_similar_vectors
@@ -96,6 +97,18 @@ def test_text_groups_equal_those_of_comparing_all_pairs(spark, sizing):
     assert by_id(find_near_duplicates(corpus(spark, texts), sizing)) == expected
 
 
+def test_a_much_repeated_row_enters_a_tile_once(spark, monkeypatch):
+    def link_few(sets, *others):
+        if len(sets) > 2:
+            raise MemoryError(f"A tile of {len(sets)} sets")
+        return link_sets(sets, *others)
+
+    monkeypatch.setattr("tracklake.llm.text_dedup.link_sets", link_few)
+    rows = [(1, " ".join(prose(0, 50))), *[(2, " ".join(prose(0, 52)))] * 2000]
+    found = find_near_duplicates(small_table(spark, rows, "doc_id bigint, text string"))
+    assert Counter(map(tuple, found.collect())) == {(1, 46, 1, True): 1, (2, 48, 1, False): 2000}
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(3, "A b"), (1, "a  B"), (1, "a  B"), (None, "a b"), (4, None), (5, None), (6, "c")]
     kept = drop_near_duplicates(small_table(spark, rows, "doc_id bigint, text string")).collect()

@@ -72,11 +72,7 @@ def find_near_duplicates(docs: DataFrame, settings: Settings = DEFAULTS) -> Data
         sketches = scratch.store(with_fields(texts, sketch("text")).drop("text"), "sketches")
         distinct = scratch.store(_distinct_sets(sketches), "distinct")
         members = _slice(_neighbourhoods(distinct, similarity, scratch), settings, scratch)
-
-        shingle = text_function(partial(_shingle, settings), "shingles array<bigint>")
-        ids = scratch.store(members.select("doc_id").distinct(), "candidates")
-        candidates = with_fields(filter_by_ids(texts, ids, "semi"), shingle("text"))
-        sets = scratch.store(candidates.drop("text"), "sets")
+        sets = _full_sets(texts, members, settings, scratch)
         roots = connected_components(_find_links(members, sets, similarity, scratch), scratch)
 
         firsts = distinct.select("digest", F.col("doc_id").alias("node"))
@@ -134,6 +130,17 @@ def _slice(members: DataFrame, settings: Settings, scratch: Scratch) -> DataFram
     return scratch.store(sized.withColumns(placed).drop("members"), "members")
 
 
+def _full_sets(
+    texts: DataFrame, members: DataFrame, settings: Settings, scratch: Scratch
+) -> DataFrame:
+    """The members' ``shingles``, once each: the repeats of a row would all meet in one tile."""
+    shingle = text_function(partial(_shingle, settings), "shingles array<bigint>")
+    ids = scratch.store(members.select("doc_id").distinct(), "candidates")
+    candidates = with_fields(filter_by_ids(texts, ids, "semi"), shingle("text"))
+    sets = scratch.store(candidates.drop("text"), "sets")
+    return sets if sets.count() == ids.count() else scratch.store(sets.distinct(), "single-sets")
+
+
 def _find_links(
     members: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
