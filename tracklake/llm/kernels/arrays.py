@@ -33,7 +33,9 @@ def eights(data: np.ndarray) -> np.ndarray:
 
 def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
     """Where lists of these ``lengths`` start when laid end to end, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    offsets = np.empty(len(lengths) + 1, dtype=np.int64)
+    offsets[0], offsets[1:] = 0, lengths
+    return np.cumsum(offsets, out=offsets)
 
 
 def owners_of(lengths: np.ndarray) -> np.ndarray:
@@ -54,6 +56,13 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return differs
 
 
+def run_numbers(starts: np.ndarray) -> np.ndarray:
+    """For each element the number of its run, from 0, given the flags of those that start one."""
+    numbers = starts.astype(np.int64)
+    numbers[:1] = 0
+    return np.cumsum(numbers, out=numbers)
+
+
 def true_runs(flags: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and exclusive ends of the runs of true ``flags``, which are cut at ``breaks``."""
     goes_on = np.zeros(len(flags) + 1, dtype=bool)
@@ -71,6 +80,16 @@ def find(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndar
     return found, places[found]
 
 
+def find_hashes(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As ``find``, for hashes of which few occur: their low bits rule out most without a search."""
+    slots = 32 << len(ascending).bit_length()
+    is_taken = np.zeros(slots, dtype=bool)
+    is_taken[ascending & (slots - 1)] = True
+    likely = np.flatnonzero(is_taken.take(wanted & (slots - 1)))
+    found, places = find(ascending, wanted[likely])
+    return likely[found], places
+
+
 def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """An index of each distinct row, in lexicographic order, and each row's rank among them.
 
@@ -125,5 +144,5 @@ def _rank(keys: np.ndarray, fit_beside_index: bool) -> tuple[np.ndarray, np.ndar
         order = np.argsort(keys)
         is_new = run_starts(keys[order])
     ranks = np.empty_like(order)
-    ranks[order] = np.cumsum(is_new) - 1
+    ranks[order] = run_numbers(is_new)
     return order[np.flatnonzero(is_new)], ranks

@@ -11,7 +11,15 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 
-from tracklake.llm.kernels.arrays import GOLDEN, distinct_rows, find, mix, run_starts, shard_by_hash
+from tracklake.llm.kernels.arrays import (
+    GOLDEN,
+    distinct_rows,
+    find_hashes,
+    mix,
+    run_numbers,
+    run_starts,
+    shard_by_hash,
+)
 from tracklake.llm.kernels.varints import pack, unpack
 
 # The word id of the boundary mark. Id 0 is any unknown word.
@@ -33,11 +41,10 @@ class Forest:
         """The forest whose leaves are the given distinct rows, sorted by tree and then by words."""
         is_new, words, parents = run_starts(trees), [], []
         for column in columns:
-            above = np.cumsum(is_new) - 1
-            is_new = is_new | run_starts(column)
+            is_eldest, is_new = is_new, is_new | run_starts(column)
             nodes = np.flatnonzero(is_new)
             words.append(column[nodes])
-            parents.append(above[nodes])
+            parents.append(run_numbers(is_eldest.take(nodes)))
         return cls(words, parents)
 
     @classmethod
@@ -46,9 +53,9 @@ class Forest:
         words, parents = [], []
         for level in range(depth):
             values = unpack(rows[f"level_{level}"])
-            gaps, is_eldest = values >> 1, values & 1
+            gaps, is_eldest = values >> 1, (values.astype(np.uint8) & 1).view(bool)
             sums = np.cumsum(gaps)
-            parents.append(np.cumsum(is_eldest) - 1)
+            parents.append(run_numbers(is_eldest))
             words.append(sums - (sums - gaps)[np.flatnonzero(is_eldest)][parents[-1]])
         return cls(words, parents)
 
@@ -119,15 +126,20 @@ def plant(
     columns = windows(ids, tokens.astype(np.int32), order)
     firsts, ranks = distinct_rows(columns)
     heads, of_words = tokens[firsts], extend_hashes(np.zeros_like(ids), ids)
-    hashes, common = of_words[heads], np.flatnonzero(np.isin(heads, find(crown, of_words)[0]))
+    homes = shard_by_hash(of_words, shards).take(heads)
+    is_common = np.zeros(len(ids), dtype=bool)
+    is_common[find_hashes(crown, of_words)[0]] = True
+    common = np.flatnonzero(is_common.take(heads))
+    hashes = of_words[heads[common]]
     for column in columns[1:]:
-        hashes[common] = extend_hashes(hashes[common], ids[column[firsts[common]]])
-        common = common[find(crown, hashes[common])[0]]
-    homes = shard_by_hash(hashes, shards)
+        hashes = extend_hashes(hashes, ids.take(column.take(firsts[common])))
+        homes[common] = shard_by_hash(hashes, shards)
+        deeper = find_hashes(crown, hashes)[0]
+        common, hashes = common[deeper], hashes[deeper]
     by_home = np.argsort(homes, kind="stable")
     leaves = np.empty_like(by_home)
     leaves[by_home] = np.arange(len(by_home))
-    homes, firsts = homes[by_home], firsts[by_home]
-    forest = Forest.of_sorted(homes, [column[firsts] for column in columns])
-    forest = Forest([ids[words] for words in forest.words], forest.parents)
-    return homes[run_starts(homes)], forest, leaves[ranks]
+    homes, firsts = homes.take(by_home), firsts.take(by_home)
+    forest = Forest.of_sorted(homes, [column.take(firsts) for column in columns])
+    forest = Forest([ids.take(words) for words in forest.words], forest.parents)
+    return homes[run_starts(homes)], forest, leaves.take(ranks)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tracklake.llm.kernels.arrays import find, offsets_of
+from tracklake.llm.kernels.arrays import find_hashes, offsets_of
 from tracklake.llm.kernels.elias_fano import EliasFano, encode
 from tracklake.llm.kernels.forests import Forest
 
@@ -47,7 +47,7 @@ def quantize(probabilities: np.ndarray) -> np.ndarray:
 def crown_parts(tree: Forest, leaf_counts: np.ndarray, crown: np.ndarray) -> np.ndarray:
     """For each prefix of ``tree`` in ``crown``: its place, count, and children outside that."""
     counts = _node_counts(tree, leaf_counts)
-    in_crown = [find(crown, hashes) for hashes in (*tree.prefix_hashes(), np.arange(0))]
+    in_crown = [find_hashes(crown, hashes) for hashes in (*tree.prefix_hashes(), np.arange(0))]
     parts = []
     for level, (nodes, places) in enumerate(in_crown[:-1]):
         parents = np.delete(tree.parents[level + 1], in_crown[level + 1][0])
@@ -65,7 +65,7 @@ def build_levels(
     for above, hashes in enumerate(tree.prefix_hashes()):
         words, parents = tree.words[above + 1], tree.parents[above + 1]
         children, totals = np.bincount(parents), counts[above].copy()
-        split, places = find(crown.hashes, hashes)
+        split, places = find_hashes(crown.hashes, hashes)
         totals[split] = crown.counts[places]
         pointers = offsets_of(children)
         bases = offsets_of(words[pointers[1:] - 1])
@@ -119,7 +119,7 @@ class Trie:
         return sought[found], places[found]
 
     def _use_crown(self, answers: dict[str, np.ndarray], level: int, hashes: np.ndarray) -> None:
-        split, places = find(self.crown.hashes, hashes)
+        split, places = find_hashes(self.crown.hashes, hashes)
         counts = self.crown.counts[places]
         left_over = self.discount * self.crown.children[places] / counts
         answers[f"backoffs_{level}"][split] = quantize(left_over)

@@ -11,29 +11,31 @@ from tracklake.llm.kernels.words import from_binary, to_binary
 
 def pack(values: np.ndarray, offsets: np.ndarray | None = None) -> pa.Array:
     """A binary column with one value for each list, or for all ``values`` if they are one list."""
+    top = int(values.max(initial=1))
+    values, shifts = values.astype(np.min_scalar_type(top)), range(0, top.bit_length(), 7)
     widths = np.ones(len(values), dtype=np.uint8)
-    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
-        widths += values >= 1 << bits
+    for shift in shifts[1:]:
+        widths += values >= 1 << shift
     bounds = offsets_of(widths)
-    data, at = np.empty(bounds[-1], dtype=np.uint8), bounds[:-1]
-    while len(at):
-        goes_on = np.flatnonzero(values > 127)
-        digits = values.astype(np.uint8)
-        digits[goes_on] |= 128
-        data[at] = digits
-        at, values = at[goes_on] + 1, values[goes_on] >> 7
-    return to_binary(data, bounds[[0, -1] if offsets is None else offsets])
+    data = np.empty(bounds[-1] + len(shifts), dtype=np.uint8)
+    # A digit that a number lacks lands on a lower digit of a later number, which then replaces it.
+    for shift in reversed(shifts):
+        rest = values >> shift
+        data[shift // 7 :][bounds[:-1]] = rest.astype(np.uint8) | (rest > 127) * np.uint8(128)
+    return to_binary(data[: bounds[-1]], bounds[[0, -1] if offsets is None else offsets])
 
 
 def unpack(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The integers of all values of a column that ``pack`` made, one list after another."""
     data = np.frombuffer(from_binary(column)[0], dtype=np.uint8)
     lasts = np.flatnonzero(data < 128)
-    values, goes_on = data[lasts].astype(np.int64), np.ones(len(lasts), dtype=np.uint8)
+    values, goes_on = data.take(lasts).astype(np.int32), np.ones(len(lasts), dtype=np.uint8)
     for back in count(1):
-        digits = np.roll(data, back)[lasts]
+        digits = np.roll(data, back).take(lasts)
         goes_on &= digits >> 7
         if not goes_on.any():
-            return values
+            return values.astype(np.int64, copy=False)
+        if 7 * (back + 1) > 31:
+            values = values.astype(np.int64, copy=False)
         values <<= 7 * goes_on
         values |= (digits & 127) * goes_on

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.llm.frames import Columns, map_portions
-from tracklake.llm.kernels.arrays import find, owners_of, run_starts
+from tracklake.llm.kernels.arrays import find_hashes, owners_of, run_starts
 from tracklake.llm.kernels.block_max import SparseRows
 from tracklake.llm.kernels.words import ALPHANUMERIC, split_words
 
@@ -24,8 +24,6 @@ _STEM_BYTES = 4
 # examples, and passes a G-test at the 0.1% level.
 _LEAST_RATIO, _LEAST_SHARE, _LEAST_G = 8, 0.002, 10.83
 
-_FILTER_SLOTS = 2**18
-
 
 @dataclass(frozen=True)
 class TermSpace:
@@ -85,12 +83,9 @@ def _all_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _count_terms(chosen: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, term number and frequency, in the order of the first two."""
     rows, hashes = _all_terms(texts)
-    may_be_chosen = np.zeros(_FILTER_SLOTS, dtype=bool)
-    may_be_chosen[chosen & (_FILTER_SLOTS - 1)] = True
-    likely = np.flatnonzero(may_be_chosen[hashes & (_FILTER_SLOTS - 1)])
-    found, numbers = find(chosen, hashes[likely])
+    found, numbers = find_hashes(chosen, hashes)
     cells = rows * (len(chosen) + 1)
-    cells[likely[found]] += numbers + 1
+    cells[found] += numbers + 1
     cells, counts = np.unique(cells, return_counts=True)
     return *np.divmod(cells, len(chosen) + 1), counts
 
