@@ -15,7 +15,12 @@ from tracklake.llm.kernels.arrays import distinct_rows
 from tracklake.llm.kernels.elias_fano import EliasFano, encode
 from tracklake.llm.kernels.ngram_trie import PROBABILITIES, quantize
 from tracklake.llm.kernels.varints import pack, unpack
-from tracklake.llm.language_model import load_language_model, score_documents, train_language_model
+from tracklake.llm.language_model import (
+    load_language_model,
+    score_documents,
+    train_and_score,
+    train_language_model,
+)
 
 NUMBERS = st.lists(st.integers(0, 40) | st.integers(0, 2**20) | st.integers(0, 2**60), max_size=80)
 
@@ -113,6 +118,13 @@ def test_scores_equal_those_of_plain_counts(spark, tmp_path, order, shard_tokens
         assert abs(scores[doc_id].score - expected.score(text)) < 0.04 * scores[doc_id].n_tokens
 
 
+def test_training_and_scoring_at_once_gives_the_same_scores(spark, tmp_path):
+    docs = corpus(spark, [*(" ".join(prose(seed, 40, 30)) for seed in range(60)), *ODD_TEXTS])
+    parts = docs.where("doc_id % 3 > 0"), docs.where("doc_id % 3 = 0")
+    model, scores = train_and_score(*parts, str(tmp_path), block_bytes=1000)
+    assert sorted(scores.collect()) == sorted(score_documents(docs, model).collect())
+
+
 def test_a_model_of_no_documents_knows_no_token(spark, tmp_path):
     model = train_language_model(corpus(spark, []), str(tmp_path))
     assert tuple(score_documents(corpus(spark, ["a b"]), model).first()) == (0, 3, 0, 0.0, 0.0, 1.0)

@@ -36,6 +36,8 @@ from tracklake.session import full_width
 from tracklake.sources import storage
 from tracklake.sources.workspace import materialize
 
+ORDER, DISCOUNT = 3, 0.9
+SHARD_TOKENS = 2**20
 BLOCK_BYTES = 6 * 2**20
 MOST_SHARDS = 2**17
 
@@ -75,9 +77,9 @@ class LanguageModel:
 def train_language_model(
     docs: DataFrame,
     folder: str,
-    order: int = 3,
-    discount: float = 0.9,
-    shard_tokens: int = 2**20,
+    order: int = ORDER,
+    discount: float = DISCOUNT,
+    shard_tokens: int = SHARD_TOKENS,
     block_bytes: int = BLOCK_BYTES,
 ) -> LanguageModel:
     """Count all n-grams of ``docs`` up to ``order``, and store the model in a new shared folder.
@@ -89,39 +91,8 @@ def train_language_model(
     ``shard_tokens`` and ``block_bytes`` size the tasks, which need about 200 bytes of memory for
     each token of a shard or block. They do not change the model's probabilities.
     """
-    spark = docs.sparkSession
-    if order < 2 or not 0 < discount < 1:
-        raise UnusableInputError("The order must be at least 2, and the discount between 0 and 1")
-    if storage.list_names(spark, folder):
-        raise UnusableInputError(f"{folder} is not empty; a model needs a folder of its own")
-    files = array_folder(spark, storage.make_folder(spark, folder))
-
-    with Scratch(spark, "language-model") as scratch:
-        blocks = store_blocks(docs, block_bytes, scratch)
-        lengths = blocks.select(F.explode("lengths").alias("words"))
-        tokens = lengths.agg(F.sum(F.col("words") + 1)).first()[0] or 0
-        shards = min(max(full_width(spark), tokens // shard_tokens), MOST_SHARDS)
-        vocabulary = build_vocabulary(blocks, files, shards, scratch)
-        encoded = encode_blocks(blocks, vocabulary, scratch)
-
-        one_in = tokens // (shards * _SAMPLED_PER_SHARD) + 1
-        common, contexts = _common_prefixes(encoded, order, one_in)
-        trees = scratch.store(_count_windows(encoded, order, common, shards), "trees")
-        files.save("crown", asdict(_total_crown(trees, common, contexts)))
-        store_trie = partial(_store_trie, files, order, discount)
-        filled = [row.shard for row in map_packed(trees, store_trie, "shard int").collect()]
-
-    description = {
-        "order": order,
-        "discount": discount,
-        "tokens": tokens,
-        "words": vocabulary.words,
-        "shards": shards,
-        "word_shards": sorted(vocabulary.filled),
-        "trie_shards": sorted(filled),
-    }
-    storage.write_json(spark, f"{folder}/{_DESCRIPTION}", description)
-    return load_language_model(spark, folder)
+    with Scratch(docs.sparkSession, "language-model") as scratch:
+        return _train(docs, folder, scratch, order, discount, shard_tokens, block_bytes)[0]
 
 
 def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
@@ -146,18 +117,89 @@ def score_documents(
     """
     with Scratch(docs.sparkSession, "language-scores") as scratch:
         encoded = encode_blocks(store_blocks(docs, block_bytes, scratch), model.vocabulary, scratch)
-        address = "block bigint, shard int"
-        asked = map_packed(encoded, partial(_ask, model), f"{address}, {_levels(model.order)}")
-        # Any task can open any shard, so Spark may split the questions to an overrun one.
-        asked = asked.hint("rebalance", "shard")
-        codes = (f"backoffs_{at} binary, shares_{at + 1} binary" for at in range(model.order - 1))
-        schema = f"{address}, counts_0 binary, {', '.join(codes)}"
-        answers = map_runs(asked, ["shard"], partial(_answer, model), schema)
-        # Storing the answers frees the far larger shuffle of the questions before the next begins.
-        gathered = stack([encoded, scratch.store(answers, "answers")]).repartition("block")
-        scores = map_runs(gathered, ["block"], partial(_add_up, model), _SCORES, ["shard"])
-        perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
-        return materialize(scores.withColumn("perplexity", perplexity))
+        return _score(encoded, model, scratch)
+
+
+def train_and_score(
+    training: DataFrame,
+    others: DataFrame,
+    folder: str,
+    order: int = ORDER,
+    discount: float = DISCOUNT,
+    shard_tokens: int = SHARD_TOKENS,
+    block_bytes: int = BLOCK_BYTES,
+) -> tuple[LanguageModel, DataFrame]:
+    """The model of ``training``, and its scores for those documents and for ``others``.
+
+    They are what ``train_language_model`` and ``score_documents`` give, but each text is cut into
+    words and looked up in the vocabulary only once.
+    """
+    with Scratch(training.sparkSession, "language-model") as scratch:
+        model, seen = _train(training, folder, scratch, order, discount, shard_tokens, block_bytes)
+        blocks = store_blocks(others, block_bytes, scratch)
+        unseen = encode_blocks(blocks, model.vocabulary, scratch)
+        numbered_apart = unseen.withColumn("block", -1 - F.col("block"))
+        return model, _score(seen.unionByName(numbered_apart), model, scratch)
+
+
+def _train(
+    docs: DataFrame,
+    folder: str,
+    scratch: Scratch,
+    order: int,
+    discount: float,
+    shard_tokens: int,
+    block_bytes: int,
+) -> tuple[LanguageModel, DataFrame]:
+    """The stored model, and the encoded blocks of ``docs``, which last as long as ``scratch``."""
+    spark = docs.sparkSession
+    if order < 2 or not 0 < discount < 1:
+        raise UnusableInputError("The order must be at least 2, and the discount between 0 and 1")
+    if storage.list_names(spark, folder):
+        raise UnusableInputError(f"{folder} is not empty; a model needs a folder of its own")
+    files = array_folder(spark, storage.make_folder(spark, folder))
+
+    blocks = store_blocks(docs, block_bytes, scratch)
+    lengths = blocks.select(F.explode("lengths").alias("words"))
+    tokens = lengths.agg(F.sum(F.col("words") + 1)).first()[0] or 0
+    shards = min(max(full_width(spark), tokens // shard_tokens), MOST_SHARDS)
+    vocabulary = build_vocabulary(blocks, files, shards, scratch)
+    encoded = encode_blocks(blocks, vocabulary, scratch)
+
+    one_in = tokens // (shards * _SAMPLED_PER_SHARD) + 1
+    common, contexts = _common_prefixes(encoded, order, one_in)
+    trees = scratch.store(_count_windows(encoded, order, common, shards), "trees")
+    files.save("crown", asdict(_total_crown(trees, common, contexts)))
+    store_trie = partial(_store_trie, files, order, discount)
+    filled = [row.shard for row in map_packed(trees, store_trie, "shard int").collect()]
+    scratch.discard(trees)
+
+    description = {
+        "order": order,
+        "discount": discount,
+        "tokens": tokens,
+        "words": vocabulary.words,
+        "shards": shards,
+        "word_shards": sorted(vocabulary.filled),
+        "trie_shards": sorted(filled),
+    }
+    storage.write_json(spark, f"{folder}/{_DESCRIPTION}", description)
+    return load_language_model(spark, folder), encoded
+
+
+def _score(encoded: DataFrame, model: LanguageModel, scratch: Scratch) -> DataFrame:
+    address = "block bigint, shard int"
+    asked = map_packed(encoded, partial(_ask, model), f"{address}, {_levels(model.order)}")
+    # Any task can open any shard, so Spark may split the questions to an overrun one.
+    asked = asked.hint("rebalance", "shard")
+    codes = (f"backoffs_{at} binary, shares_{at + 1} binary" for at in range(model.order - 1))
+    schema = f"{address}, counts_0 binary, {', '.join(codes)}"
+    answers = map_runs(asked, ["shard"], partial(_answer, model), schema)
+    # Storing the answers frees the far larger shuffle of the questions before the next begins.
+    gathered = stack([encoded, scratch.store(answers, "answers")]).repartition("block")
+    scores = map_runs(gathered, ["block"], partial(_add_up, model), _SCORES, ["shard"])
+    perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
+    return materialize(scores.withColumn("perplexity", perplexity))
 
 
 def _levels(order: int) -> str:
@@ -257,7 +299,7 @@ def _add_up(model: LanguageModel, _: int, batches: Iterator[pa.RecordBatch]) ->
 
     def decoded(name: str, level: int) -> np.ndarray:
         codes = np.frombuffer(from_binary(answers[f"{name}_{level}"])[0], dtype=np.uint8)
-        return PROBABILITIES[codes[nodes[level]]]
+        return PROBABILITIES.take(codes.take(nodes[level]))
 
     counts = np.roll(unpack(answers["counts_0"])[nodes[0]], -1)
     distinct_tokens = model.vocabulary.words + (model.tokens > 0)
