@@ -132,6 +132,13 @@ def test_vector_groups_equal_those_of_comparing_all_pairs(spark, block_values):
     assert by_id(find_similar_vectors(table, block_values=block_values)) == vector_groups(vectors)
 
 
+def test_vectors_that_share_an_id_each_have_their_own_links(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (2, [0.0, 1.0]), (3, [0.1, 1.0]), (3, [0.1, 1.0])]
+    found = find_similar_vectors(small_table(spark, rows, "vec_id bigint, embedding array<double>"))
+    expected = [(1, 1, 1, True), (2, 1, 1, False), (2, 2, 2, True), *[(3, 2, 2, False)] * 2]
+    assert sorted(found.collect()) == expected
+
+
 def test_distant_intervals_of_blocks_are_never_paired(spark):
     boxes = [(block, [block / 4], [block / 4 + 0.1]) for block in range(300)]
     blocks = small_table(spark, boxes, "block bigint, low array<double>, high array<double>")

@@ -43,26 +43,26 @@ def find_similar_vectors(
 
     A vector that is null, empty or zero, holds a null or non-finite value, or has a null id is
     linked with nothing and kept. Vectors of different lengths are never linked. Equal vectors are
-    compared once, and a repeated row counts as one more of them. Other columns are ignored.
+    compared once, and a repeated row counts as one more of them. Different vectors under one id
+    each get their own result. Other columns are ignored.
     """
     rows = vectors.select(F.col("vec_id").cast("bigint"), _digest(), "embedding")
     with Scratch(vectors.sparkSession, "similar-vectors") as scratch:
         equal_vectors = rows.dropna(subset="digest").groupBy("digest")
         distinct = equal_vectors.agg(F.min("vec_id"), F.count("*"), F.first("embedding"))
-        distinct = scratch.store(distinct.toDF("digest", "node", "copies", "vector"), "distinct")
+        distinct = distinct.toDF("digest", "first_id", "copies", "vector")
+        # The numbers are stored at once, so that every later step sees the same ones.
+        distinct = distinct.withColumn("node", F.monotonically_increasing_id())
+        distinct = scratch.store(distinct, "distinct")
 
         found = distinct.select("node", F.col("copies") - 1, "node")
         for (length,) in distinct.select(F.size("vector")).distinct().collect():
-            alike = distinct.where(F.size("vector") == length)
+            alike = distinct.where(F.size("vector") == length).select("node", "copies", "vector")
             block_rows = max(1, block_values // length)
             found = found.union(_self_join(alike, length, threshold, block_rows, scratch))
         found = scratch.store(found.toDF("node", "partners", "root"), "found")
 
-        links = found.where(F.col("node") != F.col("root")).select("node", "root")
-        partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
-        classes = distinct.select("digest", "node").join(partners, "node")
-        classes = classes.join(connected_components(links, scratch), "node", "left")
-        component = F.coalesce("root", "node", "vec_id")
+        classes, component = _classes(distinct, found, scratch), F.coalesce("least_id", "vec_id")
         result = join_hot_keys(rows.drop("embedding"), classes, "digest", "left").select(
             "vec_id",
             F.coalesce("partners", F.lit(0)).alias("n_links"),
@@ -81,6 +81,17 @@ def _digest() -> Column:
     return F.when(F.col("vec_id").isNotNull() & is_usable, digest).alias("digest")
 
 
+def _classes(distinct: DataFrame, found: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each ``digest``, all its ``partners`` counted, and the ``least_id`` in its component."""
+    links = found.where(F.col("node") != F.col("root")).select("node", "root")
+    partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
+    classes = distinct.select("digest", "node", "first_id").join(partners, "node")
+    classes = classes.join(connected_components(links, scratch), "node", "left")
+    classes = scratch.store(classes.withColumn("root", F.coalesce("root", "node")), "classes")
+    names = classes.groupBy("root").agg(F.min("first_id").alias("least_id"))
+    return join_hot_keys(classes, names, "root").select("digest", "partners", "least_id")
+
+
 def _self_join(
     distinct: DataFrame, length: int, threshold: float, block_rows: int, scratch: Scratch
 ) -> DataFrame:
@@ -91,7 +102,7 @@ def _self_join(
     def cell_of(column: pa.Array) -> pa.Array:
         return pa.array(grid.cells(to_units(flatten(column)[0], length)))
 
-    placed = scratch.store(distinct.drop("digest").withColumn("cell", cell_of("vector")), "cells")
+    placed = scratch.store(distinct.withColumn("cell", cell_of("vector")), "cells")
     numbered = number_rows(placed, F.col("cell"), spread_ties_by=F.col("node"))
     # Few vectors get smaller blocks, so that every task can have a pair of them.
     tasks = full_width(distinct.sparkSession)
