@@ -1,7 +1,6 @@
 """The epsilon grid order join (Böhm and others, 2001) of two bounded sequences of vectors."""
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 
@@ -9,6 +8,9 @@ from tracklake.llm.kernels.arrays import smallest_linked
 
 _LEAF_ROWS = 512
 
+# Keeps rounding from deciding about a pair at the threshold before its cosine is computed.
+_MARGIN = 1e-6
+
 
 class Grid:
     """Cells on the leading ``axes``, as wide as unit vectors are apart at cosine ``threshold``.
@@ -18,57 +20,103 @@ class Grid:
 
     def __init__(self, axes: np.ndarray, threshold: float):
         self.threshold = threshold
-        # The margin keeps rounding from ruling out a pair at the threshold.
-        self.epsilon = math.sqrt(2 - 2 * threshold) + 1e-6
+        self.epsilon = math.sqrt(2 - 2 * threshold) + _MARGIN
         self.reach = math.ceil(1 / self.epsilon) + 1
         self.axes = axes[:, : int(62 / math.log2(2 * self.reach + 1))]
+        self.outline_axes = axes[:, : len(axes) // 3 + 1]
 
     def cells(self, units: np.ndarray) -> np.ndarray:
         """The rank of each unit vector's cell."""
         steps = np.floor(units @ self.axes / self.epsilon).astype(np.int64) + self.reach
         return steps @ (2 * self.reach + 1) ** np.arange(steps.shape[1])[::-1]
 
-    def matches(
-        self, units: np.ndarray, left: range, right: range
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The linked pairs of rows between two intervals, which are equal or do not overlap.
+    def outlines(self, units: np.ndarray) -> np.ndarray:
+        """Each vector's leading coordinates and the length of its rest, in single precision.
+
+        By the Cauchy-Schwarz inequality, no cosine exceeds the product of the two outlines.
+        """
+        leading = units @ self.outline_axes
+        rest = np.sqrt(np.maximum(1 - np.square(leading).sum(axis=1), 0))
+        return np.column_stack([leading, rest]).astype(np.float32)
+
+    def join(
+        self, units: np.ndarray, copies: np.ndarray, left: range, right: range
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each row, its partners' ``copies`` summed, and the first row connected with it.
 
-        Intervals are halved until they are short, or until their bounding boxes on the axes are
-        more than epsilon apart. That covers those with a whole cell between them.
+        The intervals are equal or do not overlap. They are halved until they are short, or until
+        their bounding boxes on the axes are more than epsilon apart, which covers those with a
+        whole cell between them, or until they are so close that all their rows are linked.
         """
-        points, pairs = np.ascontiguousarray((units @ self.axes).T), [(left, right)]
+        links, pairs = _Links(self, units, copies), [(left, right)]
+        points = np.ascontiguousarray((units @ self.axes).T)
         while pairs:
             one, other = sorted(pairs.pop(), key=len, reverse=True)
             first, second = slice(one.start, one.stop), slice(other.start, other.stop)
-            if self._are_apart(points[:, first], points[:, second]):
-                continue
-            if len(one) <= _LEAF_ROWS:
-                are_linked = units[first] @ units[second].T >= self.threshold
-                linked = np.flatnonzero(np.triu(are_linked, 1) if one == other else are_linked)
-                if len(linked):
-                    yield one.start + linked // len(other), other.start + linked % len(other)
+            gap, extent = _gap_and_extent(points[:, first], points[:, second])
+            if gap > self.epsilon:
                 continue
-            front, back = one[: len(one) // 2], one[len(one) // 2 :]
-            if one == other:
-                pairs += [(front, front), (front, back), (back, back)]
+            if extent < self.epsilon and self._are_all_close(units[first], units[second]):
+                links.add_all(first, second)
+            elif len(one) <= _LEAF_ROWS:
+                links.add_similar(first, second)
             else:
-                pairs += [(front, other), (back, other)]
+                front, back = one[: len(one) // 2], one[len(one) // 2 :]
+                within = [(front, front), (front, back), (back, back)]
+                pairs += within if one == other else [(front, other), (back, other)]
+        return links.partners, links.roots
 
-    def join(
-        self, units: np.ndarray, copies: np.ndarray, left: range, right: range
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """For each row, its partners' ``copies`` summed, and the first row connected with it."""
-        partners, roots = np.zeros(len(units), dtype=np.int64), np.arange(len(units))
-        for ones, others in self.matches(units, left, right):
-            np.add.at(partners, ones, copies[others])
-            np.add.at(partners, others, copies[ones])
-            apart = roots[ones] != roots[others]
-            roots = smallest_linked(len(units), roots[ones[apart]], roots[others[apart]])[roots]
-        return partners, roots
-
-    def _are_apart(self, one: np.ndarray, other: np.ndarray) -> bool:
-        gaps = np.maximum(one.min(axis=1) - other.max(axis=1), other.min(axis=1) - one.max(axis=1))
-        return np.linalg.norm(np.maximum(gaps, 0)) > self.epsilon
+    def _are_all_close(self, one: np.ndarray, other: np.ndarray) -> bool:
+        """Whether even the way through their centre is shorter than epsilon for every pair."""
+        centre = (one.mean(axis=0) + other.mean(axis=0)) / 2
+        radii = (np.linalg.norm(side - centre, axis=1).max() for side in (one, other))
+        return sum(radii) < self.epsilon - 2 * _MARGIN
+
+
+class _Links:
+    """What the links found so far add up to for each row. The links themselves are not kept."""
+
+    def __init__(self, grid: Grid, units: np.ndarray, copies: np.ndarray):
+        self.units, self.copies, self.outlines = units, copies, grid.outlines(units)
+        self.threshold = grid.threshold
+        self.least_bound = grid.threshold - (units.shape[1] + 4) * float(np.finfo(np.float32).eps)
+        self.partners, self.roots = np.zeros(len(units), dtype=np.int64), np.arange(len(units))
+
+    def add_all(self, one: slice, other: slice) -> None:
+        """Link every row of one interval with every row of the other, without comparing any."""
+        self.partners[one] += self.copies[other].sum()
+        if one == other:
+            self.partners[one] -= self.copies[one]
+        else:
+            self.partners[other] += self.copies[one].sum()
+        roots = np.union1d(self.roots[one], self.roots[other])
+        self._connect(roots[1:], np.full(len(roots) - 1, roots[0]))
+
+    def add_similar(self, one: slice, other: slice) -> None:
+        """Compare two short intervals: all outlines, then the cosines of the rows that pass."""
+        bounds = (self.outlines[other] @ self.outlines[one].T).max(axis=0)
+        rows = one.start + np.flatnonzero(bounds >= self.least_bound)
+        if not len(rows):
+            return
+        are_linked = self.units[rows] @ self.units[other].T >= self.threshold
+        if one == other:
+            are_linked &= rows[:, None] < np.arange(other.start, other.stop)
+        self.partners[rows] += np.einsum("ij,j", are_linked, self.copies[other])
+        self.partners[other] += np.einsum("ij,i", are_linked, self.copies[rows])
+        ones, others = self.roots[rows], self.roots[other]
+        new = np.flatnonzero(are_linked & (ones[:, None] != others))
+        self._connect(ones[new // len(others)], others[new % len(others)])
+
+    def _connect(self, ones: np.ndarray, others: np.ndarray) -> None:
+        if len(ones):
+            self.roots = smallest_linked(len(self.roots), ones, others)[self.roots]
+
+
+def _gap_and_extent(one: np.ndarray, other: np.ndarray) -> tuple[float, float]:
+    """How far apart the bounding boxes of two sets of points are, and two points on one axis."""
+    ahead, behind = one.min(axis=1) - other.max(axis=1), other.min(axis=1) - one.max(axis=1)
+    gaps = np.maximum(np.maximum(ahead, behind), 0)
+    return np.linalg.norm(gaps), -min(ahead.min(), behind.min())
 
 
 def to_units(values: np.ndarray, length: int) -> np.ndarray:
