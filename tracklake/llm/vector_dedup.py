@@ -33,13 +33,13 @@ _SPLIT_BITS = 4
 
 
 def find_similar_vectors(
-    vectors: DataFrame, threshold: float = 0.95, block_values: int = 2**19
+    vectors: DataFrame, threshold: float = 0.95, block_values: int = 2**21
 ) -> DataFrame:
     """For each row of ``vec_id`` and ``embedding``: ``n_links``, ``component_id`` and ``kept``.
 
     Two rows are linked if their cosine, in double precision, is ``threshold`` or more. A component
     is named after the smallest id that links connect, and that vector is kept. ``block_values``
-    is the most numbers that a block holds.
+    is the most numbers that a block holds; twice as many halve what is shuffled.
 
     A vector that is null, empty or zero, holds a null or non-finite value, or has a null id is
     linked with nothing and kept. Vectors of different lengths are never linked. Equal vectors are
@@ -112,8 +112,8 @@ def _self_join(
         "block bigint, first bigint, low array<double>, high array<double>, nodes array<bigint>,"
         f" copies array<bigint>, values {placed.schema['vector'].dataType.simpleString()}"
     )
-    # A block is packed where it was sorted, in one row for each task that holds a piece of it.
-    blocks = map_runs(cut, ["block"], partial(_pack_piece, grid, length), schema, ["position"])
+    # A block is packed where it was sorted, in one row for each batch that holds a piece of it.
+    blocks = map_runs(cut, ["block"], partial(_pack_pieces, grid, length), schema, ["position"])
     blocks = scratch.store(blocks, "blocks")
 
     pairs = close_blocks(blocks, (numbered.total - 1) // block_rows, grid)
@@ -173,21 +173,21 @@ def close_blocks(blocks: DataFrame, last_block: int, grid: Grid) -> DataFrame:
     return pairs
 
 
-def _pack_piece(
+def _pack_pieces(
     grid: Grid, length: int, block: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    rows = pa.concat_batches(list(batches))
-    values = flatten(rows["vector"])[0]
-    points = to_units(values, length) @ grid.axes
-    lists = {
-        "low": points.min(axis=0),
-        "high": points.max(axis=0),
-        "nodes": rows["node"],
-        "copies": rows["copies"],
-        "values": values,
-    }
-    packed = {name: to_lists(one, [0, len(one)]) for name, one in lists.items()}
-    yield {"block": [block], "first": rows["position"][:1], **packed}
+    for rows in batches:
+        values = flatten(rows["vector"])[0]
+        points = to_units(values, length) @ grid.axes
+        lists = {
+            "low": points.min(axis=0),
+            "high": points.max(axis=0),
+            "nodes": rows["node"],
+            "copies": rows["copies"],
+            "values": values,
+        }
+        packed = {name: to_lists(one, [0, len(one)]) for name, one in lists.items()}
+        yield {"block": [block], "first": rows["position"][:1], **packed}
 
 
 def _join_blocks(
