@@ -109,6 +109,28 @@ def test_a_much_repeated_row_enters_a_tile_once(spark, monkeypatch):
     assert Counter(map(tuple, found.collect())) == {(1, 46, 1, True): 1, (2, 48, 1, False): 2000}
 
 
+def test_families_that_share_too_little_are_not_compared_across_slices(spark, monkeypatch):
+    def link_within_slice(sets, families, probes, similarity):
+        if probes < len(sets):
+            raise RuntimeError("Members of different slices met")
+        return link_sets(sets, families, probes, similarity)
+
+    monkeypatch.setattr("tracklake.llm.text_dedup.link_sets", link_within_slice)
+    # Two large families and many pairs, all with a passage that is four fifths of each text.
+    firsts = [0] * 100 + [100] * 100 + [at - at % 2 for at in range(200, 260)]
+    words = (prose(-1, 100) + prose(first, 25) + [f"end{at}"] for at, first in enumerate(firsts))
+    found = find_near_duplicates(corpus(spark, map(" ".join, words)), Settings(slice_shingles=9000))
+    assert [row.component_id for row in found.sort("doc_id").collect()] == firsts
+
+
+def test_different_texts_under_one_id_are_one_document(spark):
+    rows = [(1, "a"), (2, "a"), (2, "b"), (3, "b"), (4, "c"), (4, "d"), (4, "d")]
+    docs = small_table(spark, rows, "doc_id bigint, text string")
+    found = find_near_duplicates(docs).sort("doc_id").collect()
+    assert [row.component_id for row in found] == [1, 1, 1, 1, 4, 4, 4]
+    assert sorted(drop_near_duplicates(docs).collect()) == [(1, "a"), (4, "c"), (4, "d")]
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(3, "A b"), (1, "a  B"), (1, "a  B"), (None, "a b"), (4, None), (5, None), (6, "c")]
     kept = drop_near_duplicates(small_table(spark, rows, "doc_id bigint, text string")).collect()

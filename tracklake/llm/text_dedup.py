@@ -6,8 +6,9 @@
    with the same first document are merged into one neighbourhood.
 3. Within a neighbourhood, the sketch of a pair's union estimates its similarity, and the full sets
    confirm it. Only enough links to connect the documents leave a task, never all pairs.
-4. A large neighbourhood is cut into slices that share a few anchor documents. Its main family is
-   connected through them, and only documents outside it are compared across slices.
+4. A large neighbourhood is cut into slices that share a few anchor documents, through which its
+   large families are connected. Only documents that share enough shingles with other families to
+   reach the threshold are then compared across slices.
 """
 
 from collections.abc import Iterator
@@ -61,7 +62,8 @@ def find_near_duplicates(docs: DataFrame, settings: Settings = DEFAULTS) -> Data
     compared as 64-bit hashes. A component is named after the smallest id that links connect, and
     that document is kept. A text shorter than a shingle is one shingle. A text that is null or has
     no words, or whose id is null, is linked with nothing and kept. Repeated rows give repeated
-    results. Other columns are ignored. ``docs`` is read twice and must be the same both times.
+    results. Different texts under one id are one document, which has the links of them all. Other
+    columns are ignored. ``docs`` is read twice and must be the same both times.
     """
     similarity = Similarity(settings.threshold, settings.sketch_size)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
@@ -70,12 +72,16 @@ def find_near_duplicates(docs: DataFrame, settings: Settings = DEFAULTS) -> Data
             partial(_sketch, settings), "size bigint, digest binary, sketch array<bigint>"
         )
         sketches = scratch.store(with_fields(texts, sketch("text")).drop("text"), "sketches")
-        distinct = scratch.store(_distinct_sets(sketches), "distinct")
+        usable = sketches.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
+        distinct = scratch.store(_distinct_sets(usable), "distinct")
+        firsts = distinct.select("digest", F.col("doc_id").alias("node"))
         members = _slice(_neighbourhoods(distinct, similarity, scratch), settings, scratch)
         sets = _full_sets(texts, members, settings, scratch)
-        roots = connected_components(_find_links(members, sets, similarity, scratch), scratch)
 
-        firsts = distinct.select("digest", F.col("doc_id").alias("node"))
+        links = _link_tiles(_tiles_of_slices(members), sets, similarity)
+        roots = connected_components(links.union(_links_by_id(usable, firsts, scratch)), scratch)
+        roots = _connect_across_slices(members, roots, sets, similarity, scratch)
+
         own_set = F.when(F.col("doc_id").isNotNull(), F.col("digest")).alias("digest")
         rows = sketches.select("doc_id", F.col("size").alias("n_shingles"), own_set)
         rows = join_hot_keys(rows, firsts.join(roots, "node", "left"), "digest", "left")
@@ -85,23 +91,31 @@ def find_near_duplicates(docs: DataFrame, settings: Settings = DEFAULTS) -> Data
 
 
 def drop_near_duplicates(docs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One unchanged row for each document that ``find_near_duplicates`` keeps."""
+    """The documents that ``find_near_duplicates`` keeps, unchanged; a repeated row only once."""
     groups = find_near_duplicates(docs, settings).where(F.col("doc_id").isNotNull())
-    fates = groups.groupBy("doc_id", "kept").count()
-    fates = materialize(fates.where(~F.col("kept") | (F.col("count") > 1)))
+    fates = groups.groupBy("doc_id").agg(F.every("kept").alias("kept"), F.count("*").alias("rows"))
+    fates = materialize(fates.where(~F.col("kept") | (F.col("rows") > 1)))
     single = filter_by_ids(docs, fates.select("doc_id"), "anti")
     repeated = fates.where("kept").select("doc_id")
     if not repeated.count():
         return single
-    return single.union(filter_by_ids(docs, repeated, "semi").dropDuplicates(["doc_id"]))
+    return single.union(filter_by_ids(docs, repeated, "semi").dropDuplicates(["doc_id", "text"]))
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
-    usable = sketches.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
-    equal_sets = usable.groupBy("digest", "size")
+    equal_sets = sketches.groupBy("digest", "size")
     return equal_sets.agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"))
 
 
+def _links_by_id(sketches: DataFrame, firsts: DataFrame, scratch: Scratch) -> DataFrame:
+    """From each id that has several different sets to the first document with each of them."""
+    version = F.xxhash64("digest")
+    ids = sketches.groupBy("doc_id").agg((F.min(version) != F.max(version)).alias("varies"))
+    varying = scratch.store(ids.where("varies").select("doc_id"), "varying")
+    versions = filter_by_ids(sketches, varying, "semi").select("doc_id", "digest").distinct()
+    return join_hot_keys(versions, firsts, "digest").select("doc_id", "node")
+
+
 def _neighbourhoods(distinct: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Rows of ``leader``, ``doc_id`` and ``size``, such that linked documents share a leader.
 
@@ -141,50 +155,51 @@ def _full_sets(
     return sets if sets.count() == ids.count() else scratch.store(sets.distinct(), "single-sets")
 
 
-def _find_links(
-    members: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch
-) -> DataFrame:
-    """Pairs of ``doc_id`` and ``family`` that connect exactly what all the links do."""
+def _tiles_of_slices(members: DataFrame) -> DataFrame:
+    """One tile for each slice: its own members and the anchors, each as a family of its own."""
     every_slice = F.sequence(F.lit(0), F.col("slices") - 1)
     homes = F.when(F.col("is_anchor"), every_slice).otherwise(F.array("slice"))
-    tiles = _deal(members.withColumn("family", F.col("doc_id")), homes, is_probe=True)
-    found = scratch.store(_link_tiles(tiles, sets, similarity), "families")
-    links = found.drop("leader")
+    return _deal(members.withColumn("family", F.col("doc_id")), homes, is_probe=True)
+
 
+def _connect_across_slices(
+    members: DataFrame, roots: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    """``roots``, with the families joined that have a link from one slice to another."""
     sliced = members.where(F.col("slices") > 1)
-    if sliced.count():
-        tiles = _tiles_across_slices(_linkable(sliced, found, sets, similarity, scratch))
-        links = links.union(_link_tiles(tiles, sets, similarity).drop("leader"))
-    return links.where(F.col("doc_id") != F.col("family"))
+    if not sliced.count():
+        return roots
+    sliced = sliced.join(roots.toDF("doc_id", "family"), "doc_id", "left")
+    sliced = scratch.store(sliced.withColumn("family", F.coalesce("family", "doc_id")), "families")
+    tiles = _tiles_across_slices(_linkable(sliced, sets, similarity, scratch))
+    links = scratch.store(_link_tiles(tiles, sets, similarity), "links")
+    return connected_components(roots.union(links), scratch) if links.count() else roots
 
 
 def _linkable(
-    members: DataFrame, found: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch
+    members: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
-    """The members that may have links, with their ``family`` and their neighbourhood's ``main``."""
-    families = found.groupBy("leader", "doc_id").agg(F.min("family").alias("family"))
-    members = members.join(_shareable(members, sets), "doc_id").join(families, ["leader", "doc_id"])
-    members = scratch.store(members, "sliced")
-
+    """The members that may be linked with another family, and their neighbourhood's ``main``."""
+    members = scratch.store(members.join(_shareable(members, sets, scratch), "doc_id"), "sliced")
     smallest = F.min("size").alias("size")
     sizes = members.groupBy("leader", "family").agg(F.count("*").alias("n"), smallest)
     main = F.max_by("family", F.struct("n", "family")).alias("main")
     summary = sizes.groupBy("leader").agg(main, smallest.alias("smallest"))
-    # At best, a partner is as small as can be and has all that the member shares with anyone.
+    # At best, a partner is as small as can be and has all that the member can share.
     least_union = F.col("size") + F.greatest("smallest", "shareable") - F.col("shareable")
     threshold = similarity.threshold
     can_link = threshold.denominator * F.col("shareable") >= threshold.numerator * least_union
     return scratch.store(join_hot_keys(members, summary, "leader").where(can_link), "linkable")
 
 
-def _shareable(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """How many of each member's shingles some other member has too."""
-    own_sets = sets.join(members, "doc_id", "semi").dropDuplicates(["doc_id"])
-    shingles = own_sets.select("doc_id", F.explode("shingles").alias("shingle"))
-    only_holder = F.when(F.count("*") == 1, F.min("doc_id")).alias("doc_id")
-    unshared = shingles.groupBy("shingle").agg(only_holder).dropna().select("doc_id", F.lit(-1))
-    counted = own_sets.select("doc_id", F.size("shingles").alias("n")).union(unshared)
-    return counted.groupBy("doc_id").agg(F.sum("n").alias("shareable"))
+def _shareable(members: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """How many of each member's shingles occur in some other family too, if any do."""
+    own_sets = sets.join(members.select("doc_id", "family").distinct(), "doc_id")
+    shingles = own_sets.select("doc_id", "family", F.explode("shingles").alias("shingle"))
+    spread = shingles.groupBy("shingle").agg((F.min("family") != F.max("family")).alias("varies"))
+    shared = scratch.store(spread.where("varies").select("shingle"), "shared")
+    held = filter_by_ids(shingles, shared, "semi")
+    return held.groupBy("doc_id").agg(F.count("*").alias("shareable"))
 
 
 def _tiles_across_slices(members: DataFrame) -> DataFrame:
@@ -210,20 +225,19 @@ def _deal(members: DataFrame, tiles: Column, *, is_probe: bool) -> DataFrame:
 
 
 def _link_tiles(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each member's ``family``: the first document in its tile that it is connected with."""
+    """Pairs of families that connect exactly what the links within each tile do."""
 
-    def link(leader: int, _: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def link(_leader: int, _tile: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         tile = pa.concat_batches(list(batches))
         values, offsets = flatten(tile["shingles"])
         shingles, families = np.split(values, offsets[1:-1]), tile["family"].to_numpy()
         firsts = link_sets(shingles, families, tile["is_probe"].true_count, similarity)
-        ids = tile["doc_id"].to_numpy()
-        yield {"leader": np.full(len(ids), leader), "doc_id": ids, "family": ids[firsts]}
+        joined = families != families[firsts]
+        yield {"one": families[joined], "other": families[firsts[joined]]}
 
     filled = tiles.join(sets, "doc_id").repartition("leader", "tile")
     order = [F.desc("is_probe"), F.desc("is_anchor"), "doc_id"]
-    schema = "leader bigint, doc_id bigint, family bigint"
-    return map_runs(filled, ["leader", "tile"], link, schema, order)
+    return map_runs(filled, ["leader", "tile"], link, "one bigint, other bigint", order)
 
 
 def _sketch(settings: Settings, texts: pa.Array) -> Columns:
