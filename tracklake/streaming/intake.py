@@ -10,12 +10,11 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tracklake.errors import TracklakeError, UnusableInputError
+from tracklake.errors import UnusableInputError
 from tracklake.functions.csv_text import tidy_record
 from tracklake.operators.frames import write_observed
 from tracklake.operators.messages import (
@@ -32,7 +31,13 @@ from tracklake.sources.commits import Commits, staging_folder
 from tracklake.sources.csv_folders import write_files
 from tracklake.sources.progress import ProgressLog
 from tracklake.sources.topics import BrokerTopic, Topic
-from tracklake.streaming.runner import DeliveryHandler, await_end, read_once, start_stream
+from tracklake.streaming.runner import (
+    DeliveryHandler,
+    StopStream,
+    await_end,
+    read_once,
+    start_stream,
+)
 
 log = logging.getLogger(__name__)
 
@@ -79,10 +84,6 @@ class Progress:
         return -(-self.accepted // self.batch_size)
 
 
-class BatchLimitReached(TracklakeError):
-    """Ends the stream before it moves past messages that found no room."""
-
-
 def ingest(
     spark: SparkSession,
     topic: Topic,
@@ -111,9 +112,6 @@ def ingest(
     try:
         if intake.room != 0:
             await_end(_follow(spark, topic, folder, intake.take), topic.idle_seconds)
-    except StreamingQueryException:
-        if not intake.stopped_at_limit:
-            raise
     finally:
         if not full_batches_only:
             intake.close()
@@ -197,7 +195,6 @@ class _Intake:
         self.journal = _journal(spark, folder)
         self.batch_size = batch_size
         self.limit = None if max_batches is None else max_batches * batch_size
-        self.stopped_at_limit = False
 
         self.entry = self.journal.latest() or 0
         self.progress = self._progress_after(self.entry)
@@ -233,8 +230,9 @@ class _Intake:
             self._write_batches(self.progress.in_full_batches)
             log.info("Processed %d records", self.progress.accepted)
         if self.room == 0:
-            self.stopped_at_limit = True
-            raise BatchLimitReached(f"All {self.progress.batches} batches are full; stopping")
+            # The stream must not move past the messages that found no room.
+            log.info("All %d batches are full; stopping", self.progress.batches)
+            raise StopStream
 
     def close(self) -> None:
         """Write the short last batch, and note that the files hold all of the journal."""

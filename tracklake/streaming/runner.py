@@ -6,6 +6,7 @@ its output, so running it again on the same folder continues where it stopped.
 
 import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,10 @@ _LARGE_STATE = {
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
+class StopStream(Exception):
+    """Raised by a handler to end its stream without an error. A restart repeats the delivery."""
+
+
 def start_stream(
     stream: DataFrame,
     folder: str,
@@ -40,17 +45,28 @@ def start_stream(
 
     Unless told to keep running, the query ends once it has handled all input present at its start.
     """
+    started: Future[StreamingQuery] = Future()
+
+    def handle_or_stop(rows: DataFrame, delivery: int) -> None:
+        try:
+            handle(rows, delivery)
+        except StopStream:
+            # Stopping interrupts this very thread, so the delivery is never marked as done.
+            started.result().stop()
+            raise
+
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{folder}/checkpoint")
-        .foreachBatch(handle)
+        .foreachBatch(handle_or_stop)
     )
     if not keep_running:
         writer = writer.trigger(availableNow=True)
     spark = stream.sparkSession
     settings = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
     with _defaults(spark, settings | _LARGE_STATE if large_state else settings):
-        return writer.start()
+        started.set_result(writer.start())
+    return started.result()
 
 
 def await_end(query: StreamingQuery, idle_seconds: float | None = None) -> None:
