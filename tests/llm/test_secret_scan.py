@@ -31,9 +31,9 @@ def made_up(seed, prefix, letters, length):
     return prefix + "".join(random.Random(seed).choices(letters, k=length))
 
 
-def rule_spans(text):
+def rule_spans(text, whole=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, shortest in RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -98,7 +98,25 @@ def test_redaction_replaces_overlapping_spans_once(spark, grammars):
 def test_report_on_the_stored_documents(spark, data_dir):
     found = by_id(plans.secret_spans(spark, data_dir))
     for doc in stored(data_dir):
-        spans, row = rule_spans(doc["text"]), found[doc["doc_id"]]
+        spans, row = rule_spans(doc["text"], whole=True), found[doc["doc_id"]]
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         assert list(row[1:]) == [*counts, hashlib.sha256(listed.encode()).hexdigest(), listed]
+
+
+def test_the_report_lists_whole_matches_by_their_start(spark, tmp_path):
+    pieces = ["Token", "apikey", "=", " : ", "'", " ", "é😀", "\0", "\r\n", "AKIA", "ABCDEFGH", HEX]
+    chance = random.Random(1)
+    texts = [f"é token = '{HEX * 2}'", f"secret=AKIA{'B' * 16}", "token=short", None, ""]
+    texts += ["".join(chance.choices(pieces, k=count)) for count in [40] * 300]
+    texts.insert(100, "é " * 2**20 + texts[0])
+    corpus(spark, texts + ODD_TEXTS).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(plans.secret_spans(spark, str(tmp_path)))
+    assert found[0].spans == "assign:2:43,hex:11:43"
+    assert found[1].spans == "assign:0:27,access:7:27"
+    for doc_id, text in enumerate(texts + ODD_TEXTS):
+        spans, row = rule_spans(text, whole=True), found[doc_id]
+        listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
+        counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
+        assert list(row[1:5]) == [*counts, hashlib.sha256(",".join(listed).encode()).hexdigest()]
+        assert re.findall(r"(?:assign|access|hex):\d+:\d+", row.spans) == listed

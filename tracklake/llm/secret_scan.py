@@ -38,11 +38,15 @@ class Rule(NamedTuple):
 
 
 class Span(NamedTuple):
-    """A stretch of a text, and the rule that found it or else ``INFERRED``."""
+    """A stretch of a text, and the rule that found it or else ``INFERRED``.
+
+    The rule's whole match, with the name that a value is assigned to, begins at ``match_start``.
+    """
 
     kind: str
     start: int
     end: int
+    match_start: int
 
 
 # A value assigned to a telling name, a cloud access key id, and a long hexadecimal number.
@@ -62,7 +66,10 @@ LONGEST_EXAMPLE = 256
 MOST_FORMATS = 200
 
 _CANDIDATE_BYTES = bytes(byte in ALPHABET for byte in range(256))
-_SECRETS = "secrets array<struct<kind: string, start: int, end: int, format: string, bits: double>>"
+_SECRETS = (
+    "secrets array<struct<"
+    "kind: string, start: int, end: int, format: string, bits: double, match_start: int>>"
+)
 
 
 @dataclass(frozen=True)
@@ -116,6 +123,9 @@ def with_secrets(docs: DataFrame, grammars: Grammars, min_bits: float = 20.0) ->
     ``format`` and ``bits`` that the grammars give it. They are ordered by start, ties as in
     ``RULES``, and those of different kinds may overlap. A null or empty text has none. Every row
     is scanned on its own, repeated or not, and nothing is shuffled.
+
+    ``start`` is where the secret itself begins, and ``match_start`` where the whole match does,
+    which for an assigned value is at its name.
     """
     return with_fields(docs, text_function(partial(_scan, grammars, min_bits), _SECRETS)("text"))
 
@@ -163,10 +173,9 @@ def _scan(grammars: Grammars, min_bits: float, texts: pa.Array) -> Columns:
         kept = [found for found in judged if found[0].kind != INFERRED or found[2] >= min_bits]
         if kept:
             characters = np.flatnonzero(np.frombuffer(text, dtype=np.uint8) & 0xC0 != 0x80)
-            secrets[row] = [
-                (kind, *np.searchsorted(characters, (start, end)).tolist(), name, bits)
-                for (kind, start, end), name, bits in kept
-            ]
+            for (kind, *places), name, bits in kept:
+                start, end, match_start = np.searchsorted(characters, places).tolist()
+                secrets[row].append((kind, start, end, name, bits, match_start))
     return {"secrets": secrets}
 
 
@@ -174,7 +183,7 @@ def _examples(texts: pa.Array) -> Columns:
     examples = [[] for _ in range(len(texts))]
     for row, text, spans in _spans(texts):
         ruled = [span for span in spans if span.kind != INFERRED]
-        for kind, start, end in ruled or spans:
+        for kind, start, end, _ in ruled or spans:
             examples[row].append((kind if ruled else None, text[start:end].decode()))
     return {"examples": examples}
 
@@ -198,7 +207,8 @@ def _rule_matches(texts: pa.Array, data: bytes, bounds: np.ndarray) -> dict[int,
         may_match = pc.match_substring_regex(texts.cast(pa.large_binary()), pattern)
         for row in pc.indices_nonzero(may_match).to_pylist():
             matches = re.finditer(pattern.encode(), data[bounds[row] : bounds[row + 1]])
-            spans[row] += [Span(kind, *one.span(1)) for one in matches if len(one[1]) >= shortest]
+            long = (one for one in matches if len(one[1]) >= shortest)
+            spans[row] += [Span(kind, *one.span(1), one.start()) for one in long]
     return spans
 
 
@@ -212,5 +222,5 @@ def _candidates(texts: pa.Array, data: bytes, bounds: np.ndarray) -> dict[int, l
         run = data[start:end].lstrip(b".")
         start, length = end - len(run) - origin, len(run.rstrip(b"."))
         if length >= SHORTEST_CANDIDATE:
-            spans[row].append(Span(INFERRED, start, start + length))
+            spans[row].append(Span(INFERRED, start, start + length, start))
     return spans
