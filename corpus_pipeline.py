@@ -12,6 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.llm.decontamination import drop_contaminated
+from tracklake.llm.frames import limit_batches
 from tracklake.llm.mixing import fit_mixture, mix
 from tracklake.llm.plans import MIX_BUDGET, MOST_COPIES, SHARDS, SOURCE_WEIGHTS, TOXICITY_FOLDS
 from tracklake.llm.scratch import Scratch
@@ -25,6 +26,7 @@ from tracklake.sources.workspace import scratch_folder
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose nearest labelled examples are toxic."""
+    limit_batches(spark)
     return drop_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir, TOXICITY_FOLDS)))
 
 
@@ -35,6 +37,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
+    limit_batches(spark)
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 

@@ -22,7 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.llm.components import connected_components
-from tracklake.llm.frames import Columns, filter_by_ids, map_runs, text_function, with_fields
+from tracklake.llm.frames import (
+    Columns,
+    filter_by_ids,
+    limit_batches,
+    map_runs,
+    text_function,
+    with_fields,
+)
 from tracklake.llm.kernels.arrays import flatten, offsets_of, to_lists
 from tracklake.llm.kernels.sketches import Similarity, link_sets
 from tracklake.llm.kernels.words import shingle_sets
@@ -63,8 +70,10 @@ def find_near_duplicates(docs: DataFrame, settings: Settings = DEFAULTS) -> Data
     that document is kept. A text shorter than a shingle is one shingle. A text that is null or has
     no words, or whose id is null, is linked with nothing and kept. Repeated rows give repeated
     results. Different texts under one id are one document, which has the links of them all. Other
-    columns are ignored. ``docs`` is read twice and must be the same both times.
+    columns are ignored. ``docs`` is read twice and must be the same both times. The session is
+    left with the batch size of ``limit_batches``.
     """
+    limit_batches(docs.sparkSession)
     similarity = Similarity(settings.threshold, settings.sketch_size)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     with Scratch(docs.sparkSession, "near-duplicates") as scratch:
