@@ -3,6 +3,11 @@
 Queries and items are tables of a unique key and ``features``. Of n items, about the square root of
 n are drawn as centres, and every item joins the list of its nearest one. A query visits the lists
 whose mean and spread promise most, so it scores about ``probes`` times the square root of n items.
+
+The nearest others of all items are found in cells instead. Space is cut into cells of bounded size,
+each of which also gets copies of the items just beyond its borders and forms lists of its own. So
+an item is answered in a single task, and no candidate pairs are shuffled.
+
 The figures returned are always the true ones; only the choice of items is approximate.
 """
 
@@ -12,10 +17,11 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tracklake.functions.arrays import constant_array
+from tracklake.functions.cell_kernels import cells_in_reach, cut_cells, nearest_in_cell
 from tracklake.functions.kernels import best_columns, best_in_lists, to_lists, to_matrix
 from tracklake.operators.frames import small_table
 from tracklake.operators.top_k import RECOMMENDATION_COUNT, SHARD_ROWS
@@ -32,6 +38,21 @@ _PROMISE_DEVIATIONS = 2.5
 
 _QUERIES_PER_TASK = 50_000
 
+# An item is copied to the cells within this share of the distance to its own k-th neighbour.
+_BORDER_SHARE = 0.45
+
+# That distance is estimated from this many lists.
+_ROUGH_PROBES = 2
+
+# A cell leaves room for about this many rows per item of its own.
+_ROWS_PER_ITEM = 3
+
+# So many items per cell are drawn to place the cuts. Every item is then put into a cell.
+_DRAWS_PER_CELL = 128
+
+# As a hash table, this many hashes take about 32 MB on each executor.
+_MOST_BROADCAST_CROWDS = 1_000_000
+
 
 def approximate_top_k(
     queries: DataFrame,
@@ -47,7 +68,7 @@ def approximate_top_k(
         probes: how many lists a query visits. More find more of the best items, and cost more.
         shard_rows: how many items one task holds at a time.
     """
-    found = _search(queries, items, k, probes, shard_rows, by_distance=False)
+    found = _search(queries, items, k, probes, shard_rows)
     return _best(found, F.desc("figure"), k).withColumnRenamed("figure", "score")
 
 
@@ -59,11 +80,96 @@ def nearest_others(
     probes: int = PROBES,
     shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
-    """For each item, nearly the ``k`` nearest others: ``rank``, ``other_key`` and ``distance``."""
-    others = items.toDF(other_key, "features")
-    found = _search(items, others, k + 1, probes, shard_rows, by_distance=True)
-    found = found.where(F.col(items.columns[0]) != F.col(other_key))
-    return _best(found, F.asc("figure"), k).withColumnRenamed("figure", "distance")
+    """For each item, nearly the ``k`` nearest others: ``rank``, ``other_key`` and ``distance``.
+
+    ``items`` is read several times, so it should be stored. The method suits vectors of few axes:
+    the more there are, the more items lie near a border.
+    """
+    key, digest = items.columns[0], F.xxhash64("features")
+    sizes = items.groupBy(digest.alias("_crowd")).count()
+    crowds = materialize(sizes.where(F.col("count") > k + 1).select("_crowd"))
+    crowd_count = crowds.count()
+    if not crowd_count:
+        return _search_cells(items, other_key, k, probes, shard_rows)
+
+    # No cut can part equal vectors. Just the first of them are searched, and the rest get those.
+    crowds = crowds.hint("broadcast" if crowd_count <= _MOST_BROADCAST_CROWDS else "merge")
+    crowded, lone = (items.join(crowds, digest == F.col("_crowd"), how) for how in ("semi", "anti"))
+    contenders = _contenders(crowded, k + 1)
+    firsts = contenders.groupBy("features").agg(F.sort_array(F.collect_list(key)).alias("_firsts"))
+    rest = crowded.join(materialize(firsts), "features")
+    rest = rest.where(~F.array_contains("_firsts", F.col(key)))
+    rest = rest.select(key, F.posexplode(F.slice("_firsts", 1, k)).alias("_place", other_key))
+    searched = _search_cells(lone.union(contenders), other_key, k, probes, shard_rows)
+    return searched.union(rest.select(key, F.col("_place") + 1, other_key, F.lit(0.0)))
+
+
+def _search_cells(
+    items: DataFrame, other_key: str, k: int, probes: int, shard_rows: int
+) -> DataFrame:
+    """Search each item's own cell. If all fit into one, it is copied into a lane for each core."""
+    spark, (key, kind), count = items.sparkSession, items.dtypes[0], items.count()
+    if count > shard_rows:
+        cells = math.ceil(_ROWS_PER_ITEM * count / shard_rows)
+        placed = _place_in_cells(items, count, cells, k)
+    else:
+        cells = spark.sparkContext.defaultParallelism
+        placed = items.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(cells - 1))))
+        placed = placed.withColumn("is_own", F.pmod(F.hash(key), cells) == F.col("cell"))
+
+    def search(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by(key)
+        vectors, draws, keys = to_matrix(cell["features"]), cell["draw"].to_numpy(), cell[key]
+        askers = np.flatnonzero(cell["is_own"].to_numpy())
+        nothing = askers[:0], np.zeros(0, np.int32), askers[:0], np.zeros(0)
+        found = [nothing, *nearest_in_cell(vectors, draws, askers, k, max(probes, k + 1))]
+        names = [key, "rank", other_key, "distance"]
+        return pa.concat_tables(
+            pa.table([keys.take(own), rank, keys.take(other), gap], names)
+            for own, rank, other, gap in found
+        )
+
+    schema = f"{key} {kind}, rank int, {other_key} {kind}, distance double"
+    return _by_cell(placed, cells).applyInArrow(search, schema)
+
+
+def _place_in_cells(items: DataFrame, count: int, cells: int, k: int) -> DataFrame:
+    """Each item in the ``cell`` that ``is_own`` to it, and in those that it lies close to."""
+    key, kind = items.dtypes[0]
+    wanted = cells * max(_DRAWS_PER_CELL, 4 * k)
+    drawn = items.where(F.pmod(F.xxhash64(key), F.lit(count)) < wanted).toArrow().sort_by(key)
+    cuts = cut_cells(to_matrix(drawn["features"]), cells, k + 1)
+
+    @F.arrow_udf("int")
+    def own_cell(vectors: pa.Array) -> pa.Array:
+        rows, numbers = cells_in_reach(cuts, to_matrix(vectors), np.zeros(len(vectors)))
+        return pa.array(numbers[np.argsort(rows)])
+
+    def share(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by(key)
+        vectors, draws = to_matrix(cell["features"]), cell["draw"].to_numpy()
+        everyone, reach = np.arange(len(cell)), np.zeros(len(cell))
+        for own, _, _, gap in nearest_in_cell(vectors, draws, everyone, k, _ROUGH_PROBES):
+            np.maximum.at(reach, own, _BORDER_SHARE * gap)
+        rows, numbers = cells_in_reach(cuts, vectors, reach)
+        copies = {key: cell[key].take(rows), "features": to_lists(vectors[rows])}
+        return pa.table(copies | {"cell": numbers, "is_own": numbers == cell["cell"][0].as_py()})
+
+    at_home = _by_cell(items.withColumn("cell", own_cell("features")), cells)
+    schema = f"{key} {kind}, features array<double>, cell int, is_own boolean"
+    return at_home.applyInArrow(share, schema)
+
+
+def _by_cell(placed: DataFrame, cells: int) -> GroupedData:
+    """One task for each cell, whose items get a random number as ``draw``."""
+    spread = placed.repartitionById(cells, "cell")
+    return spread.withColumn("draw", F.xxhash64(placed.columns[0])).groupBy("cell")
+
+
+def _contenders(items: DataFrame, k: int) -> DataFrame:
+    """Of equal vectors only the first ``k`` can be in an answer, so copies cannot swell a list."""
+    place = F.row_number().over(Window.partitionBy("features").orderBy(items.columns[0]))
+    return materialize(items.withColumn("place", place).where(f"place <= {k}").drop("place"))
 
 
 def _best(found: DataFrame, order: Column, k: int) -> DataFrame:
@@ -73,7 +179,7 @@ def _best(found: DataFrame, order: Column, k: int) -> DataFrame:
 
 
 def _search(
-    queries: DataFrame, items: DataFrame, k: int, probes: int, shard_rows: int, *, by_distance: bool
+    queries: DataFrame, items: DataFrame, k: int, probes: int, shard_rows: int
 ) -> DataFrame:
     """Both keys and the ``figure`` of each query's ``k`` best items in every shard that it visits.
 
@@ -81,15 +187,13 @@ def _search(
     """
     spark, query_key, item_key = queries.sparkSession, queries.columns[0], items.columns[0]
     schema = f"{' '.join(queries.dtypes[0])}, {' '.join(items.dtypes[0])}, figure double"
-    # Of equal vectors only the first k can be in an answer, so copies cannot swell a list.
-    place = F.row_number().over(Window.partitionBy("features").orderBy(item_key))
-    contenders = materialize(items.withColumn("place", place).where(f"place <= {k}").drop("place"))
+    contenders = _contenders(items, k)
     count = contenders.count()
     if not count:
         return small_table(spark, [], schema)
     listed, shards = _assign_lists(contenders, count), math.ceil(count / shard_rows)
 
-    probed = _promising_lists(listed, max(probes, k), by_distance)("features")
+    probed = _promising_lists(listed, max(probes, k))("features")
     asked = queries.repartition(full_width(spark), query_key).withColumn("lists", probed)
     homes = F.array_distinct(F.transform("lists", lambda number: number % shards))
     visits = materialize(asked.withColumn("shard", F.explode(homes)))
@@ -104,11 +208,9 @@ def _search(
         shard = shard.sort_by([("list", "ascending"), (item_key, "ascending")])
         if len(askers):
             wanted, vectors = to_matrix(askers["features"]), to_matrix(shard["features"])
-            lists, bonus = to_matrix(askers["lists"]), by_distance * (vectors**2).sum(axis=1) / -2
+            lists, bonus = to_matrix(askers["lists"]), np.zeros(len(vectors))
             query, item = best_in_lists(wanted, lists, vectors, bonus, shard["list"].to_numpy(), k)
-            one, other = wanted[query], vectors[item]
-            sums = np.cumsum((one - other) ** 2 if by_distance else one * other, axis=1)[:, -1]
-            figures = np.sqrt(sums) if by_distance else sums
+            figures = np.cumsum(wanted[query] * vectors[item], axis=1)[:, -1]
         keys = {query_key: askers[query_key].take(query), item_key: shard[item_key].take(item)}
         return pa.table(keys | {"figure": figures})
 
@@ -134,18 +236,15 @@ def _assign_lists(items: DataFrame, count: int) -> DataFrame:
     return materialize(spread.withColumn("list", nearest("features")[0]))
 
 
-def _promising_lists(listed: DataFrame, probes: int, by_distance: bool) -> Callable[..., Column]:
+def _promising_lists(listed: DataFrame, probes: int) -> Callable[..., Column]:
     """A column function from a query's vector to the lists that it should visit."""
     values = listed.select("list", F.posexplode("features").alias("axis", "value"))
     summary = values.groupBy("list", "axis").agg(F.avg("value"), F.var_pop("value")).toArrow()
     summary = summary.sort_by([("list", "ascending"), ("axis", "ascending")])
     numbers = np.unique(summary["list"])
     means, variances = (summary[at].to_numpy().reshape(len(numbers), -1).T for at in (2, 3))
-    half_squares = (means**2).sum(axis=0) / 2
 
     def promise(queries: np.ndarray) -> np.ndarray:
-        if by_distance:
-            return queries @ means - half_squares
         return queries @ means + _PROMISE_DEVIATIONS * np.sqrt(queries**2 @ variances)
 
     return _choice(promise, numbers, probes)
