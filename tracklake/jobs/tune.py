@@ -3,12 +3,12 @@
 from collections import Counter
 from collections.abc import Collection
 from functools import partial
-from itertools import product
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.models.classifier import fit_classifier
+from tracklake.models.classifier import fit_classifier, fit_classifiers
 from tracklake.models.release import CLASSIFIER, MEANS, write_means
 from tracklake.operators.cleaning import training_rows
 from tracklake.operators.features import fill_features, fit_scale
@@ -36,16 +36,20 @@ def tune_classifier(
     rows = materialize(labelled.select(F.pmod("id", folds).alias("fold"), "genre", *FEATURES))
     others = [rows.where(F.col("fold") != fold) for fold in range(folds)]
     *scales, overall = run_together(spark, (partial(fit_scale, part) for part in (*others, rows)))
+    tried = sorted(set(depths))
 
-    def try_out(depth: int, fold: int) -> tuple[int, ...]:
+    def try_out(fold: int) -> list[tuple[int, ...]]:
         means, tested = scales[fold].means, on_all_cores(rows.where(F.col("fold") == fold))
-        model = fit_classifier(fill_features(others[fold], means), depth=depth)
-        is_right = F.col("genre") == F.col("predicted_genre")
-        counts = model.predict(fill_features(tested, means)).agg(F.count("*"), F.count_if(is_right))
-        return depth, fold, scales[fold].row_count, *counts.first()
+        models = fit_classifiers(fill_features(others[fold], means), tried)
+        tested, is_right = fill_features(tested, means), F.col("genre") == F.col("predicted_genre")
+        counts = (model.predict(tested).agg(F.count("*"), F.count_if(is_right)) for model in models)
+        return [
+            (depth, fold, scales[fold].row_count, *own.first())
+            for depth, own in zip(tried, counts, strict=True)
+        ]
 
-    settings = product(sorted(set(depths)), range(folds))
-    trials, correct = run_together(spark, (partial(try_out, *one) for one in settings)), Counter()
+    per_fold = run_together(spark, (partial(try_out, fold) for fold in range(folds)))
+    trials, correct = sorted(chain(*per_fold)), Counter()
     for depth, *_, correct_count in trials:
         correct[depth] += correct_count
     best = max(correct, key=correct.get)
