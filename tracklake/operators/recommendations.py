@@ -19,10 +19,11 @@ def similar_tracks(
 ) -> DataFrame:
     """For each row's ``first_liked`` track, the ``k`` other tracks that score best against it.
 
-    Each track is searched once, however many rows ask for it.
+    Each track is searched once, however many rows ask for it. Spark takes parsed requests and
+    search results for far smaller than they are, so the joins are told not to broadcast them.
     """
     asked = item_factors.withColumnRenamed("track_id", "first_liked").join(
-        liked.select("first_liked").distinct(), "first_liked", "left_semi"
+        liked.select("first_liked").distinct().hint("merge"), "first_liked", "left_semi"
     )
     in_order = Window.partitionBy("first_liked").orderBy("rank")
     neighbours = (
@@ -31,7 +32,7 @@ def similar_tracks(
         .withColumn("rank", F.row_number().over(in_order))
         .where(F.col("rank") <= k)
     )
-    return join_hot_keys(liked, neighbours, "first_liked")
+    return join_hot_keys(liked, neighbours.hint("merge"), "first_liked")
 
 
 def tracks_for_liked_lists(
@@ -43,7 +44,7 @@ def tracks_for_liked_lists(
     names no track with a vector gives no rows.
     """
     named = liked.select("request_id", F.explode(F.array_distinct("liked")).alias("track_id"))
-    known = materialize(named.join(item_factors, "track_id"))
+    known = materialize(named.hint("merge").join(item_factors, "track_id"))
     tastes = known.groupBy("request_id").agg(mean_vector(F.col("features"), rank).alias("features"))
     return top_k(tastes, item_factors, k, excluded=known)
 
