@@ -56,6 +56,11 @@ def test_numbers_numeric_text_and_booleans_convert(spark):
     assert {(row.status, row.tempo, row.absent_count) for row in rows} == {(200, 0.0, 8)}
 
 
+def test_java_notation_fails_behind_escapes_but_not_outside_the_features(spark):
+    bodies = ['{"energy": "1\\u0064"}', '{"energy": "\\u0031f"}', '{"energy": 1, "note": "1d"}']
+    assert [row.status for row in parse_features(spark, bodies)] == [500, 500, 200]
+
+
 def test_other_values_and_bodies_fail_as_a_whole(spark):
     bodies = [f'{{"tempo": 1, "energy": {value}}}' for value in BAD_ENERGIES] + NO_OBJECTS
     for row in parse_features(spark, bodies):
