@@ -10,7 +10,7 @@ from tests.helpers import settings
 from tracklake.models.clusterer import Clusterer
 from tracklake.models.training import lay_out
 from tracklake.operators.catalogue import find_listings, prepare_tracks
-from tracklake.operators.frames import on_all_cores
+from tracklake.operators.frames import HOT_KEY_ROWS, on_all_cores, split_hot_keys
 from tracklake.operators.interactions import latest_ratings, unknown_listeners
 from tracklake.plans import intake, preparation, recommendations, requests
 from tracklake.schema import DETAIL_COLUMNS
@@ -39,9 +39,9 @@ def executed_plan(capsys):
     return run
 
 
-def half_hot(spark):
+def half_hot(spark, count=40_000):
     """Rows of which every second has key 0."""
-    return spark.range(40_000, numPartitions=8).withColumn("key", F.col("id") % 2 * F.col("id"))
+    return spark.range(count, numPartitions=8).withColumn("key", F.col("id") % 2 * F.col("id"))
 
 
 def test_a_much_listed_track_is_split_before_its_listings_are_grouped(spark, executed_plan):
@@ -60,6 +60,48 @@ def test_a_busy_listener_is_split_before_their_ratings_are_grouped(spark, execut
         assert "skew=true" in executed_plan(latest_ratings(unknown_listeners(ratings, known)))
 
 
+def shuffle_keys(plan):
+    """The column names of each shuffle that ran, from a plan in its simple form."""
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*)\)", plan.split("Initial Plan")[0])
+    return [re.findall(r"(\w+)#", keys) for keys in shuffles]
+
+
+def test_a_rating_log_without_hot_pairs_is_shuffled_once(spark, data_dir, executed_plan):
+    plan = executed_plan(recommendations.latest_listener_ratings(spark, data_dir), "simple")
+    assert shuffle_keys(plan) == [["user_id", "track_id"]]
+
+
+def log_with_hot_pair(spark, rating_id):
+    """Ratings of which every second is that of listener 0 for track 0."""
+    pair = dict.fromkeys(("user_id", "track_id"), F.col("key"))
+    others = dict.fromkeys(("rating_id", "rating", "rated_at"), rating_id)
+    return half_hot(spark, 4 * HOT_KEY_ROWS).withColumns(pair | others).drop("id", "key")
+
+
+def test_the_ratings_of_a_hot_pair_are_spread_over_all_tasks(spark, executed_plan):
+    pairs = latest_ratings(log_with_hot_pair(spark, F.col("id") + 1), with_count=True)
+    spread = rf"hashpartitioning\(rating_id#\w+, {full_width(spark)}\), REPARTITION_BY_NUM"
+    assert re.search(spread, executed_plan(pairs, "simple"))
+    hot = pairs.where("user_id = 0").select("rating_id", "rating_count").collect()
+    assert hot == [(4 * HOT_KEY_ROWS - 1, 2 * HOT_KEY_ROWS)]
+
+
+def test_a_much_copied_rating_is_reduced_before_it_is_spread(spark, executed_plan):
+    ratings = log_with_hot_pair(spark, F.col("key") + 1)
+    pairs = latest_ratings(ratings, with_count=True)
+    *_, spread, first = shuffle_keys(executed_plan(pairs, "simple"))
+    assert (set(first), spread) == (set(ratings.columns), ["rating_id"])
+    assert pairs.where("user_id = 0").select("rating_id", "rating_count").collect() == [(1, 1)]
+
+
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_a_hot_key_is_set_apart_whole_and_no_row_is_lost(spark, hot_key):
+    rows = half_hot(spark, 4 * HOT_KEY_ROWS).replace(0, hot_key, "key")
+    ordinary, hot = split_hot_keys(rows, ["key"])
+    assert hot.groupBy("key").count().collect() == [(hot_key, 2 * HOT_KEY_ROWS)]
+    assert ordinary.agg(F.min("key"), F.count("*")).first() == (1, 2 * HOT_KEY_ROWS)
+
+
 def test_only_short_scans_are_shuffled_to_spread_them(spark, executed_plan):
     long_scan = spark.range(100, numPartitions=3 * spark.sparkContext.defaultParallelism)
     assert "Exchange" not in executed_plan(on_all_cores(long_scan))

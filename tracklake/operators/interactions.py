@@ -1,13 +1,15 @@
 """The ratings that a recommender learns from: derived from popularity, or given by listeners."""
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.functions.keys import USER_BUCKETS, item_key, user_bucket
 from tracklake.functions.numbers import is_finite
-from tracklake.operators.frames import join_hot_keys, latest_per_key
+from tracklake.operators.frames import join_hot_keys, latest_per_key, split_hot_keys
+from tracklake.session import full_width
 
 log = logging.getLogger(__name__)
 
@@ -15,6 +17,7 @@ log = logging.getLogger(__name__)
 POPULARITY_PER_STAR = 20.0
 JITTER = 0.5
 
+_PAIR = ("user_id", "track_id")
 _BY_TIME = ("rated_at", "rating_id")
 
 
@@ -80,13 +83,39 @@ def count_bucket_load(rated: DataFrame) -> DataFrame:
 def latest_ratings(log_rows: DataFrame, *, with_count: bool = False) -> DataFrame:
     """The latest finite rating of each listener and track, from the raw rating log.
 
-    ``with_count`` adds ``rating_count``, the pair's distinct finite ratings, for one more shuffle.
+    ``with_count`` adds ``rating_count``, the pair's distinct finite ratings. The log is still
+    shuffled once, but read beforehand to look for hot pairs, and again if there are any.
     """
     finite = log_rows.where(is_finite(F.col("rating")))
-    pair = ("user_id", "track_id")
-    if with_count:
-        return latest_per_key(finite.distinct(), pair, _BY_TIME, rating_count=F.count("*"))
-    return latest_per_key(finite, pair, _BY_TIME)
+    if not with_count:
+        return latest_per_key(finite, _PAIR, _BY_TIME)
+    ordinary, hot = split_hot_keys(finite, _PAIR)
+    pairs = _latest_with_count(ordinary, _PAIR).unionByName(_latest_of_hot_pairs(hot))
+    # Ratings of -0.0 and 0.0 count as equal; adding zero reports both as 0.0.
+    return pairs.withColumn("rating", F.col("rating") + 0)
+
+
+def _latest_with_count(ratings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's latest rating and its ``rating_count``, from one shuffle and one sort.
+
+    Copies share a dense rank, so a key's highest rank is the number of its distinct rows.
+    """
+    in_key = Window.partitionBy(*keys).orderBy(*ratings.drop(*keys).columns)
+    ranked = ratings.withColumn("rating_count", F.dense_rank().over(in_key).cast("bigint"))
+    return latest_per_key(ranked, keys, _BY_TIME, rating_count=F.max("rating_count"))
+
+
+def _latest_of_hot_pairs(ratings: DataFrame) -> DataFrame:
+    """The same for pairs too large for one task: spread by ``rating_id``, then added up.
+
+    A much-copied row is reduced first, since its id would not spread it. The number of tasks is
+    given, as these rows compress so well that Spark would otherwise merge them into large tasks.
+    """
+    varied, much_copied = split_hot_keys(ratings, ["rating_id"])
+    thinned = varied.unionByName(much_copied.distinct())
+    spread = thinned.repartition(full_width(ratings.sparkSession), "rating_id")
+    per_id = _latest_with_count(spread, [*_PAIR, "rating_id"])
+    return latest_per_key(per_id, _PAIR, _BY_TIME, rating_count=F.sum("rating_count"))
 
 
 def hold_out_latest(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
